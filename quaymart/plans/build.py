@@ -198,9 +198,20 @@ def load_erp(store: MartStore, erp: dict[str, DataFrame], full_reload: bool = Tr
 
 
 def load_feed(store: MartStore, lines: DataFrame, s: PortSettings = DEFAULTS,
-              origins_per_file: bool = False) -> FeedFold:
-    """Fold the feed files not yet committed into the current mart and publish them as one commit."""
+              origins_per_file: bool = False, quarantine: str | None = None) -> FeedFold:
+    """Fold the feed files not yet committed into the current mart and publish them as one commit.
+
+    Files already named in the mart's commit record are skipped, so running
+    the same load again (or resuming a stopped one) never folds a file twice.
+    When ``quarantine`` is given, the reject rows of each refused file are
+    written there, one partition per file (rewritten, not duplicated, on a rerun).
+    """
+    from quaymart.plans.feed import feed_rejects
     fold = fold_feed(store.read(), lines, s, origins_per_file)
+    if quarantine is not None and fold.rejected:
+        refused = lines.sparkSession.createDataFrame([(f,) for f in fold.rejected], "ficheiro string")
+        (feed_rejects(lines.join(refused, "ficheiro", "left_semi"), s).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("ficheiro").parquet(quarantine))
     if fold.files:
         store.publish(append={k: v for k, v in fold.added.items() if not k.startswith("_")},
                       files=fold.files, note="feed " + ",".join(fold.files))
