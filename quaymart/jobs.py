@@ -10,6 +10,9 @@ the feed load, the star every cube and KPI query reads.
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,23 +52,54 @@ def _extra(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(_EXTRA_SCHEMA).parquet(f"{root.rstrip('/')}/viagens_extra.parquet")
 
 
-def _conformed(star: Star) -> Star:
-    return Star(**{name: conform(df, name) for name, df in star.tables().items()},
-                committed_files=star.committed_files)
-
-
-def mart(spark: SparkSession, root: str, as_written: bool = False, check: bool = True) -> Star:
+def source_fingerprint(spark: SparkSession, root: str) -> str:
+    """A digest of the input files (path, size, modification time) of every table under ``root``."""
+    from functools import reduce
+    listings = [spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").select(
+        F.lit(name).alias("t"), "_metadata.file_path", "_metadata.file_size",
+        "_metadata.file_modification_time").distinct()
+        for name in ("viagem", "localizacao", "barco", "empresabarco", "condutor", "taxas", "contentores",
+                     "feed")]
+    rows = sorted(tuple(str(v) for v in r) for r in reduce(lambda a, b: a.unionByName(b), listings).collect())
+    return hashlib.sha1(repr(rows).encode()).hexdigest()[:16]
+
+
+def published_mart(spark: SparkSession, root: str) -> MartStore:
+    """The store holding the checked mart of the tables under ``root``, built and published on first use.
+
+    The store is keyed by a fingerprint of the input files, so a changed
+    input gets a new mart while repeated queries over the same input read
+    the published version instead of rebuilding it.
+    """
+    store = MartStore(spark, f"{ensure_checkpoint_dir(spark).rstrip('/')}/quaymart/marts/"
+                             f"{source_fingerprint(spark, root)}")
+    if store.current() is None:
+        fold = B.feed_star(_erp(spark, root), _feed(spark, root))
+        try:
+            store.publish(replace=fold.star.tables(), files=fold.files, note="mart of " + root)
+        except AnalysisException:
+            # Another query published the same mart first (its commit marker exists).
+            if store.current() is None:
+                raise
+    return store
+
+
+def mart(spark: SparkSession, root: str) -> Star:
     """The mart of the ERP load plus the feed load, checked and in the declared types."""
-    fold = B.feed_star(_erp(spark, root), _feed(spark, root), as_written)
-    if check:
-        V.enforce(fold.star)
-    return _conformed(fold.star)
+    return published_mart(spark, root).read()
 
 
 def mart_with_extra(spark: SparkSession, root: str) -> Star:
-    """The mart with the extra fact rows appended, unchecked (the input of the integrity checks)."""
-    fold = B.feed_star(_erp(spark, root), _feed(spark, root))
-    grown, _ = B.append_extra(fold.star, _extra(spark, root))
+    """The mart with the extra fact rows appended, unchecked (the input of the integrity checks).
+
+    When the mart itself fails its checks it is never published; the checks
+    then run on the same star built in memory, so they can name the faults.
+    """
+    try:
+        star = mart(spark, root)
+    except V.CheckFailed:
+        star = B.feed_star(_erp(spark, root), _feed(spark, root)).star
+    grown, _ = B.append_extra(star, _extra(spark, root))
     return grown
 
 
@@ -340,8 +374,7 @@ def load_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_extra_facts(spark: SparkSession, root: str) -> DataFrame:
-    fold = B.feed_star(_erp(spark, root), _feed(spark, root))
-    _, added = B.append_extra(fold.star, _extra(spark, root))
+    _, added = B.append_extra(mart(spark, root), _extra(spark, root))
     return conform(added, "viagens").join(added.select("idviagens", "orphan"), "idviagens")
 
 

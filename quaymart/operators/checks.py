@@ -114,14 +114,28 @@ class CheckFailed(RuntimeError):
         self.rows = rows
 
 
-def enforce(star: Star, foreign_keys: bool = True, sample: int = 20) -> None:
-    """Raise :class:`CheckFailed` naming the first check that finds offending rows."""
-    checks = [("unique_keys", check_unique_keys(star)),
-              ("not_null", check_not_null(star).where(F.col("null_rows") > 0)),
-              ("column_limits", check_column_limits(star))]
+def offending_rows(star: Star, foreign_keys: bool = True, sample: int = 20) -> DataFrame:
+    """Up to ``sample`` offending rows of each check, as (check_name, row) text, in one plan."""
+    parts = [check_unique_keys(star).select(F.lit("unique_keys").alias("check_name"),
+                                            F.to_json(F.struct("*")).alias("row")),
+             check_not_null(star).where(F.col("null_rows") > 0).select(
+                 F.lit("not_null").alias("check_name"), F.to_json(F.struct("*")).alias("row")),
+             check_column_limits(star).select(F.lit("column_limits").alias("check_name"),
+                                              F.to_json(F.struct("*")).alias("row"))]
     if foreign_keys:
-        checks.insert(1, ("foreign_keys", check_foreign_keys(star)))
-    for name, df in checks:
-        rows = df.limit(sample).collect()
-        if rows:
-            raise CheckFailed(name, [r.asDict() for r in rows])
+        parts.insert(1, check_foreign_keys(star).select(F.lit("foreign_keys").alias("check_name"),
+                                                        F.to_json(F.struct("*")).alias("row")))
+    return _union([p.limit(sample) for p in parts])
+
+
+def enforce(star: Star, foreign_keys: bool = True, sample: int = 20) -> None:
+    """Raise :class:`CheckFailed` naming the first check that finds offending rows.
+
+    All checks run as one Spark job; each contributes at most ``sample`` rows.
+    """
+    found: dict[str, list] = {}
+    for row in offending_rows(star, foreign_keys, sample).collect():
+        found.setdefault(row["check_name"], []).append(row["row"])
+    for name in ("unique_keys", "foreign_keys", "not_null", "column_limits"):
+        if name in found:
+            raise CheckFailed(name, found[name])
