@@ -53,7 +53,7 @@ def _extra(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_fingerprint(spark: SparkSession, root: str) -> str:
-    """A digest of the input files (path, size, modification time) of every table under ``root``."""
+    """A digest of the input files (path, size, modification time) under ``root`` and of the load code."""
     from functools import reduce
     listings = [spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").select(
         F.lit(name).alias("t"), "_metadata.file_path", "_metadata.file_size",
@@ -61,7 +61,20 @@ def source_fingerprint(spark: SparkSession, root: str) -> str:
         for name in ("viagem", "localizacao", "barco", "empresabarco", "condutor", "taxas", "contentores",
                      "feed")]
     rows = sorted(tuple(str(v) for v in r) for r in reduce(lambda a, b: a.unionByName(b), listings).collect())
-    return hashlib.sha1(repr(rows).encode()).hexdigest()[:16]
+    return hashlib.sha1((repr(rows) + _code_digest()).encode()).hexdigest()[:16]
+
+
+def _code_digest() -> str:
+    """Digest of this package's source, so that a changed load builds a new mart."""
+    import pathlib
+    digest = hashlib.sha1()
+    for path in sorted(pathlib.Path(__file__).parent.rglob("*.py")):
+        digest.update(path.read_bytes())
+    return digest.hexdigest()
+
+
+def _mart_root(spark: SparkSession, root: str) -> str:
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/quaymart/marts/{source_fingerprint(spark, root)}"
 
 
 def published_mart(spark: SparkSession, root: str) -> MartStore:
@@ -71,8 +84,7 @@ def published_mart(spark: SparkSession, root: str) -> MartStore:
     input gets a new mart while repeated queries over the same input read
     the published version instead of rebuilding it.
     """
-    store = MartStore(spark, f"{ensure_checkpoint_dir(spark).rstrip('/')}/quaymart/marts/"
-                             f"{source_fingerprint(spark, root)}")
+    store = MartStore(spark, _mart_root(spark, root))
     if store.current() is None:
         fold = B.feed_star(_erp(spark, root), _feed(spark, root))
         try:
@@ -290,22 +302,54 @@ def _fold(spark: SparkSession, root: str, as_written: bool = False) -> FD.FeedFo
     return B.feed_star(_erp(spark, root), _feed(spark, root), as_written)
 
 
-def _added(fold: FD.FeedFold, name: str) -> DataFrame:
-    if name in fold.added:
-        return conform(fold.added[name], name)
-    return conform(fold.star.table(name), name).limit(0)
+def erp_extract_sizes(spark: SparkSession, root: str) -> dict[str, int]:
+    """Row counts of the ERP extracts, which are also the ERP mart's highest ids, in one job.
+
+    Ship, driver, company and origin members keep their source ids, so their
+    highest id is a maximum; dates, types and facts are numbered from 1, so
+    their highest id is their count.
+    """
+    erp = _erp(spark, root)
+    qualifying = E.completed_arrivals(erp["viagem"], erp["localizacao"])
+    parts = {
+        "barco": erp["barco"].agg(F.max("idbarco"), F.count(F.lit(1))),
+        "condutor": erp["condutor"].agg(F.max("idcondutor"), F.count(F.lit(1))),
+        "empresabarco": erp["empresabarco"].agg(F.max("idempresabarco"), F.count(F.lit(1))),
+        "localizacaoorigem": E.dim_origin(erp["viagem"], erp["localizacao"]).agg(
+            F.max("idorigem"), F.count(F.lit(1))),
+        "tempo": qualifying.where(F.col("datachegada").isNotNull()).select("datachegada").distinct().agg(
+            F.count(F.lit(1)), F.count(F.lit(1))),
+        "tipoviagem": erp["viagem"].select("tipoviagem").distinct().agg(F.count(F.lit(1)), F.count(F.lit(1))),
+        "viagens": E.voyage_company(qualifying, erp["barco"]).agg(F.count(F.lit(1)), F.count(F.lit(1))),
+    }
+    frames = [df.toDF("high", "rows").select(F.lit(name).alias("name"), F.col("high").cast("long"),
+                                             F.col("rows").cast("long")) for name, df in parts.items()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    sizes = {}
+    for r in out.collect():
+        sizes[r["name"]] = max(int(r["high"] or 0), 0)
+        sizes[r["name"] + "_rows"] = int(r["rows"])
+    return sizes
+
+
+def _minted(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Members (or facts) the feed load added to the mart: those above the ERP mart's highest id."""
+    high = erp_extract_sizes(spark, root)[name]
+    return mart(spark, root).table(name).where(F.col(PRIMARY_KEYS[name]) > high)
 
 
 def feed_drivers(spark: SparkSession, root: str) -> DataFrame:
-    return _added(_fold(spark, root), "condutor")
+    return _minted(spark, root, "condutor")
 
 
 def feed_ships(spark: SparkSession, root: str) -> DataFrame:
-    return _added(_fold(spark, root), "barco")
+    return _minted(spark, root, "barco")
 
 
 def feed_origins(spark: SparkSession, root: str) -> DataFrame:
-    return _added(_fold(spark, root), "localizacaoorigem")
+    return _minted(spark, root, "localizacaoorigem")
 
 
 def feed_origins_as_written(spark: SparkSession, root: str) -> DataFrame:
@@ -316,36 +360,38 @@ def feed_origins_as_written(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_dates(spark: SparkSession, root: str) -> DataFrame:
-    return _added(_fold(spark, root), "tempo")
+    return _minted(spark, root, "tempo")
 
 
 def feed_facts(spark: SparkSession, root: str) -> DataFrame:
-    return _added(_fold(spark, root), "viagens")
+    return _minted(spark, root, "viagens")
 
 
 def default_members(spark: SparkSession, root: str) -> DataFrame:
-    fold = _fold(spark, root)
-    parts = []
-    if "empresabarco" in fold.added:
-        parts.append(fold.added["empresabarco"].select(
-            F.lit("empresabarco").alias("dimension"), F.col("idempresabarco").alias("member_id"),
-            F.col("nomeempresabarco").alias("name"), F.col("paisempresa").alias("pais"),
-            F.col("emailempresa").alias("email")))
-    if "tipoviagem" in fold.added:
-        parts.append(fold.added["tipoviagem"].select(
-            F.lit("tipoviagem").alias("dimension"), F.col("idtipoviagem").alias("member_id"),
-            F.col("descricaotipoviagem").alias("name"), F.lit(None).cast("string").alias("pais"),
-            F.lit(None).cast("string").alias("email")))
-    if not parts:
-        return spark.createDataFrame([], "dimension string, member_id long, name string, pais string, email string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    sizes = erp_extract_sizes(spark, root)
+    star = mart(spark, root)
+    company = star.empresabarco.where(F.col("idempresabarco") > sizes["empresabarco"]).select(
+        F.lit("empresabarco").alias("dimension"), F.col("idempresabarco").alias("member_id"),
+        F.col("nomeempresabarco").alias("name"), F.col("paisempresa").alias("pais"),
+        F.col("emailempresa").alias("email"))
+    vtype = star.tipoviagem.where(F.col("idtipoviagem") > sizes["tipoviagem"]).select(
+        F.lit("tipoviagem").alias("dimension"), F.col("idtipoviagem").alias("member_id"),
+        F.col("descricaotipoviagem").alias("name"), F.lit(None).cast("string").alias("pais"),
+        F.lit(None).cast("string").alias("email"))
+    return company.unionByName(vtype)
 
 
 def load_counts(spark: SparkSession, root: str) -> DataFrame:
-    return B.load_counts(_erp(spark, root), _feed(spark, root))
+    """Rows of each ERP extract, of the ERP and feed facts, and the number of rejected feed files."""
+    sizes = erp_extract_sizes(spark, root)
+    _, rejected = FD.file_verdicts(_feed(spark, root))
+    feed_facts_rows = feed_facts(spark, root).count()
+    names = [("barco", "barco"), ("localizacao", "localizacaoorigem"), ("empresa", "empresabarco"),
+             ("condutor", "condutor"), ("tipo_viagem", "tipoviagem"), ("tempo", "tempo"),
+             ("fact_erp", "viagens")]
+    rows = [(label, sizes[name + "_rows"]) for label, name in names]
+    rows += [("fact_feed", feed_facts_rows), ("rejected_files", len(rejected))]
+    return spark.createDataFrame(rows, "name string, rows long")
 
 
 # --------------------------------------------------------- loads and marts
@@ -379,7 +425,8 @@ def append_extra_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_mart(spark: SparkSession, root: str) -> DataFrame:
-    store = _store(spark)
+    """Rebuild the mart of ``root`` and publish it as the new current version that queries read."""
+    store = MartStore(spark, _mart_root(spark, root))
     return B.build_mart(store, _erp(spark, root), _feed(spark, root)).viagens
 
 

@@ -52,6 +52,15 @@ def high_water(dim: DataFrame, id_col: str) -> int:
     return int(value) if value is not None and value > 0 else 0
 
 
+def high_waters(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
+    """Highest id of several dimensions at once (one Spark job), 0 for an empty one."""
+    from functools import reduce
+    parts = [df.agg(F.max(F.col(id_col).cast("long")).alias("high")).select(F.lit(name).alias("name"), "high")
+             for name, (df, id_col) in tables.items()]
+    rows = reduce(lambda a, b: a.unionByName(b), parts).collect()
+    return {r["name"]: (int(r["high"]) if r["high"] is not None and r["high"] > 0 else 0) for r in rows}
+
+
 def natural_key_index(dim: DataFrame, key_cols: Sequence[str], id_col: str) -> DataFrame:
     """One id per natural key: the highest id among members sharing it, plus how many share it.
 

@@ -26,7 +26,7 @@ from quaymart.functions.cleanse import (
     port_label, voyage_days, weight_text_value,
 )
 from quaymart.model import DEFAULTS, FACT_COLUMNS, PortSettings, Star
-from quaymart.operators.keys import high_water, match_natural_key, mint_keys, natural_key_index
+from quaymart.operators.keys import high_waters, match_natural_key, mint_keys, natural_key_index
 from quaymart.plans.erp import date_members
 from quaymart.sources.feed import blank_nulls
 from quaymart.operators.keys import sequence_keys
@@ -135,32 +135,44 @@ def mint_dates(keyed: DataFrame, tempo: DataFrame, high: int) -> DataFrame:
     return date_members(m.select("idtempo", F.col("chegada").alias("datacompleta")))
 
 
-def default_member_rows(star: Star, s: PortSettings = DEFAULTS) -> tuple[dict[str, DataFrame], int, int]:
+def default_member_rows(star: Star, highs: dict[str, int],
+                        s: PortSettings = DEFAULTS) -> tuple[dict[str, DataFrame], int, int]:
     """Default company and voyage type: existing ids, or new members at the next id."""
     spark = star.viagens.sparkSession
     name, country, email = s.default_company
-    found = (star.empresabarco.where((F.col("nomeempresabarco") == name) & (F.col("paisempresa") == country)
-                                     & (F.col("emailempresa") == email))
-             .agg(F.max("idempresabarco")).first()[0])
+    company = star.empresabarco.where((F.col("nomeempresabarco") == name) & (F.col("paisempresa") == country)
+                                      & (F.col("emailempresa") == email))
+    vtype = star.tipoviagem.where(F.col("descricaotipoviagem") == s.default_voyage_type)
+    found = {r["name"]: r["id"] for r in company.agg(F.max("idempresabarco").alias("id")).select(
+        F.lit("company").alias("name"), "id").unionByName(vtype.agg(F.max("idtipoviagem").alias("id")).select(
+            F.lit("type").alias("name"), "id")).collect()}
     new: dict[str, DataFrame] = {}
-    if found is None:
-        company_id = high_water(star.empresabarco, "idempresabarco") + 1
+    if found.get("company") is None:
+        company_id = highs["empresabarco"] + 1
         new["empresabarco"] = spark.createDataFrame(
             [(company_id, name, country, email)],
             "idempresabarco long, nomeempresabarco string, paisempresa string, emailempresa string")
     else:
-        company_id = int(found)
-    found = (star.tipoviagem.where(F.col("descricaotipoviagem") == s.default_voyage_type)
-             .agg(F.max("idtipoviagem")).first()[0])
-    if found is None:
-        type_id = high_water(star.tipoviagem, "idtipoviagem") + 1
+        company_id = int(found["company"])
+    if found.get("type") is None:
+        type_id = highs["tipoviagem"] + 1
         new["tipoviagem"] = spark.createDataFrame(
             [(type_id, s.default_voyage_type)], "idtipoviagem long, descricaotipoviagem string")
     else:
-        type_id = int(found)
+        type_id = int(found["type"])
     return new, company_id, type_id
 
 
+def file_verdicts(lines: DataFrame, s: PortSettings = DEFAULTS) -> tuple[list[str], list[str]]:
+    """Accepted and rejected file names, in name order, from one aggregate over the lines."""
+    blank = blank_nulls(lines)
+    kept = (F.col("cidade_destino").contains(s.feed_city) & (F.col("pais_destino") == F.lit(s.feed_country)))
+    bad = ~is_integer_text("idadecondutor") | ((F.col("capacidadeteu") != "") & ~is_integer_text("capacidadeteu"))
+    rows = blank.groupBy("ficheiro").agg(F.count_if(kept & bad).alias("rejects")).orderBy("ficheiro").collect()
+    return ([r["ficheiro"] for r in rows if r["rejects"] == 0],
+            [r["ficheiro"] for r in rows if r["rejects"] > 0])
+
+
 @dataclass
 class FeedFold:
     """What one fold of feed files adds to a mart."""
@@ -177,23 +189,25 @@ def fold_feed(star: Star, lines: DataFrame, s: PortSettings = DEFAULTS,
     if star.committed_files:
         done = lines.sparkSession.createDataFrame([(f,) for f in star.committed_files], "ficheiro string")
         lines = lines.join(done, "ficheiro", "left_anti")
-    rejected = [r[0] for r in rejected_files(lines, s).collect()]
-    accepted = accepted_lines(lines, s)
-    files = [r[0] for r in accepted.select("ficheiro").distinct().orderBy("ficheiro").collect()]
+    files, rejected = file_verdicts(lines, s)
     if not files:
         return FeedFold(star, {}, [], rejected)
+    accepted = accepted_lines(lines, s)
     keyed = with_line_keys(accepted).checkpoint(eager=True)
 
-    added, company_id, type_id = default_member_rows(star, s)
-    drivers = mint_drivers(keyed, star.condutor, high_water(star.condutor, "idcondutor"))
-    ships = mint_ships(keyed, star.barco, high_water(star.barco, "idbarco"), s)
-    origin_high = high_water(star.localizacaoorigem, "idorigem")
+    highs = high_waters({name: (star.table(name), key) for name, key in [
+        ("condutor", "idcondutor"), ("barco", "idbarco"), ("localizacaoorigem", "idorigem"),
+        ("tempo", "idtempo"), ("empresabarco", "idempresabarco"), ("tipoviagem", "idtipoviagem"),
+        ("viagens", "idviagens")]})
+    added, company_id, type_id = default_member_rows(star, highs, s)
+    drivers = mint_drivers(keyed, star.condutor, highs["condutor"])
+    ships = mint_ships(keyed, star.barco, highs["barco"], s)
     if origins_per_file:
-        per_file = mint_origins_per_file(keyed, origin_high)
+        per_file = mint_origins_per_file(keyed, highs["localizacaoorigem"])
         origins = per_file.select("idorigem", "nomeporto", "pais")
     else:
-        origins = mint_origins(keyed, star.localizacaoorigem, origin_high)
-    dates = mint_dates(keyed, star.tempo, high_water(star.tempo, "idtempo"))
+        origins = mint_origins(keyed, star.localizacaoorigem, highs["localizacaoorigem"])
+    dates = mint_dates(keyed, star.tempo, highs["tempo"])
     added.update(condutor=drivers, barco=ships, localizacaoorigem=origins, tempo=dates)
 
     grown = {name: star.table(name).unionByName(rows) for name, rows in added.items()}
@@ -230,8 +244,7 @@ def fold_feed(star: Star, lines: DataFrame, s: PortSettings = DEFAULTS,
         F.lit(type_id).cast("long").alias("tipoviagem_idtipoviagem"),
         F.lit(company_id).cast("long").alias("empresabarco_idempresabarco"),
         "condutor_idcondutor", "barco_idbarco")
-    numbered = sequence_keys(facts, ORDER, "idviagens",
-                             start=high_water(star.viagens, "idviagens") + 1).select(FACT_COLUMNS)
+    numbered = sequence_keys(facts, ORDER, "idviagens", start=highs["viagens"] + 1).select(FACT_COLUMNS)
     added["viagens"] = numbered
     new_star = new_star.with_tables(viagens=star.viagens.unionByName(numbered))
     new_star.committed_files = list(star.committed_files) + files
