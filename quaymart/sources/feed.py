@@ -7,6 +7,8 @@ same shape with :func:`read_feed_csv`.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +41,9 @@ def read_feed_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     and without the optional columns mix freely.  ``linha`` is the physical
     line number, the header being line 1.  Files are split across tasks: the
     position of a line comes from its split's offset within the file plus its
-    position inside the split.  Records must not contain line breaks.
+    position inside the split.  A field left empty reads as '' and a field
+    the line is too short to hold reads as NULL.  Records must not contain
+    line breaks.
     """
     raw = (spark.read.text(path)
            .select(F.col("_metadata.file_name").alias("ficheiro"),
@@ -59,14 +63,16 @@ def read_feed_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     positional = ", ".join(f"c{i} STRING" for i in range(width))
     parsed = located.select(
         "ficheiro", "linha",
-        F.from_csv("value", positional, {"sep": sep}).alias("f"), "value")
+        F.from_csv("value", positional, {"sep": sep}).alias("f"),
+        F.size(F.split("value", re.escape(sep), -1)).alias("_width"), "value")
     fields = F.array(*[F.col(f"f.c{i}") for i in range(width)])
     headers = parsed.where(F.col("linha") == 1).select("ficheiro", fields.alias("_names"))
     body = parsed.where((F.col("linha") > 1) & (F.col("value") != "")).join(headers, "ficheiro")
     out = [F.col("ficheiro"), F.col("linha").cast("long")]
     for c in FEED_TEXT_COLUMNS:
         idx = F.array_position(F.col("_names"), c)
-        value = F.when(idx > 0, F.element_at(fields, idx.cast("int")))
+        present = (idx > 0) & (idx <= F.col("_width"))
+        value = F.when(present, F.coalesce(F.element_at(fields, idx.cast("int")), F.lit("")))
         out.append(value.alias(c))
     return body.select(*out)
 
