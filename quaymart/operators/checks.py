@@ -73,24 +73,29 @@ def check_not_null(star: Star) -> DataFrame:
     return _union(parts)
 
 
-def check_column_limits(star: Star) -> DataFrame:
-    """Values longer than their column's width, or decimals too large for DECIMAL(10,2)."""
+def column_limit_rows(tables: dict[str, DataFrame]) -> DataFrame | None:
+    """Values too wide for their declared columns, for whichever mart tables are given."""
     parts = []
     for (table, column), limit in CHAR_LIMITS.items():
-        df = star.table(table)
-        parts.append(
-            df.where(F.char_length(column) > limit)
-            .select(F.lit(table).alias("mart_table"), F.lit(column).alias("column_name"),
-                    F.col(PRIMARY_KEYS[table]).cast("long").alias("row_id"),
-                    F.col(column).cast("string").alias("value")))
+        if table in tables:
+            parts.append(
+                tables[table].where(F.char_length(column) > limit)
+                .select(F.lit(table).alias("mart_table"), F.lit(column).alias("column_name"),
+                        F.col(PRIMARY_KEYS[table]).cast("long").alias("row_id"),
+                        F.col(column).cast("string").alias("value")))
     for (table, column), bound in DECIMAL_LIMITS.items():
-        df = star.table(table)
-        parts.append(
-            df.where(F.abs(F.col(column)) >= F.lit(bound))
-            .select(F.lit(table).alias("mart_table"), F.lit(column).alias("column_name"),
-                    F.col(PRIMARY_KEYS[table]).cast("long").alias("row_id"),
-                    F.col(column).cast("string").alias("value")))
-    return _union(parts)
+        if table in tables:
+            parts.append(
+                tables[table].where(F.abs(F.col(column)) >= F.lit(bound))
+                .select(F.lit(table).alias("mart_table"), F.lit(column).alias("column_name"),
+                        F.col(PRIMARY_KEYS[table]).cast("long").alias("row_id"),
+                        F.col(column).cast("string").alias("value")))
+    return _union(parts) if parts else None
+
+
+def check_column_limits(star: Star) -> DataFrame:
+    """Values longer than their column's width, or decimals too large for DECIMAL(10,2)."""
+    return column_limit_rows(star.tables())
 
 
 def integrity_report(star: Star) -> DataFrame:

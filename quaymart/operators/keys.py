@@ -3,8 +3,8 @@
 Consecutive ids are the one place where a naive plan would funnel every row
 into one task (``row_number()`` over an unpartitioned window).  Here a
 global sort range-partitions the rows, each row records its partition and
-its position inside it, the tagged rows are checkpointed so that the split is
-fixed, and a tiny table of per-partition counts (one row per partition)
+its position inside it, the tagged rows are written to the shared checkpoint
+folder so that the split is fixed, and a tiny table of per-partition counts (one row per partition)
 supplies each partition's offset.  The work stays spread over all tasks.
 """
 
@@ -28,15 +28,18 @@ def sequence_keys(rows: DataFrame, order_by: Sequence[str | Column], id_col: str
                   start: int = 1) -> DataFrame:
     """Add ``id_col`` numbering the rows start, start+1, ... in ``order_by`` order.
 
-    Rows that tie on the order get distinct ids in an unspecified order.
+    Rows that tie on the order get distinct ids in an unspecified order.  The
+    sorted, tagged rows are written once to the shared checkpoint folder, so
+    the ids never change when a stage is recomputed after an executor loss.
     """
+    from quaymart.session import scratch_path
     keep = rows.columns
-    tagged = (
-        rows.orderBy(*_columns(order_by))
-        .select("*", F.spark_partition_id().alias(_PART),
-                F.monotonically_increasing_id().alias(_POS))
-        .checkpoint(eager=True)
-    )
+    spark = rows.sparkSession
+    path = scratch_path(spark, "numbered")
+    (rows.orderBy(*_columns(order_by))
+     .select("*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_POS))
+     .write.parquet(path))
+    tagged = spark.read.parquet(path)
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition of the sort: a bounded table, safe to broadcast.

@@ -99,6 +99,14 @@ class MartStore:
         """
         replace = replace or {}
         append = append or {}
+        # Widths are checked before the rows are cast to the declared types: an
+        # overflow must be reported, and the cast would fail on it instead.
+        incoming = {**replace, **append}
+        too_wide = checks.column_limit_rows(incoming)
+        if too_wide is not None:
+            rows = too_wide.limit(20).collect()
+            if rows:
+                raise checks.CheckFailed("column_limits", [r.asDict() for r in rows])
         base = self.current()
         number = (base.number if base else 0) + 1
         folder = f"{self.root}/versions/v{number:010d}-{uuid.uuid4().hex[:8]}"
