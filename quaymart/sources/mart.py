@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quaymart.model import MART_SCHEMAS, MART_TABLES, PRIMARY_KEYS, STAGING_SCHEMAS, Star
+from quaymart.model import DECIMAL_LIMITS, MART_SCHEMAS, MART_TABLES, PRIMARY_KEYS, STAGING_SCHEMAS, Star
 from quaymart.operators import checks
 
 _MARKER_SCHEMA = T.StructType([
@@ -32,9 +32,24 @@ _MARKER_SCHEMA = T.StructType([
 ])
 
 
+_TOO_WIDE = "value too large for its declared column"
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
-    """Select a mart table's declared columns with their declared types (overflow raises)."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in MART_SCHEMAS[name].fields])
+    """Select a mart table's declared columns with their declared types.
+
+    A decimal too large for its column stops the write with an error naming
+    the column; it is never truncated or turned into NULL.
+    """
+    cols = []
+    for f in MART_SCHEMAS[name].fields:
+        c = F.col(f.name)
+        bound = DECIMAL_LIMITS.get((name, f.name))
+        if bound is not None:
+            c = F.when(F.abs(c) >= F.lit(bound),
+                       F.raise_error(F.lit(f"{_TOO_WIDE}: {name}.{f.name}"))).otherwise(c)
+        cols.append(c.cast(f.dataType).alias(f.name))
+    return df.select(cols)
 
 
 @dataclass
@@ -99,36 +114,27 @@ class MartStore:
         """
         replace = replace or {}
         append = append or {}
-        # Widths are checked before the rows are cast to the declared types: an
-        # overflow must be reported, and the cast would fail on it instead.
-        incoming = {**replace, **append}
-        too_wide = checks.column_limit_rows(incoming)
-        if too_wide is not None:
-            rows = too_wide.limit(20).collect()
-            if rows:
-                raise checks.CheckFailed("column_limits", [r.asDict() for r in rows])
         base = self.current()
         number = (base.number if base else 0) + 1
         folder = f"{self.root}/versions/v{number:010d}-{uuid.uuid4().hex[:8]}"
         tables: dict[str, list[str]] = {}
-        for name in MART_TABLES:
-            if name in replace:
-                path = f"{folder}/{name}"
-                conform(replace[name], name).write.mode("errorifexists").parquet(path)
-                tables[name] = [path]
-            elif base is None:
-                if name in append:
-                    path = f"{folder}/{name}"
-                    conform(append[name], name).write.mode("errorifexists").parquet(path)
-                    tables[name] = [path]
+        try:
+            for name in MART_TABLES:
+                if name in replace:
+                    tables[name] = [self._write(replace[name], name, folder)]
+                elif base is None:
+                    if name not in append:
+                        raise ValueError(f"first version needs table {name}")
+                    tables[name] = [self._write(append[name], name, folder)]
                 else:
-                    raise ValueError(f"first version needs table {name}")
-            else:
-                tables[name] = list(base.tables[name])
-                if name in append:
-                    path = f"{folder}/{name}"
-                    conform(append[name], name).write.mode("errorifexists").parquet(path)
-                    tables[name].append(path)
+                    tables[name] = list(base.tables[name])
+                    if name in append:
+                        tables[name].append(self._write(append[name], name, folder))
+        except Exception as err:
+            if _TOO_WIDE not in str(err):
+                raise
+            rows = checks.column_limit_rows({**replace, **append}).limit(20).collect()
+            raise checks.CheckFailed("column_limits", [r.asDict() for r in rows]) from None
         committed = list(base.files if base else []) + list(files or [])
         version = Version(number, tables, committed)
         star = self.read(version)
@@ -145,6 +151,12 @@ class MartStore:
          .write.mode("errorifexists").text(f"{self.root}/commits/v{number:010d}"))
         return version
 
+    @staticmethod
+    def _write(df: DataFrame, name: str, folder: str) -> str:
+        path = f"{folder}/{name}"
+        conform(df, name).write.mode("errorifexists").parquet(path)
+        return path
+
     # ------------------------------------------------------------ summaries
 
     def scan(self) -> DataFrame:
