@@ -18,6 +18,7 @@ from quaymart.operators.dimensions import upsert_dimension
 from quaymart.operators.keys import high_water, mint_keys, natural_key_index, sequence_keys
 from quaymart.plans import erp as E
 from quaymart.plans.feed import FeedFold, fold_feed
+from quaymart.session import run_concurrently
 from quaymart.sources.mart import MartStore
 
 
@@ -66,14 +67,18 @@ def extract_erp(erp: dict[str, DataFrame], as_written: bool = False, s: PortSett
     become a fact has no departure or arrival date.
     """
     qualifying = E.completed_arrivals(erp["viagem"], erp["localizacao"], s)
-    if check_dates:
-        blockers = E.erp_null_date_blockers(qualifying, erp["barco"]).limit(20).collect()
-        if blockers:
-            raise E.LoadBlocked("qualifying voyages without dates: "
-                                + ", ".join(str(r["idviagem"]) for r in blockers),
-                                [r.asDict() for r in blockers])
-    tempo = E.dim_date(qualifying)
-    tipos = E.dim_voyage_type(erp["viagem"])
+
+    def find_blockers():
+        if not check_dates:
+            return []
+        return E.erp_null_date_blockers(qualifying, erp["barco"]).limit(20).collect()
+
+    blockers, tempo, tipos = run_concurrently(
+        find_blockers, lambda: E.dim_date(qualifying), lambda: E.dim_voyage_type(erp["viagem"]))
+    if blockers:
+        raise E.LoadBlocked("qualifying voyages without dates: "
+                            + ", ".join(str(r["idviagem"]) for r in blockers),
+                            [r.asDict() for r in blockers])
     facts = E.erp_facts(qualifying, erp["barco"], erp["taxas"], erp["contentores"], tempo, tipos,
                         as_written, s)
     return ErpExtract(

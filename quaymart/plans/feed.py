@@ -28,6 +28,7 @@ from quaymart.functions.cleanse import (
 from quaymart.model import DEFAULTS, FACT_COLUMNS, PortSettings, Star
 from quaymart.operators.keys import high_waters, match_natural_key, mint_keys, natural_key_index
 from quaymart.plans.erp import date_members
+from quaymart.session import run_concurrently
 from quaymart.sources.feed import blank_nulls
 from quaymart.operators.keys import sequence_keys
 
@@ -200,14 +201,23 @@ def fold_feed(star: Star, lines: DataFrame, s: PortSettings = DEFAULTS,
         ("tempo", "idtempo"), ("empresabarco", "idempresabarco"), ("tipoviagem", "idtipoviagem"),
         ("viagens", "idviagens")]})
     added, company_id, type_id = default_member_rows(star, highs, s)
-    drivers = mint_drivers(keyed, star.condutor, highs["condutor"])
-    ships = mint_ships(keyed, star.barco, highs["barco"], s)
     if origins_per_file:
-        per_file = mint_origins_per_file(keyed, highs["localizacaoorigem"])
+        def origin_step():
+            return mint_origins_per_file(keyed, highs["localizacaoorigem"])
+    else:
+        def origin_step():
+            return mint_origins(keyed, star.localizacaoorigem, highs["localizacaoorigem"])
+    # The four dimensions are minted independently of each other.
+    drivers, ships, minted_origins, dates = run_concurrently(
+        lambda: mint_drivers(keyed, star.condutor, highs["condutor"]),
+        lambda: mint_ships(keyed, star.barco, highs["barco"], s),
+        origin_step,
+        lambda: mint_dates(keyed, star.tempo, highs["tempo"]))
+    if origins_per_file:
+        per_file = minted_origins
         origins = per_file.select("idorigem", "nomeporto", "pais")
     else:
-        origins = mint_origins(keyed, star.localizacaoorigem, highs["localizacaoorigem"])
-    dates = mint_dates(keyed, star.tempo, highs["tempo"])
+        origins = minted_origins
     added.update(condutor=drivers, barco=ships, localizacaoorigem=origins, tempo=dates)
 
     grown = {name: star.table(name).unionByName(rows) for name, rows in added.items()}

@@ -62,3 +62,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/quaymart/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(*steps):
+    """Run independent driver-side steps (each submitting its own Spark jobs) side by side.
+
+    Spark schedules jobs from several driver threads together, so small
+    independent stages share the executors instead of queueing.  Returns the
+    results in order; the first error is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    if len(steps) <= 1:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from quaymart.model import DECIMAL_LIMITS, MART_SCHEMAS, MART_TABLES, PRIMARY_KEYS, STAGING_SCHEMAS, Star
 from quaymart.operators import checks
+from quaymart.session import run_concurrently
 
 _MARKER_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
@@ -118,18 +119,26 @@ class MartStore:
         number = (base.number if base else 0) + 1
         folder = f"{self.root}/versions/v{number:010d}-{uuid.uuid4().hex[:8]}"
         tables: dict[str, list[str]] = {}
+        writes = {}
+        for name in MART_TABLES:
+            if name in replace:
+                tables[name] = []
+                writes[name] = replace[name]
+            elif base is None:
+                if name not in append:
+                    raise ValueError(f"first version needs table {name}")
+                tables[name] = []
+                writes[name] = append[name]
+            else:
+                tables[name] = list(base.tables[name])
+                if name in append:
+                    writes[name] = append[name]
         try:
-            for name in MART_TABLES:
-                if name in replace:
-                    tables[name] = [self._write(replace[name], name, folder)]
-                elif base is None:
-                    if name not in append:
-                        raise ValueError(f"first version needs table {name}")
-                    tables[name] = [self._write(append[name], name, folder)]
-                else:
-                    tables[name] = list(base.tables[name])
-                    if name in append:
-                        tables[name].append(self._write(append[name], name, folder))
+            # The tables are written side by side; none depends on another.
+            paths = run_concurrently(*[
+                (lambda n=name, df=df: self._write(df, n, folder)) for name, df in writes.items()])
+            for name, path in zip(writes, paths):
+                tables[name].append(path)
         except Exception as err:
             if _TOO_WIDE not in str(err):
                 raise
