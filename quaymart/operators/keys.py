@@ -32,14 +32,12 @@ def sequence_keys(rows: DataFrame, order_by: Sequence[str | Column], id_col: str
     sorted, tagged rows are written once to the shared checkpoint folder, so
     the ids never change when a stage is recomputed after an executor loss.
     """
-    from quaymart.session import scratch_path
+    from quaymart.session import materialize
     keep = rows.columns
-    spark = rows.sparkSession
-    path = scratch_path(spark, "numbered")
-    (rows.orderBy(*_columns(order_by))
-     .select("*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_POS))
-     .write.parquet(path))
-    tagged = spark.read.parquet(path)
+    tagged = materialize(
+        rows.orderBy(*_columns(order_by))
+        .select("*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_POS)),
+        "numbered")
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition of the sort: a bounded table, safe to broadcast.

@@ -28,7 +28,7 @@ from quaymart.functions.cleanse import (
 from quaymart.model import DEFAULTS, FACT_COLUMNS, PortSettings, Star
 from quaymart.operators.keys import high_waters, match_natural_key, mint_keys, natural_key_index
 from quaymart.plans.erp import date_members
-from quaymart.session import run_concurrently
+from quaymart.session import materialize, run_concurrently
 from quaymart.sources.feed import blank_nulls
 from quaymart.operators.keys import sequence_keys
 
@@ -194,7 +194,7 @@ def fold_feed(star: Star, lines: DataFrame, s: PortSettings = DEFAULTS,
     if not files:
         return FeedFold(star, {}, [], rejected)
     accepted = accepted_lines(lines, s)
-    keyed = with_line_keys(accepted).checkpoint(eager=True)
+    keyed = materialize(with_line_keys(accepted), "feed-lines")
 
     highs = high_waters({name: (star.table(name), key) for name, key in [
         ("condutor", "idcondutor"), ("barco", "idbarco"), ("localizacaoorigem", "idorigem"),

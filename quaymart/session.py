@@ -77,3 +77,15 @@ def run_concurrently(*steps):
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         futures = [pool.submit(step) for step in steps]
         return [f.result() for f in futures]
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` once to a new folder under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like a checkpoint, with one write instead of two
+    passes, and the re-read gets Parquet's column pruning and statistics.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

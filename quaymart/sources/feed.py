@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quaymart.model import FEED_OPTIONAL_COLUMNS, FEED_SCHEMA, FEED_TEXT_COLUMNS
 from quaymart.operators.keys import sequence_keys
+from quaymart.session import materialize
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -45,12 +46,11 @@ def read_feed_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     the line is too short to hold reads as NULL.  Records must not contain
     line breaks.
     """
-    raw = (spark.read.text(path)
-           .select(F.col("_metadata.file_name").alias("ficheiro"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_pos"),
-                   F.regexp_replace("value", "^\ufeff", "").alias("value"))
-           .checkpoint(eager=True))
+    raw = materialize(spark.read.text(path)
+                      .select(F.col("_metadata.file_name").alias("ficheiro"),
+                              F.col("_metadata.file_block_start").alias("_block"),
+                              F.monotonically_increasing_id().alias("_pos"),
+                              F.regexp_replace("value", "^\ufeff", "").alias("value")), "feed-text")
     splits = raw.groupBy("ficheiro", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy("ficheiro").orderBy("_block").rowsBetween(
