@@ -334,6 +334,14 @@ UNION ALL SELECT 'empresabarco', coalesce(max(idempresabarco), 0) FROM d_company
 UNION ALL SELECT 'localizacaoorigem', coalesce(max(idorigem), 0) FROM d_origin
 UNION ALL SELECT 'tempo', coalesce(max(idtempo), 0) FROM d_date
 UNION ALL SELECT 'tipoviagem', coalesce(max(idtipoviagem), 0) FROM d_type"""
+STAGE_SNAPSHOT = ERP + """
+SELECT 'stg_barco' AS staging_table, count(*) AS rows FROM d_ship
+UNION ALL SELECT 'stg_localizacao', count(*) FROM d_origin
+UNION ALL SELECT 'stg_empresa', count(*) FROM d_company
+UNION ALL SELECT 'stg_condutor', count(*) FROM d_driver
+UNION ALL SELECT 'stg_tipo_viagem', count(*) FROM d_type
+UNION ALL SELECT 'stg_tempo', count(*) FROM d_date
+UNION ALL SELECT 'stg_fact_viagens', count(*) FROM vcomp"""
 ERP_SCAN = """
 SELECT 'viagem' AS source_table, count(*) AS rows, 9 AS cols FROM viagem
 UNION ALL SELECT 'localizacao', count(*), 3 FROM localizacao

@@ -31,6 +31,7 @@ PAIRS = {
     "duplicate_natural_keys": (jobs.duplicate_natural_keys, S.DUPLICATE_NATURAL_KEYS),
     "key_high_water": (jobs.key_high_water, S.KEY_HIGH_WATER),
     "erp_scan": (jobs.erp_scan, S.ERP_SCAN),
+    "stage_snapshot": (jobs.stage_snapshot, S.STAGE_SNAPSHOT),
     "feed_scan": (jobs.feed_scan, S.FEED_SCAN),
     "parse_feed_dates": (jobs.parse_feed_dates, S.PARSE_FEED_DATES),
     "parse_feed_amounts": (jobs.parse_feed_amounts, S.PARSE_FEED_AMOUNTS),
@@ -131,3 +132,17 @@ def test_approximate_figures_stay_within_bounds(spark, small_root, small_duck):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, d in enumerate(days) if d == value]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_staging_written_twice_leaves_one_copy(spark, small_root):
+    from quaymart.plans import build as B
+    from quaymart.session import scratch_path
+    from quaymart.sources.mart import write_staging
+    staged = B.extract_erp(jobs._erp(spark, small_root)).staging()
+    root = scratch_path(spark, "staging-twice")
+    once = sorted(write_staging(spark, root, staged).collect())
+    twice = sorted(write_staging(spark, root, staged).collect())
+    assert once == twice
+    facts = spark.read.parquet(f"{root}/stg_fact_viagens")
+    assert facts.count() == dict(once)["stg_fact_viagens"]
+    assert [f.name for f in facts.schema.fields][:2] == ["fk_barco", "fk_origem"]
