@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quaymart.functions import cleanse as C
-from quaymart.model import DEFAULTS, FACT_COLUMNS, MART_SCHEMAS, PRIMARY_KEYS, Star
+from quaymart.model import DEFAULTS, MART_SCHEMAS, PRIMARY_KEYS, Star
 from quaymart.operators import checks as V
 from quaymart.operators import cube as Q
 from quaymart.operators.dimensions import update_members, upsert_dimension
-from quaymart.operators.keys import match_natural_key, natural_key_index
 from quaymart.plans import build as B
 from quaymart.plans import erp as E
 from quaymart.plans import feed as FD
@@ -30,7 +29,8 @@ from quaymart.plans import kpis as K
 from quaymart.session import ensure_checkpoint_dir, scratch_path
 from quaymart.sources.erp import erp_scan as scan_summary
 from quaymart.sources.erp import read_erp, read_table
-from quaymart.sources.feed import blank_nulls, feed_scan as scan_feed, read_feed
+from quaymart.sources.feed import feed_scan as scan_feed
+from quaymart.sources.feed import read_feed
 from quaymart.sources.mart import MartStore, conform, write_staging
 
 # The extra fact rows carry every fact column but the id.
