@@ -448,10 +448,8 @@ def publish_mart(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_scan(spark: SparkSession, root: str) -> DataFrame:
-    store = _store(spark)
-    B.build_mart(store, _erp(spark, root), _feed(spark, root))
-    return store.scan()
-
+    """Rows and highest key of each table of the current published mart of ``root``."""
+    return published_mart(spark, root).scan()
 
 def update_members_job(spark: SparkSession, root: str) -> DataFrame:
     star = mart(spark, root)

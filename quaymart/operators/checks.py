@@ -144,3 +144,55 @@ def enforce(star: Star, foreign_keys: bool = True, sample: int = 20) -> None:
     for name in ("unique_keys", "foreign_keys", "not_null", "column_limits"):
         if name in found:
             raise CheckFailed(name, found[name])
+
+
+def highest_keys(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Highest primary key of each given table (0 when empty), in one job."""
+    parts = [df.agg(F.max(F.col(PRIMARY_KEYS[name]).cast("long")).alias("high")).select(
+        F.lit(name).alias("name"), "high") for name, df in tables.items()]
+    return {r["name"]: int(r["high"] or 0) for r in _union(parts).collect()}
+
+
+def appended_offenders(star: Star, added: dict[str, DataFrame], high: dict[str, int],
+                       foreign_keys: bool = True, sample: int = 20) -> DataFrame:
+    """Offending rows among rows appended to a checked mart, as (check_name, row) text.
+
+    The mart before the append passed every check and only grows, so it is
+    enough that the added rows have unique, non-NULL keys that do not collide
+    with existing ones, fit their columns, and (for facts) point at members.
+    """
+    parts = []
+    for name, rows in added.items():
+        key = PRIMARY_KEYS[name]
+        dup = (rows.where(F.col(key).isNotNull()).groupBy(F.col(key).cast("long").alias("id"))
+               .agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
+               .select(F.lit(name).alias("mart_table"), "id", "occurrences"))
+        old = star.table(name).where(F.col(key) <= F.lit(high.get(name, 0))).select(F.col(key).alias("_old"))
+        low = rows.where(F.col(key) <= F.lit(high.get(name, 0)))
+        clash = (low.join(old, low[key] == old["_old"], "left_semi")
+                 .select(F.lit(name).alias("mart_table"), F.col(key).cast("long").alias("id"),
+                         F.lit(2).cast("long").alias("occurrences")))
+        for df in (dup, clash):
+            parts.append(df.select(F.lit("unique_keys").alias("check_name"), F.to_json(F.struct("*")).alias("row")))
+        cols = [key] + (list(FOREIGN_KEYS) if name == "viagens" else [])
+        nulls = rows.where(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols]))
+        parts.append(nulls.select(F.lit("not_null").alias("check_name"), F.to_json(F.struct(*cols)).alias("row")))
+    if foreign_keys and "viagens" in added:
+        scoped = star.with_tables(viagens=added["viagens"])
+        parts.append(check_foreign_keys(scoped).select(F.lit("foreign_keys").alias("check_name"),
+                                                       F.to_json(F.struct("*")).alias("row")))
+    limits = column_limit_rows(added)
+    if limits is not None:
+        parts.append(limits.select(F.lit("column_limits").alias("check_name"), F.to_json(F.struct("*")).alias("row")))
+    return _union([p.limit(sample) for p in parts])
+
+
+def enforce_appended(star: Star, added: dict[str, DataFrame], high: dict[str, int],
+                     foreign_keys: bool = True, sample: int = 20) -> None:
+    """Raise :class:`CheckFailed` when rows appended to a checked mart break a check."""
+    found: dict[str, list] = {}
+    for row in appended_offenders(star, added, high, foreign_keys, sample).collect():
+        found.setdefault(row["check_name"], []).append(row["row"])
+    for name in ("unique_keys", "foreign_keys", "not_null", "column_limits"):
+        if name in found:
+            raise CheckFailed(name, found[name])

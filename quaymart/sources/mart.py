@@ -30,6 +30,7 @@ _MARKER_SCHEMA = T.StructType([
     T.StructField("tables", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
     T.StructField("files", T.ArrayType(T.StringType())),
     T.StructField("note", T.StringType()),
+    T.StructField("high", T.MapType(T.StringType(), T.LongType())),
 ])
 
 
@@ -58,6 +59,7 @@ class Version:
     number: int
     tables: dict[str, list[str]]
     files: list[str] = field(default_factory=list)
+    high: dict[str, int] = field(default_factory=dict)   # highest primary key per table
 
 
 class MartStore:
@@ -80,7 +82,7 @@ class MartStore:
         if row is None:
             return None
         return Version(int(row["version"]), {k: list(v) for k, v in row["tables"].items()},
-                       list(row["files"] or []))
+                       list(row["files"] or []), dict(row["high"] or {}))
 
     def read_table(self, name: str, version: Version | None = None) -> DataFrame:
         version = version or self.current()
@@ -147,15 +149,26 @@ class MartStore:
         committed = list(base.files if base else []) + list(files or [])
         version = Version(number, tables, committed)
         star = self.read(version)
-        if fk_checked_up_to is not None:
-            checks.enforce(star, foreign_keys=False)
-            scoped = star.with_tables(viagens=star.viagens.where(F.col("idviagens") <= fk_checked_up_to))
-            bad = checks.check_foreign_keys(scoped).limit(20).collect()
-            if bad:
-                raise checks.CheckFailed("foreign_keys", [r.asDict() for r in bad])
+        if base is not None and not replace and base.high:
+            # Only rows were added: checking the added rows is enough, so a
+            # commit costs the size of its delta, not the size of the mart.
+            added = {name: self.spark.read.schema(MART_SCHEMAS[name]).parquet(tables[name][-1])
+                     for name in writes}
+            checks.enforce_appended(star, added, base.high, foreign_keys=fk_checked_up_to is None)
+            highs = checks.highest_keys(added)
+            version.high = {name: max(base.high.get(name, 0), highs.get(name, 0)) for name in MART_TABLES}
         else:
-            checks.enforce(star)
-        marker = json.dumps({"version": number, "tables": tables, "files": committed, "note": note})
+            if fk_checked_up_to is not None:
+                checks.enforce(star, foreign_keys=False)
+                scoped = star.with_tables(viagens=star.viagens.where(F.col("idviagens") <= fk_checked_up_to))
+                bad = checks.check_foreign_keys(scoped).limit(20).collect()
+                if bad:
+                    raise checks.CheckFailed("foreign_keys", [r.asDict() for r in bad])
+            else:
+                checks.enforce(star)
+            version.high = checks.highest_keys(star.tables())
+        marker = json.dumps({"version": number, "tables": tables, "files": committed, "note": note,
+                             "high": version.high})
         (self.spark.createDataFrame([(marker,)], "value string").coalesce(1)
          .write.mode("errorifexists").text(f"{self.root}/commits/v{number:010d}"))
         return version

@@ -152,3 +152,15 @@ def test_upsert_is_idempotent(spark, folds):
     twice = upsert_dimension(once, staged, "idbarco")
     assert sorted(once.collect()) == sorted(twice.collect())
     assert once.count() == folds[0].star.barco.count()
+
+
+def test_appended_rows_may_not_reuse_an_existing_id(spark):
+    store, fold = _publish(spark, golden.erp_frames(spark))
+    store.publish(replace=fold.star.tables(), files=fold.files)
+    reused = fold.star.viagens.where("idviagens = 2")
+    with pytest.raises(checks.CheckFailed) as err:
+        store.publish(append={"viagens": reused})
+    assert err.value.check == "unique_keys"
+    fresh = fold.star.viagens.where("idviagens = 2").withColumn("idviagens", F.lit(9).cast("long"))
+    version = store.publish(append={"viagens": fresh})
+    assert version.high["viagens"] == 9 and store.read().viagens.count() == 5
