@@ -173,6 +173,16 @@ class MartStore:
          .write.mode("errorifexists").text(f"{self.root}/commits/v{number:010d}"))
         return version
 
+    def compact(self, note: str = "compaction") -> Version:
+        """Rewrite the current version's tables into one folder each, as a new checked version.
+
+        Appends leave each table spread over one folder per commit; after many
+        commits, compacting keeps reads to a few large files.  Old versions
+        stay on disk untouched.
+        """
+        star = self.read()
+        return self.publish(replace=star.tables(), note=note)
+
     @staticmethod
     def _write(df: DataFrame, name: str, folder: str) -> str:
         path = f"{folder}/{name}"

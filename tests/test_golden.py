@@ -164,3 +164,15 @@ def test_appended_rows_may_not_reuse_an_existing_id(spark):
     fresh = fold.star.viagens.where("idviagens = 2").withColumn("idviagens", F.lit(9).cast("long"))
     version = store.publish(append={"viagens": fresh})
     assert version.high["viagens"] == 9 and store.read().viagens.count() == 5
+
+
+def test_compaction_keeps_the_rows(spark):
+    store = MartStore(spark, scratch_path(spark, "golden-compact"))
+    B.load_erp(store, golden.erp_frames(spark))
+    B.load_feed(store, golden.feed_frame(spark))
+    before = sorted(store.read().viagens.collect())
+    assert len(store.current().tables["viagens"]) == 2
+    store.compact()
+    assert len(store.current().tables["viagens"]) == 1
+    assert sorted(store.read().viagens.collect()) == before
+    assert store.current().files == ["viagens_a.csv"]
