@@ -26,7 +26,7 @@ from quaymart.plans import build as B
 from quaymart.plans import erp as E
 from quaymart.plans import feed as FD
 from quaymart.plans import kpis as K
-from quaymart.session import ensure_checkpoint_dir, scratch_path
+from quaymart.session import ensure_checkpoint_dir, scratch_path, shared_root
 from quaymart.sources.erp import erp_scan as scan_summary
 from quaymart.sources.erp import read_erp, read_table
 from quaymart.sources.feed import feed_scan as scan_feed
@@ -74,7 +74,8 @@ def _code_digest() -> str:
 
 
 def _mart_root(spark: SparkSession, root: str) -> str:
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/quaymart/marts/{source_fingerprint(spark, root)}"
+    ensure_checkpoint_dir(spark)
+    return f"{shared_root(spark)}/quaymart/marts/{source_fingerprint(spark, root)}"
 
 
 def published_mart(spark: SparkSession, root: str) -> MartStore:

@@ -89,3 +89,13 @@ def materialize(df, label: str = "stage"):
     path = scratch_path(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The configured shared folder itself (``spark.checkpoint.dir``), for data that outlives a session.
+
+    Spark's own checkpoint folder is a per-session subfolder of it; published
+    marts belong to the shared folder so that later sessions read them.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return (configured or ensure_checkpoint_dir(spark)).rstrip("/")

@@ -72,13 +72,20 @@ class MartStore:
     # ------------------------------------------------------------ reading
 
     def current(self) -> Version | None:
-        """The published version, or None before the first publish."""
+        """The published version, or None before the first publish.
+
+        Marker files are only listed (their paths carry the version number);
+        just the newest one is read, however many commits there have been.
+        """
         try:
-            markers = (self.spark.read.schema(_MARKER_SCHEMA)
-                       .option("recursiveFileLookup", "true").json(f"{self.root}/commits"))
-            row = markers.orderBy(F.col("version").desc()).first()
+            listing = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                       .option("pathGlobFilter", "*.txt").load(f"{self.root}/commits").select("path"))
+            newest = listing.agg(F.max("path").alias("path")).first()["path"]
         except AnalysisException:
             return None
+        if newest is None:
+            return None
+        row = self.spark.read.schema(_MARKER_SCHEMA).json(newest).first()
         if row is None:
             return None
         return Version(int(row["version"]), {k: list(v) for k, v in row["tables"].items()},
