@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymart.functions.cleanse import (
-    convert_currency, count_text_value, fee_text_value, integer_value, is_integer_text, parse_dmy,
+    calendar_columns, convert_currency, count_text_value, fee_text_value, integer_value, is_integer_text,
+    parse_dmy,
     port_label, voyage_days, weight_text_value,
 )
 from quaymart.model import DEFAULTS, FACT_COLUMNS, PortSettings, Star
 from quaymart.operators.keys import high_waters, match_natural_key, mint_keys, natural_key_index
-from quaymart.plans.erp import date_members
 from quaymart.session import materialize, run_concurrently
 from quaymart.sources.feed import blank_nulls
 from quaymart.operators.keys import sequence_keys
@@ -35,6 +35,11 @@ from quaymart.operators.keys import sequence_keys
 ORDER = ["ficheiro", "linha"]
 
 
+def _first_file():
+    """The file in which a minted member first appears, kept for the per-file load report."""
+    return F.col("_first.ficheiro").alias("_file")
+
+
 def kept_lines(lines: DataFrame, s: PortSettings = DEFAULTS) -> DataFrame:
     """Lines bound for the port: city contains the port name and country matches, both case-sensitive."""
     blank = blank_nulls(lines)
@@ -105,7 +110,7 @@ def mint_drivers(keyed: DataFrame, condutor: DataFrame, high: int) -> DataFrame:
     m = mint_keys(keyed, ["nomecondutor", "idade", "sexo", "certificacao"], ORDER, condutor,
                   ["nomecondutor", "idadecondutor", "sexo", "tipocertificado"], "idcondutor", high)
     return m.select("idcondutor", "nomecondutor", F.col("idade").alias("idadecondutor"), "sexo",
-                    F.col("certificacao").alias("tipocertificado"))
+                    F.col("certificacao").alias("tipocertificado"), _first_file())
 
 
 def mint_ships(keyed: DataFrame, barco: DataFrame, high: int, s: PortSettings = DEFAULTS) -> DataFrame:
@@ -113,13 +118,13 @@ def mint_ships(keyed: DataFrame, barco: DataFrame, high: int, s: PortSettings =
                   ["nomebarco", "tipobarco", "capacidadeteu"], "idbarco", high)
     return m.select("idbarco", "nomebarco", F.lit(0).cast("decimal(10,2)").alias("tamanhobarco"),
                     F.lit(s.unknown_ship_country).alias("paisbarco"), "tipobarco",
-                    F.col("capacidade").alias("capacidadeteu"))
+                    F.col("capacidade").alias("capacidadeteu"), _first_file())
 
 
 def mint_origins(keyed: DataFrame, origins: DataFrame, high: int) -> DataFrame:
     m = mint_keys(keyed, ["porto", "pais_origem"], ORDER, origins, ["nomeporto", "pais"],
                   "idorigem", high)
-    return m.select("idorigem", F.col("porto").alias("nomeporto"), F.col("pais_origem").alias("pais"))
+    return m.select("idorigem", F.col("porto").alias("nomeporto"), F.col("pais_origem").alias("pais"), _first_file())
 
 
 def mint_origins_per_file(keyed: DataFrame, high: int) -> DataFrame:
@@ -127,13 +132,16 @@ def mint_origins_per_file(keyed: DataFrame, high: int) -> DataFrame:
     m = mint_keys(keyed, ["ficheiro", "cidade_origem", "pais_origem"], ORDER, None, None,
                   "idorigem", high)
     return m.select("idorigem", port_label("cidade_origem", "pais_origem").alias("nomeporto"),
-                    F.col("pais_origem").alias("pais"), "ficheiro", "cidade_origem", "pais_origem")
+                    F.col("pais_origem").alias("pais"), "ficheiro", "cidade_origem", "pais_origem", _first_file())
 
 
 def mint_dates(keyed: DataFrame, tempo: DataFrame, high: int) -> DataFrame:
     dated = keyed.where(F.col("chegada").isNotNull())
     m = mint_keys(dated, ["chegada"], ORDER, tempo, ["datacompleta"], "idtempo", high)
-    return date_members(m.select("idtempo", F.col("chegada").alias("datacompleta")))
+    cal = calendar_columns("datacompleta")
+    return m.select("idtempo", F.col("chegada").alias("datacompleta"), _first_file()).select(
+        "idtempo", "datacompleta", cal["semestre"].alias("semestre"), cal["ano"].alias("ano"),
+        cal["mes"].alias("mes"), cal["dia"].alias("dia"), "_file")
 
 
 def default_member_rows(star: Star, highs: dict[str, int],
@@ -182,6 +190,7 @@ class FeedFold:
     added: dict[str, DataFrame]     # new rows per mart table (dimensions and facts)
     files: list[str] = field(default_factory=list)   # accepted files folded in
     rejected: list[str] = field(default_factory=list)
+    report: DataFrame | None = None  # per accepted file: members minted (by first appearance) and facts
 
 
 def fold_feed(star: Star, lines: DataFrame, s: PortSettings = DEFAULTS,
@@ -215,10 +224,13 @@ def fold_feed(star: Star, lines: DataFrame, s: PortSettings = DEFAULTS,
         lambda: mint_dates(keyed, star.tempo, highs["tempo"]))
     if origins_per_file:
         per_file = minted_origins
-        origins = per_file.select("idorigem", "nomeporto", "pais")
+        origins = per_file.select("idorigem", "nomeporto", "pais", "_file")
     else:
         origins = minted_origins
-    added.update(condutor=drivers, barco=ships, localizacaoorigem=origins, tempo=dates)
+    minted = {"condutor": drivers, "barco": ships, "localizacaoorigem": origins, "tempo": dates}
+    added.update({name: rows.drop("_file") for name, rows in minted.items()})
+    if origins_per_file:
+        per_file = per_file.drop("_file")
 
     grown = {name: star.table(name).unionByName(rows) for name, rows in added.items()}
     new_star = star.with_tables(**grown)
@@ -260,4 +272,20 @@ def fold_feed(star: Star, lines: DataFrame, s: PortSettings = DEFAULTS,
     new_star.committed_files = list(star.committed_files) + files
     if origins_per_file:
         added["_origins_per_file"] = per_file
-    return FeedFold(new_star, added, files, rejected)
+    report = load_report(keyed, minted)
+    return FeedFold(new_star, added, files, rejected, report)
+
+
+def load_report(keyed: DataFrame, minted: dict[str, DataFrame]) -> DataFrame:
+    """Per file: drivers, ships, origins and dates it minted first, and the facts it gave."""
+    from functools import reduce
+    labels = {"condutor": "drivers", "barco": "ships", "localizacaoorigem": "origins", "tempo": "dates"}
+    parts = [rows.select(F.col("_file").alias("ficheiro"), F.lit(labels[name]).alias("what"))
+             for name, rows in minted.items()]
+    parts.append(keyed.where(F.col("chegada").isNotNull()).select("ficheiro", F.lit("facts").alias("what")))
+    counts = reduce(lambda a, b: a.unionByName(b), parts).groupBy("ficheiro").pivot(
+        "what", ["drivers", "ships", "origins", "dates", "facts"]).agg(F.count(F.lit(1)))
+    files = keyed.select("ficheiro").distinct()
+    return files.join(counts, "ficheiro", "left").select(
+        "ficheiro", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                      for c in ["drivers", "ships", "origins", "dates", "facts"]])

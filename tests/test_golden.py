@@ -176,3 +176,10 @@ def test_compaction_keeps_the_rows(spark):
     assert len(store.current().tables["viagens"]) == 1
     assert sorted(store.read().viagens.collect()) == before
     assert store.current().files == ["viagens_a.csv"]
+
+
+def test_feed_load_reports_members_and_facts_per_file(folds):
+    rows = [r.asDict() for r in folds[0].report.collect()]
+    assert rows == [{"ficheiro": "viagens_a.csv", "drivers": 2, "ships": 2, "origins": 1, "dates": 1, "facts": 2}]
+    written = [r.asDict() for r in folds[1].report.collect()]
+    assert written[0]["origins"] == 2
