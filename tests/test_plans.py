@@ -37,3 +37,18 @@ def test_cube_queries_have_no_python_and_no_cartesian_product(spark, small_root)
 def test_fact_windows_are_partitioned(spark, small_root):
     text = plan(jobs.load_erp(spark, small_root))
     assert "SinglePartition" not in text
+
+
+def test_numbering_moves_only_the_partition_counts_to_one_task(spark):
+    from pyspark.sql import functions as F
+
+    from quaymart.operators.keys import sequence_keys
+    rows = spark.range(0, 20000).select((F.col("id") * 13 % 20000).alias("k"))
+    out = sequence_keys(rows, ["k"], "n")
+    out.write.format("noop").mode("overwrite").save()
+    lines = plan(out).splitlines()
+    single = [i for i, line in enumerate(lines) if "SinglePartition" in line]
+    assert single
+    for i in single:
+        below = "\n".join(lines[i:i + 4])
+        assert "_seq_part" in below and "HashAggregate" in below
