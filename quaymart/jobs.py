@@ -116,40 +116,43 @@ def mart_with_extra(spark: SparkSession, root: str) -> Star:
     return grown
 
 
-def _facts(star: Star) -> DataFrame:
-    return conform(star.viagens, "viagens")
-
-
 # ------------------------------------------------------- sources and cleansing
 
 def label_ports(spark: SparkSession, root: str) -> DataFrame:
+    """Port label 'Porto - city - country' of every place; NULL when a part is missing."""
     return C.label_ports(read_table(spark, root, "localizacao"))
 
 
 def calendar_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Day, month, year, semester and ISO text of every distinct arrival date of any voyage."""
     dates = (read_table(spark, root, "viagem").select(F.col("datachegada").alias("datacompleta"))
              .where(F.col("datacompleta").isNotNull()).distinct())
     return C.calendar_attributes(dates).select("datacompleta", "dia", "mes", "ano", "semestre", "texto")
 
 
 def erp_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Rows read and columns selected per operational table."""
     return scan_summary(_erp(spark, root))
 
 
 def feed_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every feed line as text, blanks for absent fields, numbered in file and line order."""
     ensure_checkpoint_dir(spark)
     return scan_feed(_feed(spark, root))
 
 
 def parse_feed_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival and departure dates of every feed line; NULL when the text is not a real d/M/yyyy date."""
     return C.parse_feed_dates(_feed(spark, root))
 
 
 def parse_feed_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Fee of every feed line in USD and in EUR; 0 when the text is unreadable."""
     return C.parse_feed_amounts(_feed(spark, root), DEFAULTS.usd_to_eur)
 
 
 def parse_feed_quantities(spark: SparkSession, root: str) -> DataFrame:
+    """Container count and weight of every feed line; 0 when bad, blank or absent."""
     return C.parse_feed_quantities(_feed(spark, root))
 
 
@@ -160,83 +163,101 @@ def _qualifying(spark: SparkSession, root: str) -> DataFrame:
 
 
 def completed_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Completed voyages bound for the port: the voyages the ERP load turns into facts."""
     return _qualifying(spark, root)
 
 
 def voyage_duration(spark: SparkSession, root: str) -> DataFrame:
+    """Days from departure to arrival of each completed arrival, negatives kept."""
     return _qualifying(spark, root).select(
         "idviagem", C.voyage_days("datachegada", "datapartida").alias("numdias"))
 
 
 def erp_null_date_blockers(spark: SparkSession, root: str) -> DataFrame:
+    """Completed arrivals with a known ship but a missing date; any row stops the ERP load."""
     return E.erp_null_date_blockers(_qualifying(spark, root), read_table(spark, root, "barco"))
 
 
 def dim_ship(spark: SparkSession, root: str) -> DataFrame:
+    """Ship dimension: every ship, size rounded to cents, a missing size as 0."""
     return E.dim_ship(read_table(spark, root, "barco"))
 
 
 def dim_company(spark: SparkSession, root: str) -> DataFrame:
+    """Company dimension: every company with country and email under the mart's names."""
     return E.dim_company(read_table(spark, root, "empresabarco"))
 
 
 def dim_driver(spark: SparkSession, root: str) -> DataFrame:
+    """Driver dimension: every driver, sex unknown."""
     return E.dim_driver(read_table(spark, root, "condutor"))
 
 
 def dim_origin(spark: SparkSession, root: str) -> DataFrame:
+    """Origin dimension: origins of any voyage bound for the port, whatever its status."""
     return E.dim_origin(read_table(spark, root, "viagem"), read_table(spark, root, "localizacao"))
 
 
 def dim_voyage_type(spark: SparkSession, root: str) -> DataFrame:
+    """Voyage-type dimension: distinct type texts, numbered by code point, NULL last."""
     ensure_checkpoint_dir(spark)
     return E.dim_voyage_type(read_table(spark, root, "viagem"))
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """Date dimension: distinct arrival dates of completed arrivals, numbered in date order."""
     ensure_checkpoint_dir(spark)
     return E.dim_date(_qualifying(spark, root))
 
 
 def voyage_company(spark: SparkSession, root: str) -> DataFrame:
+    """Completed arrivals with their ship's owner; voyages without a known ship drop out."""
     return E.voyage_company(_qualifying(spark, root), read_table(spark, root, "barco"))
 
 
 def voyage_children(spark: SparkSession, root: str) -> DataFrame:
+    """Fee and container rows of each completed arrival, summarised."""
     return E.voyage_children(_qualifying(spark, root), read_table(spark, root, "taxas"),
                              read_table(spark, root, "contentores"))
 
 
 def voyage_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Correct per-voyage revenue in EUR, container count and weight, each child counted once."""
     return E.voyage_measures(_qualifying(spark, root), read_table(spark, root, "taxas"),
                              read_table(spark, root, "contentores"))
 
 
 def voyage_measures_as_written(spark: SparkSession, root: str) -> DataFrame:
+    """Per-voyage measures as the original double join produced them (fees times containers)."""
     return E.voyage_measures(_qualifying(spark, root), read_table(spark, root, "taxas"),
                              read_table(spark, root, "contentores"), as_written=True)
 
 
 def erp_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Staged ERP facts: member keys and correct measures per voyage with a known ship."""
     return B.extract_erp(_erp(spark, root), check_dates=False).facts
 
 
 def erp_facts_as_written(spark: SparkSession, root: str) -> DataFrame:
+    """Staged ERP facts with the double-join measures, for reconciling old figures."""
     return B.extract_erp(_erp(spark, root), as_written=True, check_dates=False).facts
 
 
 def voyage_fanout_report(spark: SparkSession, root: str) -> DataFrame:
+    """Fact voyages whose double-join measures differ from the correct ones."""
     return E.fanout_report(_qualifying(spark, root), read_table(spark, root, "barco"),
                            read_table(spark, root, "taxas"), read_table(spark, root, "contentores"))
 
 
 def lookup_key(spark: SparkSession, root: str) -> DataFrame:
+    """Every voyage's arrival date and type swapped for member ids, -1 when absent."""
     ensure_checkpoint_dir(spark)
     viagem = read_table(spark, root, "viagem")
     return E.voyage_keys(viagem, E.dim_date(_qualifying(spark, root)), E.dim_voyage_type(viagem))
 
 
 def new_members(spark: SparkSession, root: str) -> DataFrame:
+    """Ship ids used by completed arrivals that no ship carries, with how many voyages use each."""
     used = (_qualifying(spark, root).where(F.col("barco_idbarco").isNotNull())
             .groupBy("barco_idbarco").agg(F.count(F.lit(1)).alias("voyages")))
     ships = E.dim_ship(read_table(spark, root, "barco")).select(F.col("idbarco").alias("barco_idbarco"))
@@ -244,16 +265,19 @@ def new_members(spark: SparkSession, root: str) -> DataFrame:
 
 
 def natural_key_index(spark: SparkSession, root: str) -> DataFrame:
+    """One ship id per (name, type, capacity): the highest, with how many ships share the key."""
     from quaymart.operators.keys import natural_key_index as index
     return index(E.dim_ship(read_table(spark, root, "barco")),
                  ["nomebarco", "tipobarco", "capacidadeteu"], "idbarco")
 
 
 def duplicate_natural_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Members sharing a natural key with another member, and the id lookups keep."""
     return B.duplicate_natural_keys(_erp(spark, root))
 
 
 def key_high_water(spark: SparkSession, root: str) -> DataFrame:
+    """Highest id of each dimension of the ERP-built mart, 0 when empty."""
     star = B.erp_star(_erp(spark, root))
     parts = []
     for name in ["barco", "condutor", "empresabarco", "localizacaoorigem", "tempo", "tipoviagem"]:
@@ -268,6 +292,7 @@ def key_high_water(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Write the seven typed staging extracts (replacing earlier ones) and count them back."""
     x = B.extract_erp(_erp(spark, root), check_dates=False)
     return write_staging(spark, scratch_path(spark, "staging"), x.staging())
 
@@ -275,18 +300,22 @@ def stage_snapshot(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ feed
 
 def feed_destination_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Feed lines bound for the port (case-sensitive city and country test)."""
     return FD.kept_lines(_feed(spark, root)).select("ficheiro", "linha", "cidade_destino", "pais_destino")
 
 
 def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Kept feed lines with a bad age or capacity; each rejects its whole file."""
     return FD.feed_rejects(_feed(spark, root))
 
 
 def feed_file_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed file: lines, kept lines, rejects, acceptance, facts and bad arrival dates."""
     return FD.file_audit(_feed(spark, root))
 
 
 def match_natural_key(spark: SparkSession, root: str) -> DataFrame:
+    """The existing ship id of each kept feed line, matched on name, type and capacity."""
     from quaymart.operators.keys import match_natural_key as match
     kept = FD.kept_lines(_feed(spark, root))
     lines = kept.where((F.col("capacidadeteu") == "") | C.is_integer_text("capacidadeteu")).select(
@@ -342,18 +371,22 @@ def _minted(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def feed_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Drivers the feed load minted, in order of first appearance."""
     return _minted(spark, root, "condutor")
 
 
 def feed_ships(spark: SparkSession, root: str) -> DataFrame:
+    """Ships the feed load minted, with size 0 and an unknown country."""
     return _minted(spark, root, "barco")
 
 
 def feed_origins(spark: SparkSession, root: str) -> DataFrame:
+    """Origin ports the feed load minted, matched on the port label."""
     return _minted(spark, root, "localizacaoorigem")
 
 
 def feed_origins_as_written(spark: SparkSession, root: str) -> DataFrame:
+    """Origin ports minted again per file, as the original load did."""
     fold = _fold(spark, root, as_written=True)
     if "_origins_per_file" not in fold.added:
         return spark.createDataFrame([], "idorigem long, nomeporto string, pais string, ficheiro string")
@@ -361,14 +394,17 @@ def feed_origins_as_written(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival dates the feed load minted, in order of first appearance."""
     return _minted(spark, root, "tempo")
 
 
 def feed_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Facts the feed load appended, one per accepted kept line with a valid arrival date."""
     return _minted(spark, root, "viagens")
 
 
 def default_members(spark: SparkSession, root: str) -> DataFrame:
+    """Default company and voyage type the feed load added for its facts."""
     sizes = erp_extract_sizes(spark, root)
     star = mart(spark, root)
     company = star.empresabarco.where(F.col("idempresabarco") > sizes["empresabarco"]).select(
@@ -402,11 +438,13 @@ def _store(spark: SparkSession) -> MartStore:
 
 
 def load_erp(spark: SparkSession, root: str) -> DataFrame:
+    """Full ERP reload into a new mart: six dimensions, facts numbered in voyage order."""
     store = _store(spark)
     return B.load_erp(store, _erp(spark, root)).viagens
 
 
 def load_erp_append(spark: SparkSession, root: str) -> DataFrame:
+    """ERP load onto an existing mart: dimensions upserted, facts appended again."""
     store = _store(spark)
     erp = _erp(spark, root)
     B.load_erp(store, erp)
@@ -414,6 +452,7 @@ def load_erp_append(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_feed(spark: SparkSession, root: str) -> DataFrame:
+    """ERP load, then the feed files folded in as a second commit."""
     store = _store(spark)
     B.load_erp(store, _erp(spark, root))
     B.load_feed(store, _feed(spark, root))
@@ -421,6 +460,7 @@ def load_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_extra_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The third source's facts appended to the mart, each flagged when a key is an orphan."""
     _, added = B.append_extra(mart(spark, root), _extra(spark, root))
     return conform(added, "viagens").join(added.select("idviagens", "orphan"), "idviagens")
 
@@ -432,16 +472,19 @@ def build_mart(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_mart_with_extra(spark: SparkSession, root: str) -> DataFrame:
+    """Full rebuild including the extra facts, orphans allowed only among them."""
     store = _store(spark)
     return B.build_mart(store, _erp(spark, root), _feed(spark, root), _extra(spark, root)).viagens
 
 
 def build_mart_as_written(spark: SparkSession, root: str) -> DataFrame:
+    """Full rebuild with the original double-join measures and per-file origins."""
     store = _store(spark)
     return B.build_mart(store, _erp(spark, root), _feed(spark, root), as_written=True).viagens
 
 
 def publish_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the built mart as a new checked version; rows and columns per table read back."""
     store = _store(spark)
     fold = B.feed_star(_erp(spark, root), _feed(spark, root))
     store.publish(replace=fold.star.tables(), files=fold.files, note="publish")
@@ -453,6 +496,7 @@ def mart_scan(spark: SparkSession, root: str) -> DataFrame:
     return published_mart(spark, root).scan()
 
 def update_members_job(spark: SparkSession, root: str) -> DataFrame:
+    """Staged ERP drivers written over the mart's drivers by id, NULLs included; feed drivers kept."""
     star = mart(spark, root)
     staged = E.dim_driver(read_table(spark, root, "condutor"))
     return update_members(star.condutor, staged, "idcondutor",
@@ -460,6 +504,7 @@ def update_members_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_dimension_job(spark: SparkSession, root: str) -> DataFrame:
+    """Type-1 upsert of the staged ERP ships into the mart's ships."""
     star = mart(spark, root)
     return upsert_dimension(star.barco, E.dim_ship(read_table(spark, root, "barco")), "idbarco")
 
@@ -467,22 +512,27 @@ def upsert_dimension_job(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------- checks
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Primary keys found more than once in the mart with the extra facts."""
     return V.check_unique_keys(mart_with_extra(spark, root))
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Fact keys that match no member, per key column and value."""
     return V.check_foreign_keys(mart_with_extra(spark, root))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of every primary key and fact key."""
     return V.check_not_null(mart_with_extra(spark, root))
 
 
 def check_column_limits(spark: SparkSession, root: str) -> DataFrame:
+    """Values too long or too large for their declared columns."""
     return V.check_column_limits(mart_with_extra(spark, root))
 
 
 def mart_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    """One summary row per integrity check, with whether it passed."""
     return V.integrity_report(mart_with_extra(spark, root))
 
 
@@ -493,6 +543,7 @@ STAR_JOIN_ATTRIBUTES = ["datacompleta", "ano", "semestre", "mes", "dia", "nomepo
 
 
 def star_join(spark: SparkSession, root: str) -> DataFrame:
+    """Every fact with the attributes of its six members."""
     star = mart(spark, root)
     return Q.star_join(star, STAR_JOIN_ATTRIBUTES).select(
         "idviagens", "receitataxas", "numcontentores", "teutotal", "contagemviagens", "numdias",
@@ -500,14 +551,17 @@ def star_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cube_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The six measures over all facts."""
     return Q.cube_totals(mart(spark, root))
 
 
 def cube_by(spark: SparkSession, root: str) -> DataFrame:
+    """The six measures by arrival year, month and origin country."""
     return Q.cube_by(mart(spark, root), ["ano", "mes", "pais"])
 
 
 def cube_slice(spark: SparkSession, root: str) -> DataFrame:
+    """2019 arrivals of the types 'Comercial' and the feed's type, by type and origin port."""
     star = mart(spark, root)
     sliced = Q.cube_slice(star, {"ano": [2019], "descricaotipoviagem": ["Comercial", DEFAULTS.default_voyage_type]},
                           ["descricaotipoviagem", "idorigem", "nomeporto"])
@@ -515,32 +569,40 @@ def cube_slice(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cube_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Roll-up over year, semester and month with every 'All' level and the grand total."""
     return Q.cube_subtotals(mart(spark, root), ["ano", "semestre", "mes"])
 
 
 def cube_members(spark: SparkSession, root: str) -> DataFrame:
+    """Origin countries in order with their fact counts, countries without facts included."""
     return Q.cube_members(mart(spark, root), "pais")
 
 
 def kpi_revenue_by_origin_country(spark: SparkSession, root: str) -> DataFrame:
+    """Fee revenue in EUR and voyages per origin country."""
     return K.revenue_by_origin_country(mart(spark, root))
 
 
 def kpi_trip_duration(spark: SparkSession, root: str) -> DataFrame:
+    """Voyages and total, mean, shortest and longest days by origin port and arrival year."""
     return K.trip_duration(mart(spark, root))
 
 
 def kpi_fleet_resources(spark: SparkSession, root: str) -> DataFrame:
+    """Voyages, days, containers and weight per company, per ship and per driver."""
     return K.fleet_resources(mart(spark, root))
 
 
 def kpi_finance_by_voyage_type(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, voyages and revenue per voyage of every voyage type."""
     return K.finance_by_voyage_type(mart(spark, root))
 
 
 def approx_distinct_ships_by_origin_country(spark: SparkSession, root: str) -> DataFrame:
+    """Voyages and an estimate of distinct ships per origin country."""
     return K.approx_distinct_ships_by_origin_country(mart(spark, root))
 
 
 def approx_trip_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Voyages and approximate median and 90th percentile of trip days per origin country."""
     return K.approx_trip_duration_quantiles(mart(spark, root))
