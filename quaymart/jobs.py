@@ -53,14 +53,15 @@ def _extra(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_fingerprint(spark: SparkSession, root: str) -> str:
-    """A digest of the input files (path, size, modification time) under ``root`` and of the load code."""
-    from functools import reduce
-    listings = [spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").select(
-        F.lit(name).alias("t"), "_metadata.file_path", "_metadata.file_size",
-        "_metadata.file_modification_time").distinct()
-        for name in ("viagem", "localizacao", "barco", "empresabarco", "condutor", "taxas", "contentores",
-                     "feed")]
-    rows = sorted(tuple(str(v) for v in r) for r in reduce(lambda a, b: a.unionByName(b), listings).collect())
+    """A digest of the input files (path, size, modification time) under ``root`` and of the load code.
+
+    The files are only listed (``binaryFile`` without its content column), in one job.
+    """
+    paths = [f"{root.rstrip('/')}/{name}.parquet" for name in
+             ("viagem", "localizacao", "barco", "empresabarco", "condutor", "taxas", "contentores", "feed")]
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+               .select("path", "length", "modificationTime"))
+    rows = sorted(tuple(str(v) for v in r) for r in listing.collect())
     return hashlib.sha1((repr(rows) + _code_digest()).encode()).hexdigest()[:16]
 
 
