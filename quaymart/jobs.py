@@ -229,7 +229,7 @@ def voyage_measures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def voyage_measures_as_written(spark: SparkSession, root: str) -> DataFrame:
-    """Per-voyage measures as the original double join produced them (fees times containers)."""
+    """Per-voyage measures of a plain double join of fees and containers (each multiplies the other)."""
     return E.voyage_measures(_qualifying(spark, root), read_table(spark, root, "taxas"),
                              read_table(spark, root, "contentores"), as_written=True)
 
@@ -240,7 +240,7 @@ def erp_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def erp_facts_as_written(spark: SparkSession, root: str) -> DataFrame:
-    """Staged ERP facts with the double-join measures, for reconciling old figures."""
+    """Staged ERP facts with the double-join measures, for reconciling figures computed that way."""
     return B.extract_erp(_erp(spark, root), as_written=True, check_dates=False).facts
 
 
@@ -387,7 +387,7 @@ def feed_origins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_origins_as_written(spark: SparkSession, root: str) -> DataFrame:
-    """Origin ports minted again per file, as the original load did."""
+    """Origin ports minted again per file, never matching members that already exist."""
     fold = _fold(spark, root, as_written=True)
     if "_origins_per_file" not in fold.added:
         return spark.createDataFrame([], "idorigem long, nomeporto string, pais string, ficheiro string")
@@ -479,7 +479,7 @@ def build_mart_with_extra(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_mart_as_written(spark: SparkSession, root: str) -> DataFrame:
-    """Full rebuild with the original double-join measures and per-file origins."""
+    """Full rebuild with the double-join measures and per-file origin ports."""
     store = _store(spark)
     return B.build_mart(store, _erp(spark, root), _feed(spark, root), as_written=True).viagens
 

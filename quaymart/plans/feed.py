@@ -128,7 +128,7 @@ def mint_origins(keyed: DataFrame, origins: DataFrame, high: int) -> DataFrame:
 
 
 def mint_origins_per_file(keyed: DataFrame, high: int) -> DataFrame:
-    """Origins as first written: a member per file and (city, country), never matching earlier ones."""
+    """Origins minted per file: one member per file and (city, country), never matching earlier ones."""
     m = mint_keys(keyed, ["ficheiro", "cidade_origem", "pais_origem"], ORDER, None, None,
                   "idorigem", high)
     return m.select("idorigem", port_label("cidade_origem", "pais_origem").alias("nomeporto"),
