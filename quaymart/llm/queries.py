@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaymart.llm.bpe import round_trip
+from quaymart.llm.decontaminate import contamination, is_contaminated
 from quaymart.llm.language import train_language
 from quaymart.llm.quality import train_quality
 from quaymart.llm.samples import fold
+from quaymart.llm.simhash import near_duplicates
+from quaymart.llm.token_counts import count_tokens
+from quaymart.llm.top_k import top_k
 from quaymart.llm.toxicity import train_toxicity
 
 
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
@@ -45,3 +57,39 @@ def language(spark: SparkSession, root: str) -> DataFrame:
     return (docs.select("doc_id", F.coalesce(fold("doc_id", 4) == 2, F.lit(False)).alias("held_out"),
                         model.predict("text").alias("found"))
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")))
+
+
+def decontamination(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that stand in benchmark passages, and the items concerned."""
+    found = contamination("text", _table(spark, root, "benchmark"))
+    return (_table(spark, root, "documents").select("doc_id", found.alias("found"))
+            .select("doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
+                    F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
+                    is_contaminated(F.col("found")).alias("contaminated"), "found.spans"))
+
+
+def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate component of every document."""
+    found = near_duplicates(_table(spark, root, "documents"))
+    return found.select(F.col("id").alias("doc_id"),
+                        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every document for a 32,000-piece model, and whether they exceed a window of 4,096."""
+    counted = _table(spark, root, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        count_tokens("text", tokenizer_file("piece_bpe_32k.model")).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Every document encoded by a byte-level vocabulary of 50,257 tokens and decoded again, as digests."""
+    return (_table(spark, root, "documents")
+            .select("doc_id", round_trip("text", tokenizer_file("byte_bpe_50k.json")).alias("found"))
+            .select("doc_id", "found.*"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 vectors of highest inner product for every twentieth vector."""
+    return top_k(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
