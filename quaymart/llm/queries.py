@@ -11,6 +11,7 @@ from quaymart.llm.bpe import round_trip
 from quaymart.llm.decontaminate import contamination, is_contaminated
 from quaymart.llm.language import train_language
 from quaymart.llm.quality import train_quality
+from quaymart.llm.repeated_text import find_repeated
 from quaymart.llm.samples import fold
 from quaymart.llm.simhash import near_duplicates
 from quaymart.llm.token_counts import count_tokens
@@ -93,3 +94,11 @@ def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 vectors of highest inner product for every twentieth vector."""
     return top_k(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of every document that lie in a 50-byte string of an earlier document, and a digest of the rest."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return find_repeated(_table(spark, root, "documents")).select(
+        F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
