@@ -14,10 +14,10 @@ import tempfile
 import numpy as np
 
 #: Tuples that are handled at once, and bytes of a queue that stay in memory.
-BATCH = 1 << 20
-IN_MEMORY = 1 << 20
+BATCH = 1 << 18
+IN_MEMORY = 1 << 17
 
-TUPLE = np.dtype([("at", "<i8"), ("shared", "u1")])
+TUPLE = np.dtype([("at", "<i4"), ("shared", "<i4")])
 
 
 class Queue:
@@ -43,7 +43,7 @@ class Queue:
             start = max(0, end - BATCH * TUPLE.itemsize)
             self.file.seek(start)
             rows = np.frombuffer(self.file.read(end - start), TUPLE)[::-1].copy()
-            shared, rows["shared"] = rows["shared"][-1], np.r_[np.uint8(shared), rows["shared"][:-1]]
+            shared, rows["shared"] = rows["shared"][-1], np.r_[np.int32(shared), rows["shared"][:-1]]
             out.put(rows)
             end = start
         return out
@@ -76,7 +76,7 @@ def induce(text: np.ndarray, seeds: list[Queue], depth: int) -> list[Queue]:
 
     def scan(rows: np.ndarray, least: int) -> None:
         nonlocal since
-        shared = rows["shared"]
+        shared = rows["shared"].astype(np.uint8)
         source = np.flatnonzero(rows["at"] > 0)
         byte = text[rows["at"][source] - 1]
         going = byte >= least

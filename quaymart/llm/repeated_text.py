@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quaymart.llm.induced_sort import suffix_groups
-from quaymart.llm.texts import blocks, combine, utf8
+from quaymart.llm.texts import blocks, combine, span_hashes, utf8
 from quaymart.session import materialize
 
 CHUNK = 4 << 20
@@ -43,7 +43,7 @@ OWN = -1  # the sender of a chunk's own row
 def _squeeze(*arrays: np.ndarray) -> bytes:
     """Compressed arrays; bytes of the same place value stand together."""
     planes = [(a.dtype.str, np.ascontiguousarray(a.view(np.uint8).reshape(-1, a.itemsize).T).tobytes()) for a in arrays]
-    return zstandard.compress(pickle.dumps(planes), 1)
+    return zstandard.compress(pickle.dumps(planes), 3)
 
 
 def _expand(body: bytes) -> list[np.ndarray]:
@@ -87,10 +87,12 @@ def _regions(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
         if not len(starts):
             continue
         while size < half:
-            gram = (gram[:-size] * np.uint64(0x9E3779B97F4A7C15 + 2 * size)) + gram[size:]
-            gram ^= gram >> np.uint64(29)
+            gram = gram[:-size] * np.uint64(pow(0x9E3779B97F4A7C15, size, 1 << 64)) + gram[size:]
+            if size == 4:  # so that no sum of differences cancels out
+                gram ^= gram >> np.uint64(29)
             size *= 2
-            grams[size] = gram
+            if size in (ANCHOR, half):
+                grams[size] = gram
         anchors = combine(grams[ANCHOR])
         place = np.uint64((1 << 21) - 1)
         least, size = (anchors & ~place) | np.arange(len(anchors), dtype=np.uint64), 1
@@ -106,6 +108,20 @@ def _regions(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
+def _ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``count`` numbers from each ``start``, one range after the other."""
+    return np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)
+
+
+def _least_of_equal(content: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each different content the row of least owner, and for each row the number of its content."""
+    order = np.lexsort((owner, content))
+    new = np.r_[True, content[order][1:] != content[order][:-1]][:len(order)]
+    number = np.empty(len(order), np.int64)
+    number[order] = np.cumsum(new) - 1
+    return order[new], number
+
+
 class _Chunk:
     """A chunk's rows with the anchors and regions of its texts; every step derives the same ones."""
 
@@ -120,7 +136,7 @@ class _Chunk:
         order = np.lexsort((self.text, anchor, self.shard))
         new = np.r_[True, anchor[order][1:] != anchor[order][:-1]][:len(order)]
         self.anchors = order[new]  # a region of each different anchor
-        self.values = anchor[self.anchors] >> np.uint64(16)
+        self.values = anchor[self.anchors] >> np.uint64(24)
         ends = np.r_[new[1:], True][:len(order)]
         self.many = self.text[order[ends]] != self.text[self.anchors]
         self.number = np.empty(len(order), np.int64)  # of each region's anchor
@@ -154,10 +170,9 @@ class _Chunk:
             earlier[starts[a]:starts[b]] = np.unpackbits(np.frombuffer(answers[shard], np.uint8),
                                                          count=starts[b] - starts[a])
         count = strings[self.copy_of]
-        at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         same = self.ids[self.text[self.regions]] == self.ids[self.text[self.chosen[self.copy_of]]]
-        found = earlier[np.repeat(starts[self.copy_of], count) + at] | ~np.repeat(same, count)
-        start = (np.repeat(self.first[self.regions], count) + at)[found]
+        found = earlier[_ranges(starts[self.copy_of], count)] | ~np.repeat(same, count)
+        start = _ranges(self.first[self.regions], count)[found]
         change = np.bincount(start, minlength=len(self.data) + 1)
         change -= np.bincount(start + self.length, minlength=len(self.data) + 1)
         return np.cumsum(change)[:-1] > 0
@@ -181,27 +196,41 @@ def _earlier_strings(shard: int, inbox: dict[int, bytes], length: int) -> Iterat
     parts = {sender: _expand(body) for sender, body in inbox.items()}
     sizes = np.concatenate([size for size, _, _ in parts.values()]).astype(np.int64)
     owner = np.concatenate([ids for _, ids, _ in parts.values()])
+    data = np.concatenate([data for _, _, data in parts.values()])
+    # equal regions of several chunks are sorted once, for their least id
+    start = np.cumsum(sizes) - sizes
+    chosen, copy_of = _least_of_equal(span_hashes(data, start, start + sizes), owner)
+    strings = sizes - length + 1
+    first = np.cumsum(strings[chosen]) - strings[chosen]
+    earlier = _also_earlier(data[_ranges(start[chosen], sizes[chosen])], sizes[chosen], owner[chosen], length)
+    found = earlier[_ranges(first[copy_of], strings)] | np.repeat(owner > owner[chosen[copy_of]], strings)
+    cuts = np.r_[0, np.cumsum(strings)][np.cumsum([0, *(len(size) for size, _, _ in parts.values())])]
+    yield _messages([(sender, shard, np.packbits(found[a:b]).tobytes())
+                     for sender, a, b in zip(parts, cuts[:-1], cuts[1:], strict=True)])
+
+
+def _also_earlier(data: np.ndarray, sizes: np.ndarray, owner: np.ndarray, length: int) -> np.ndarray:
+    """For each string of each region, in order, whether a region of a smaller id has it too."""
     ends = np.cumsum(sizes + 1)
-    separator = np.zeros(ends[-1], bool)
-    separator[ends - 1] = True
-    text = np.zeros(len(separator), np.uint8)
-    text[~separator] = np.concatenate([data for _, _, data in parts.values()]) + np.uint8(1)
-    is_start = np.repeat(ends - length, sizes + 1) > np.arange(len(text))
+    text = np.zeros(ends[-1], np.uint8)
+    inside = np.ones(len(text), bool)
+    inside[ends - 1] = False
+    text[inside] = data + np.uint8(1)
+    is_start = np.zeros(len(text), bool)
+    is_start[_ranges(ends - 1 - sizes, sizes - length + 1)] = True
     at, group, last = [], [], 0
     for suffixes, shared in suffix_groups(text, length):
         number = last + np.cumsum(shared < length)
         last, wanted = number[-1], is_start[suffixes]
-        at.append(suffixes[wanted])
-        group.append(number[wanted])
+        at.append(suffixes[wanted].astype(np.int32))
+        group.append(number[wanted].astype(np.int32))
     at, group = np.concatenate(at), np.concatenate(group)
     ids = owner[np.searchsorted(ends, at, "right")]
     first = np.r_[True, group[1:] != group[:-1]]
     least = np.minimum.reduceat(ids, np.flatnonzero(first))
     earlier = np.zeros(len(text), bool)
     earlier[at] = ids > least[np.cumsum(first) - 1]
-    cuts = np.r_[0, ends][np.cumsum([0, *(len(size) for size, _, _ in parts.values())])]
-    yield _messages([(sender, shard, np.packbits(earlier[a:b][is_start[a:b]]).tobytes())
-                     for sender, a, b in zip(parts, cuts[:-1], cuts[1:], strict=True)])
+    return earlier[is_start]
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,10 +264,9 @@ def _each_chunk(docs: DataFrame, length: int, emit: Callable[[pa.RecordBatch, np
         chunk.shared(inbox)
         size = chunk.last[chunk.chosen] - chunk.first[chunk.chosen] + length
         for shard, a, b in chunk.by_shard(chunk.chosen):
-            n = size[a:b]
-            at = np.arange(n.sum()) + np.repeat(chunk.first[chunk.chosen[a:b]] - np.cumsum(n) + n, n)
-            yield _messages([(shard, to, _squeeze(n.astype(np.uint16), chunk.ids[chunk.text[chunk.chosen[a:b]]],
-                                                  chunk.data[at]))])
+            regions, n = chunk.chosen[a:b], size[a:b]
+            yield _messages([(shard, to, _squeeze(n.astype(np.uint16), chunk.ids[chunk.text[regions]],
+                                                  chunk.data[_ranges(chunk.first[regions], n)]))])
 
     def finish(to, inbox):
         chunk = _Chunk(inbox.pop(OWN), shards, length)
