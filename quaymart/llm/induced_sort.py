@@ -120,15 +120,19 @@ def _first_seeds(text: np.ndarray, depth: int) -> list[Queue]:
     rising = step[following] > 0
     rising[-1] = True
     at = np.flatnonzero(rising & ~np.r_[True, rising[:-1]])
-    padded = np.r_[text, np.zeros(depth + 8, np.uint8)]
-    words = np.lib.stride_tricks.sliding_window_view(padded, 8)
-    keys = [np.ascontiguousarray(words[at + k]).view(">u8").ravel().astype(np.uint64) for k in range(0, depth, 8)]
-    order = np.argsort(keys[-1], kind="stable")
-    for key in reversed(keys[:-1]):
-        order = order[np.argsort(key[order], kind="stable")]
-    shared, going = np.zeros(len(at), np.int64), np.arange(1, len(at))
-    for key in keys:
-        differ = key[order[going]] ^ key[order[going - 1]]
+    words = np.r_[text, np.zeros(depth + 16, np.uint8)].astype(np.uint64)
+    for size in (1, 2, 4):  # the eight bytes from each place as one number
+        words = words[:-size] << np.uint64(8 * size) | words[size:]
+    # from the last bytes to the first, each pass sorts by as many as fit in a number beside the row
+    order, bits = np.arange(len(at)), max(1, len(at).bit_length())
+    width = (64 - bits) // 8
+    for k in reversed(range(0, depth, width)):
+        key = words[at[order] + k] >> np.uint64(64 - 8 * width) << np.uint64(bits)
+        key = np.sort(key | np.arange(len(at), dtype=np.uint64))
+        order = order[(key & np.uint64((1 << bits) - 1)).astype(np.int64)]
+    shared, going, sorted_at = np.zeros(len(at), np.int64), np.arange(1, len(at)), at[order]
+    for k in range(0, depth, 8):
+        differ = words[sorted_at[going] + k] ^ words[sorted_at[going - 1] + k]
         shared[going] += sum((differ >> np.uint64(bits) == 0).astype(np.int64) for bits in range(0, 64, 8))
         going = going[differ == 0]
     rows = np.empty(len(at), TUPLE)
