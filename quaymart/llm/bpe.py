@@ -27,8 +27,8 @@ PRE_TOKENS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 # Pre-tokens kept from earlier blocks of a task; beyond this many the store starts anew.
-KNOWN = 1_000_000
-BLOCK = 16 << 20
+KNOWN = 300_000
+BLOCK = 8 << 20
 
 
 def byte_letters() -> dict[str, int]:

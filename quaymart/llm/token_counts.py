@@ -23,8 +23,8 @@ from quaymart.llm.texts import blocks
 SPACE = "▁"
 PRE_TOKENS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
-KNOWN = 1_000_000
-BLOCK = 16 << 20
+KNOWN = 300_000
+BLOCK = 8 << 20
 NEVER = np.iinfo(np.int32).max
 
 
