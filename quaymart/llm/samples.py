@@ -30,11 +30,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_label: int,
 
 
 def fit(sample: DataFrame, train: Callable[[pa.Table], object]):
-    """``train`` applied in one task to the whole (bounded) sample, in the order of id and text."""
+    """``train`` applied in one task to the whole (bounded) sample, in the order of id and text; else None."""
     def run(batches):
         rows = [b for b in batches if b.num_rows]
         table = pa.Table.from_batches(rows) if rows else None
         model = train(table.sort_by([("id", "ascending"), ("text", "ascending")])) if table else None
         yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(model)], pa.binary())})
 
-    return pickle.loads(bytes(sample.repartition(1).mapInArrow(run, "model binary").first()[0]))
+    found = sample.repartition(1).mapInArrow(run, "model binary").collect()
+    return pickle.loads(bytes(found[0]["model"])) if found else None
