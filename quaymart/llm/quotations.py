@@ -8,6 +8,8 @@ each different line, so a line that very many messages quote multiplies nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +43,7 @@ def reply_links(messages: DataFrame) -> DataFrame:
     lines = quoted_lines(messages)
     sources = lines.where("level = 0").groupBy("line").agg(F.min(F.struct("sent", "id")).alias("source"))
     return (lines.where("level > 0").join(sources, "line")
-            .where(F.col("source") < F.struct("sent", "id"))
+            .where(F.col("source.sent") < F.col("sent"))
             .groupBy("id", "level", "source").agg(F.sum("size").alias("size"))
             .groupBy("id").agg(F.min(F.struct("level", (-F.col("size")).alias("size"), "source")).alias("best"))
             .select("id", F.col("best.source.id").alias("parent")))
@@ -58,15 +60,17 @@ def conversations(messages: DataFrame, id_col: str = "id", sent_col: str = "sent
     rows = messages.select(F.col(id_col).alias("id"), F.col(sent_col).alias("sent"),
                            F.coalesce(text_col, F.lit("")).alias("text"))
     links = materialize(reply_links(rows.where("id IS NOT NULL AND sent IS NOT NULL")), "links")
-    ups = links.select("id", F.col("parent").alias("up"), F.lit(1).alias("depth"))
-    while True:  # each round doubles how far up a message looks
-        beyond = ups.select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        ups = materialize(ups.join(beyond, "up", "left").select(
+    active, found = links.select("id", F.col("parent").alias("up"), F.lit(1).alias("depth")), []
+    known = active
+    while not active.isEmpty():  # each round doubles how far up the messages look that have not met their first one
+        beyond = known.select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
+        looked = materialize(active.join(beyond, "up", "left").select(
             "id", F.coalesce("next", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
             F.col("next").isNotNull().alias("moved")), "ups")
-        if ups.where("moved").isEmpty():
-            break
-        ups = ups.drop("moved")
+        found.append(looked.where("NOT moved").drop("moved"))
+        active = looked.where("moved").drop("moved")
+        known = reduce(DataFrame.unionByName, found, active)
+    ups = known
     return (rows.join(ups.select("id", "up", "depth"), "id", "left").join(links, "id", "left")
             .select(F.coalesce("up", "id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
                     "sent", "id", "parent", own_text(F.col("text")).alias("text"))
