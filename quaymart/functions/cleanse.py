@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An integer written as text: optional blanks, an optional sign, ASCII digits.
-INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+# \z is the very end; $ would let a final line break pass.
+INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 # A fee after dots are dropped and the comma became the point: digits with at
 # most one point, digits on at least one side of it.
-AMOUNT_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *$"
+AMOUNT_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *\z"
 # A weight after the comma became the point: same shape as an amount.
 WEIGHT_TEXT = AMOUNT_TEXT
 # day/month/year with one or two digit day and month and a four digit year.
-DMY_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DMY_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -80,7 +80,7 @@ def dim_driver(condutor: DataFrame, s: PortSettings = DEFAULTS) -> DataFrame:
 def dim_origin(viagem: DataFrame, localizacao: DataFrame, s: PortSettings = DEFAULTS) -> DataFrame:
     """Places that are the origin of any voyage bound for the port, whatever its status."""
     origins = (bound_for_port(viagem, localizacao, s)
-               .select(F.col("localizacao_idlocalizacao").alias("idlocalizacao")))
+               .select(F.col("localizacao_idlocalizacao").alias("idlocalizacao")).distinct())
     return localizacao.join(origins, "idlocalizacao", "left_semi").select(
         F.col("idlocalizacao").alias("idorigem"),
         port_label("cidade", "pais").alias("nomeporto"),

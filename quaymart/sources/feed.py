@@ -59,7 +59,7 @@ def read_feed_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     located = raw.join(splits, ["ficheiro", "_block"]).select(
         "ficheiro", (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).alias("linha"), "value")
-    width = len(FEED_TEXT_COLUMNS) + 8
+    width = raw.agg(F.max(F.size(F.split("value", re.escape(sep), -1)))).first()[0] or 1
     positional = ", ".join(f"c{i} STRING" for i in range(width))
     parsed = located.select(
         "ficheiro", "linha",

@@ -153,7 +153,9 @@ class MartStore:
                 raise
             rows = checks.column_limit_rows({**replace, **append}).limit(20).collect()
             raise checks.CheckFailed("column_limits", [r.asDict() for r in rows]) from None
-        committed = list(base.files if base else []) + list(files or [])
+        # Replaced facts no longer hold the files that were folded into them.
+        kept = base.files if base and "viagens" not in replace else []
+        committed = list(kept) + list(files or [])
         version = Version(number, tables, committed)
         star = self.read(version)
         if base is not None and not replace and base.high:
@@ -188,7 +190,7 @@ class MartStore:
         stay on disk untouched.
         """
         star = self.read()
-        return self.publish(replace=star.tables(), note=note)
+        return self.publish(replace=star.tables(), files=star.committed_files, note=note)
 
     @staticmethod
     def _write(df: DataFrame, name: str, folder: str) -> str:

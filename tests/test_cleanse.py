@@ -65,3 +65,10 @@ def test_completed_status_ignores_case_and_accents_but_not_blanks(spark):
     from quaymart.plans.erp import is_completed
     values = ["concluida", "CONCLUIDA", "Concluida", "concluída", "concluida ", "cancelada", None]
     assert one_column(spark, values, lambda c: is_completed(c)) == [True, True, True, True, False, False, None]
+
+
+def test_line_breaks_are_not_part_of_a_number(spark):
+    values = ["40\n", "\n40", "40\r\n"]
+    assert one_column(spark, values, C.integer_value) == [None] * 3
+    assert one_column(spark, values, C.fee_text_value) == [0] * 3
+    assert one_column(spark, ["1/2/2024\n", "\n1/2/2024"], C.parse_dmy) == [None] * 2

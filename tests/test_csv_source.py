@@ -46,3 +46,13 @@ def test_a_file_missing_a_required_column_is_named(spark):
     write(folder, "c.csv", ";".join(cols) + "\n" + ";".join("x" for _ in cols) + "\n")
     rows = missing_required_columns(spark, folder).collect()
     assert [(r["ficheiro"], r["missing"]) for r in rows] == [("c.csv", ["taxa"])]
+
+
+def test_columns_bind_at_any_width(spark):
+    folder = tempfile.mkdtemp(prefix="feed-csv-", dir="/tmp")
+    # A made-up file with thirty other columns before the known ones.
+    others = ";".join(f"outra{i}" for i in range(30))
+    write(folder, "d.csv", others + ";" + HEADER + "\n" + ";" * 30
+          + "Rui Lopes;40;M;Mestre;Aurora;Carga;500;Vigo;Espanha;FigueiraDaFoz;Portugal;;01/07/2024;9,50;4;12,5\n")
+    row = read_feed_csv(spark, folder).first()
+    assert (row["nomecondutor"], row["taxa"], row["numerocontentares"], row["peso"]) == ("Rui Lopes", "9,50", "4", "12,5")

@@ -183,3 +183,11 @@ def test_feed_load_reports_members_and_facts_per_file(folds):
     assert rows == [{"ficheiro": "viagens_a.csv", "drivers": 2, "ships": 2, "origins": 1, "dates": 1, "facts": 2}]
     written = [r.asDict() for r in folds[1].report.collect()]
     assert written[0]["origins"] == 2
+
+
+def test_feed_returns_after_a_full_reload(spark):
+    store = MartStore(spark, scratch_path(spark, "golden-reload"))
+    for _ in range(2):
+        B.load_erp(store, golden.erp_frames(spark))
+        B.load_feed(store, golden.feed_frame(spark))
+        assert store.read().viagens.count() == 4
