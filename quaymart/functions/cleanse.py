@@ -85,10 +85,16 @@ def is_integer_text(text: str | Column) -> Column:
     return F.coalesce(_col(text).rlike(INTEGER_TEXT), F.lit(False))
 
 
+def _number(text: Column, well_formed: Column, kind: str) -> Column:
+    """The number a well-formed text stands for, else NULL; one too large for ``kind`` stops the job."""
+    too_large = F.raise_error(F.concat(F.lit(f"number too large for {kind}: "), text)).cast(kind)
+    return F.when(well_formed, F.coalesce(F.trim(text).try_cast(kind), too_large))
+
+
 def integer_value(text: str | Column) -> Column:
     """Integer value of valid integer text, else NULL."""
     t = _col(text)
-    return F.when(is_integer_text(t), F.trim(t).try_cast("int"))
+    return _number(t, is_integer_text(t), "int")
 
 
 def parse_dmy(text: str | Column) -> Column:
@@ -101,14 +107,14 @@ def parse_dmy(text: str | Column) -> Column:
 def fee_text_value(text: str | Column) -> Column:
     """USD fee written as '1.234,56': every '.' dropped, ',' read as the point; 0 when unreadable."""
     cleaned = F.translate(F.coalesce(_col(text), F.lit("")), ",.", ".")
-    value = F.when(cleaned.rlike(AMOUNT_TEXT), F.trim(cleaned).try_cast("decimal(20,4)"))
+    value = _number(cleaned, cleaned.rlike(AMOUNT_TEXT), "decimal(20,4)")
     return F.coalesce(value, F.lit(Decimal("0")).cast("decimal(20,4)"))
 
 
 def weight_text_value(text: str | Column) -> Column:
     """Weight written as '12,5' or '12.5', rounded to cents; 0 when unreadable."""
     cleaned = F.replace(F.coalesce(_col(text), F.lit("")), F.lit(","), F.lit("."))
-    value = F.when(cleaned.rlike(WEIGHT_TEXT), F.trim(cleaned).try_cast("decimal(24,4)"))
+    value = _number(cleaned, cleaned.rlike(WEIGHT_TEXT), "decimal(24,4)")
     return F.round(F.coalesce(value, F.lit(Decimal("0")).cast("decimal(24,4)")), 2)
 
 

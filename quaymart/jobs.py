@@ -10,28 +10,29 @@ the feed load, the star every cube and KPI query reads.
 
 from __future__ import annotations
 
-import hashlib
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quaymart.functions import cleanse as C
-from quaymart.model import DEFAULTS, MART_SCHEMAS, PRIMARY_KEYS, Star
+from quaymart.model import DEFAULTS, MART_SCHEMAS, Star
 from quaymart.operators import checks as V
 from quaymart.operators import cube as Q
+from quaymart.operators.dimensions import new_members as unseen_members
 from quaymart.operators.dimensions import update_members, upsert_dimension
+from quaymart.operators.keys import high_water
 from quaymart.plans import build as B
 from quaymart.plans import erp as E
 from quaymart.plans import feed as FD
 from quaymart.plans import kpis as K
 from quaymart.session import ensure_checkpoint_dir, scratch_path, shared_root
+from quaymart.sources.commits import NumberTaken
 from quaymart.sources.erp import erp_scan as scan_summary
 from quaymart.sources.erp import read_erp, read_table
 from quaymart.sources.feed import feed_scan as scan_feed
-from quaymart.sources.feed import read_feed
-from quaymart.sources.mart import MartStore, conform, write_staging
+from quaymart.sources.feed import parse_feed_text, read_feed
+from quaymart.sources.mart import MartStore, conform, staging_counts, write_staging
+from quaymart.streaming.revenue import read_revenue, start_revenue_by_country
 
 # The extra fact rows carry every fact column but the id.
 _EXTRA_SCHEMA = T.StructType(MART_SCHEMAS["viagens"].fields[1:])
@@ -52,26 +53,21 @@ def _extra(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(_EXTRA_SCHEMA).parquet(f"{root.rstrip('/')}/viagens_extra.parquet")
 
 
+# Part of a stored mart's name; raise it when a load changes what it writes.
+MART_FORMAT = 2
+
+
 def source_fingerprint(spark: SparkSession, root: str) -> str:
-    """A digest of the input files (path, size, modification time) under ``root`` and of the load code.
+    """A digest of the input files (path, size, modification time) under ``root``.
 
-    The files are only listed (``binaryFile`` without its content column), in one job.
+    The files are only listed (``binaryFile`` without its content column), and hashed in Spark.
     """
     paths = [f"{root.rstrip('/')}/{name}.parquet" for name in
              ("viagem", "localizacao", "barco", "empresabarco", "condutor", "taxas", "contentores", "feed")]
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-               .select("path", "length", "modificationTime"))
-    rows = sorted(tuple(str(v) for v in r) for r in listing.collect())
-    return hashlib.sha1((repr(rows) + _code_digest()).encode()).hexdigest()[:16]
-
-
-def _code_digest() -> str:
-    """Digest of this package's source, so that a changed load builds a new mart."""
-    import pathlib
-    digest = hashlib.sha1()
-    for path in sorted(pathlib.Path(__file__).parent.rglob("*.py")):
-        digest.update(path.read_bytes())
-    return digest.hexdigest()
+    one = F.xxhash64("path", "length", F.col("modificationTime").cast("string"))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    total = files.agg(F.sum(one.cast("decimal(38,0)")).alias("digest"), F.count(F.lit(1)).alias("files"))
+    return f"{MART_FORMAT}-" + total.select(F.hex(F.xxhash64("digest", "files"))).first()[0].lower()
 
 
 def _mart_root(spark: SparkSession, root: str) -> str:
@@ -88,13 +84,10 @@ def published_mart(spark: SparkSession, root: str) -> MartStore:
     """
     store = MartStore(spark, _mart_root(spark, root))
     if store.current() is None:
-        fold = B.feed_star(_erp(spark, root), _feed(spark, root))
         try:
-            store.publish(replace=fold.star.tables(), files=fold.files, note="mart of " + root)
-        except AnalysisException:
-            # Another query published the same mart first (its commit marker exists).
-            if store.current() is None:
-                raise
+            B.build_mart(store, _erp(spark, root), _feed(spark, root))
+        except NumberTaken:
+            pass  # another query published the same mart first
     return store
 
 
@@ -113,8 +106,7 @@ def mart_with_extra(spark: SparkSession, root: str) -> Star:
         star = mart(spark, root)
     except V.CheckFailed:
         star = B.feed_star(_erp(spark, root), _feed(spark, root)).star
-    grown, _ = B.append_extra(star, _extra(spark, root))
-    return grown
+    return B.append_extra(star, _extra(spark, root))
 
 
 # ------------------------------------------------------- sources and cleansing
@@ -261,8 +253,12 @@ def new_members(spark: SparkSession, root: str) -> DataFrame:
     """Ship ids used by completed arrivals that no ship carries, with how many voyages use each."""
     used = (_qualifying(spark, root).where(F.col("barco_idbarco").isNotNull())
             .groupBy("barco_idbarco").agg(F.count(F.lit(1)).alias("voyages")))
-    ships = E.dim_ship(read_table(spark, root, "barco")).select(F.col("idbarco").alias("barco_idbarco"))
-    return used.join(ships, "barco_idbarco", "left_anti")
+    return unseen_members(used, read_table(spark, root, "barco"), "barco_idbarco", "idbarco")
+
+
+def source_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Every fee and container row accounted for: loaded into the mart, or why not."""
+    return E.source_reconciliation(_erp(spark, root))
 
 
 def natural_key_index(spark: SparkSession, root: str) -> DataFrame:
@@ -274,28 +270,23 @@ def natural_key_index(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_natural_keys(spark: SparkSession, root: str) -> DataFrame:
     """Members sharing a natural key with another member, and the id lookups keep."""
-    return B.duplicate_natural_keys(_erp(spark, root))
+    erp = _erp(spark, root)
+    return B.shared_members({
+        "barco": E.dim_ship(erp["barco"]), "condutor": E.dim_driver(erp["condutor"]),
+        "empresabarco": E.dim_company(erp["empresabarco"]),
+        "localizacaoorigem": E.dim_origin(erp["viagem"], erp["localizacao"])})
 
 
 def key_high_water(spark: SparkSession, root: str) -> DataFrame:
     """Highest id of each dimension of the ERP-built mart, 0 when empty."""
-    star = B.erp_star(_erp(spark, root))
-    parts = []
-    for name in ["barco", "condutor", "empresabarco", "localizacaoorigem", "tempo", "tipoviagem"]:
-        key = PRIMARY_KEYS[name]
-        parts.append(star.table(name).agg(
-            F.greatest(F.coalesce(F.max(key), F.lit(0)), F.lit(0)).cast("long").alias("max_id"))
-            .select(F.lit(name).alias("dimension"), "max_id"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _erp_sizes(spark, root).where("name <> 'viagens'").select(F.col("name").alias("dimension"),
+                                                                     F.col("high").alias("max_id"))
 
 
 def stage_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Write the seven typed staging extracts (replacing earlier ones) and count them back."""
     x = B.extract_erp(_erp(spark, root), check_dates=False)
-    return write_staging(spark, scratch_path(spark, "staging"), x.staging())
+    return staging_counts(write_staging(spark, f"{_mart_root(spark, root)}/staging", x.staging()))
 
 
 # ------------------------------------------------------------------ feed
@@ -329,12 +320,8 @@ def match_natural_key(spark: SparkSession, root: str) -> DataFrame:
         "ficheiro", "linha", "idbarco")
 
 
-def _fold(spark: SparkSession, root: str, as_written: bool = False) -> FD.FeedFold:
-    return B.feed_star(_erp(spark, root), _feed(spark, root), as_written)
-
-
-def erp_extract_sizes(spark: SparkSession, root: str) -> dict[str, int]:
-    """Row counts of the ERP extracts, which are also the ERP mart's highest ids, in one job.
+def _erp_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Highest id and rows of each table of the ERP mart (name, high, rows), from the source tables.
 
     Ship, driver, company and origin members keep their source ids, so their
     highest id is a maximum; dates, types and facts are numbered from 1, so
@@ -342,71 +329,80 @@ def erp_extract_sizes(spark: SparkSession, root: str) -> dict[str, int]:
     """
     erp = _erp(spark, root)
     qualifying = E.completed_arrivals(erp["viagem"], erp["localizacao"])
+    rows = F.count(F.lit(1))
     parts = {
-        "barco": erp["barco"].agg(F.max("idbarco"), F.count(F.lit(1))),
-        "condutor": erp["condutor"].agg(F.max("idcondutor"), F.count(F.lit(1))),
-        "empresabarco": erp["empresabarco"].agg(F.max("idempresabarco"), F.count(F.lit(1))),
-        "localizacaoorigem": E.dim_origin(erp["viagem"], erp["localizacao"]).agg(
-            F.max("idorigem"), F.count(F.lit(1))),
-        "tempo": qualifying.where(F.col("datachegada").isNotNull()).select("datachegada").distinct().agg(
-            F.count(F.lit(1)), F.count(F.lit(1))),
-        "tipoviagem": erp["viagem"].select("tipoviagem").distinct().agg(F.count(F.lit(1)), F.count(F.lit(1))),
-        "viagens": E.voyage_company(qualifying, erp["barco"]).agg(F.count(F.lit(1)), F.count(F.lit(1))),
+        "barco": erp["barco"].agg(F.max("idbarco"), rows),
+        "condutor": erp["condutor"].agg(F.max("idcondutor"), rows),
+        "empresabarco": erp["empresabarco"].agg(F.max("idempresabarco"), rows),
+        "localizacaoorigem": E.dim_origin(erp["viagem"], erp["localizacao"]).agg(F.max("idorigem"), rows),
+        "tempo": qualifying.where(F.col("datachegada").isNotNull()).select("datachegada").distinct().agg(rows, rows),
+        "tipoviagem": erp["viagem"].select("tipoviagem").distinct().agg(rows, rows),
+        "viagens": E.voyage_company(qualifying, erp["barco"]).agg(rows, rows),
     }
-    frames = [df.toDF("high", "rows").select(F.lit(name).alias("name"), F.col("high").cast("long"),
-                                             F.col("rows").cast("long")) for name, df in parts.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    sizes = {}
-    for r in out.collect():
-        sizes[r["name"]] = max(int(r["high"] or 0), 0)
-        sizes[r["name"] + "_rows"] = int(r["rows"])
-    return sizes
+    out = None
+    for name, df in parts.items():
+        part = df.toDF("high", "rows").select(
+            F.lit(name).alias("name"), F.greatest(F.coalesce("high", F.lit(0)), F.lit(0)).cast("long").alias("high"), "rows")
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
-def _minted(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Members (or facts) the feed load added to the mart: those above the ERP mart's highest id."""
-    high = erp_extract_sizes(spark, root)[name]
-    return mart(spark, root).table(name).where(F.col(PRIMARY_KEYS[name]) > high)
+def _erp_high(spark: SparkSession, root: str, name: str) -> int:
+    return _erp_sizes(spark, root).where(F.col("name") == name).first()["high"]
+
+
+def _feed_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Keys of the feed lines that mint members: kept lines of accepted files."""
+    ensure_checkpoint_dir(spark)
+    return FD.with_line_keys(FD.accepted_lines(_feed(spark, root)))
 
 
 def feed_drivers(spark: SparkSession, root: str) -> DataFrame:
-    """Drivers the feed load minted, in order of first appearance."""
-    return _minted(spark, root, "condutor")
+    """Drivers the feed load mints, in order of first appearance."""
+    known = E.dim_driver(read_table(spark, root, "condutor"))
+    return conform(FD.mint_drivers(_feed_keys(spark, root), known, high_water(known, "idcondutor")), "condutor")
 
 
 def feed_ships(spark: SparkSession, root: str) -> DataFrame:
-    """Ships the feed load minted, with size 0 and an unknown country."""
-    return _minted(spark, root, "barco")
+    """Ships the feed load mints, with size 0 and an unknown country."""
+    known = E.dim_ship(read_table(spark, root, "barco"))
+    return conform(FD.mint_ships(_feed_keys(spark, root), known, high_water(known, "idbarco")), "barco")
 
 
 def feed_origins(spark: SparkSession, root: str) -> DataFrame:
-    """Origin ports the feed load minted, matched on the port label."""
-    return _minted(spark, root, "localizacaoorigem")
+    """Origin ports the feed load mints, matched on the port label."""
+    known = dim_origin(spark, root)
+    return conform(FD.mint_origins(_feed_keys(spark, root), known, high_water(known, "idorigem")),
+                   "localizacaoorigem")
 
 
 def feed_origins_as_written(spark: SparkSession, root: str) -> DataFrame:
     """Origin ports minted again per file, never matching members that already exist."""
-    fold = _fold(spark, root, as_written=True)
-    if "_origins_per_file" not in fold.added:
-        return spark.createDataFrame([], "idorigem long, nomeporto string, pais string, ficheiro string")
-    return fold.added["_origins_per_file"].select("idorigem", "nomeporto", "pais", "ficheiro")
+    high = high_water(dim_origin(spark, root), "idorigem")
+    return FD.mint_origins_per_file(_feed_keys(spark, root), high).select("idorigem", "nomeporto", "pais", "ficheiro")
 
 
 def feed_dates(spark: SparkSession, root: str) -> DataFrame:
-    """Arrival dates the feed load minted, in order of first appearance."""
-    return _minted(spark, root, "tempo")
+    """Arrival dates the feed load mints, in order of first appearance."""
+    known = dim_date(spark, root)
+    return conform(FD.mint_dates(_feed_keys(spark, root), known, high_water(known, "idtempo")), "tempo")
 
 
 def feed_facts(spark: SparkSession, root: str) -> DataFrame:
     """Facts the feed load appended, one per accepted kept line with a valid arrival date."""
-    return _minted(spark, root, "viagens")
+    return mart(spark, root).viagens.where(F.col("idviagens") > _erp_high(spark, root, "viagens"))
+
+
+def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per refused feed file and reason, the reject rows that the quarantine holds and the first of them."""
+    folder = scratch_path(spark, "quarantine")
+    FD.write_quarantine(FD.feed_rejects(_feed(spark, root)), folder)
+    return FD.quarantine_report(FD.read_quarantine(spark, folder))
 
 
 def default_members(spark: SparkSession, root: str) -> DataFrame:
     """Default company and voyage type the feed load added for its facts."""
-    sizes = erp_extract_sizes(spark, root)
+    sizes = {r["name"]: r["high"] for r in _erp_sizes(spark, root).collect()}
     star = mart(spark, root)
     company = star.empresabarco.where(F.col("idempresabarco") > sizes["empresabarco"]).select(
         F.lit("empresabarco").alias("dimension"), F.col("idempresabarco").alias("member_id"),
@@ -421,15 +417,13 @@ def default_members(spark: SparkSession, root: str) -> DataFrame:
 
 def load_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each ERP extract, of the ERP and feed facts, and the number of rejected feed files."""
-    sizes = erp_extract_sizes(spark, root)
-    _, rejected = FD.file_verdicts(_feed(spark, root))
-    feed_facts_rows = feed_facts(spark, root).count()
-    names = [("barco", "barco"), ("localizacao", "localizacaoorigem"), ("empresa", "empresabarco"),
-             ("condutor", "condutor"), ("tipo_viagem", "tipoviagem"), ("tempo", "tempo"),
-             ("fact_erp", "viagens")]
-    rows = [(label, sizes[name + "_rows"]) for label, name in names]
-    rows += [("fact_feed", feed_facts_rows), ("rejected_files", len(rejected))]
-    return spark.createDataFrame(rows, "name string, rows long")
+    labels = {"barco": "barco", "localizacaoorigem": "localizacao", "empresabarco": "empresa",
+              "condutor": "condutor", "tipoviagem": "tipo_viagem", "tempo": "tempo", "viagens": "fact_erp"}
+    extracts = _erp_sizes(spark, root).replace(labels, subset=["name"]).select("name", "rows")
+    rows = F.count(F.lit(1)).alias("rows")
+    refused = FD.file_audit(_feed(spark, root)).where("NOT accepted")
+    return (extracts.unionByName(feed_facts(spark, root).agg(rows).select(F.lit("fact_feed").alias("name"), "rows"))
+            .unionByName(refused.agg(rows).select(F.lit("rejected_files").alias("name"), "rows")))
 
 
 # --------------------------------------------------------- loads and marts
@@ -460,21 +454,48 @@ def load_feed(spark: SparkSession, root: str) -> DataFrame:
     return store.read().viagens
 
 
+def load_feed_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """A new delivery of raw feed files loaded onto the mart: what became of each file, and what it added."""
+    store = published_mart(spark, root).clone(scratch_path(spark, "mart"))
+    text = spark.read.schema("ficheiro string, linha long, texto string").parquet(
+        f"{root.rstrip('/')}/feed_entrega.parquet")
+    headers, lines = parse_feed_text(text)
+    return B.load_feed(store, lines, headers=headers).report.select(
+        "ficheiro", "status", "missing", "lines", "facts", "new_drivers", "new_ships", "new_origins", "new_dates")
+
+
 def append_extra_facts(spark: SparkSession, root: str) -> DataFrame:
     """The third source's facts appended to the mart, each flagged when a key is an orphan."""
-    _, added = B.append_extra(mart(spark, root), _extra(spark, root))
-    return conform(added, "viagens").join(added.select("idviagens", "orphan"), "idviagens")
+    return B.load_extra(published_mart(spark, root).clone(scratch_path(spark, "mart")), _extra(spark, root))
 
 
-def build_mart(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the mart of ``root`` and publish it as the new current version that queries read."""
-    store = MartStore(spark, _mart_root(spark, root))
-    return B.build_mart(store, _erp(spark, root), _feed(spark, root)).viagens
+def merge_duplicate_members(spark: SparkSession, root: str) -> DataFrame:
+    """The mart's facts after members that share a natural key were merged into one."""
+    return B.merge_duplicate_members(published_mart(spark, root).clone(scratch_path(spark, "mart"))).viagens
 
 
-def build_mart_with_extra(spark: SparkSession, root: str) -> DataFrame:
-    """Full rebuild including the extra facts, orphans allowed only among them."""
+def mart_history(spark: SparkSession, root: str) -> DataFrame:
+    """The versions that an ERP load, a feed load and the extra facts publish, one after the other."""
     store = _store(spark)
+    B.load_erp(store, _erp(spark, root))
+    B.load_feed(store, _feed(spark, root))
+    B.load_extra(store, _extra(spark, root))
+    return store.history()
+
+
+def stream_kpi_revenue_by_origin_country(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per origin country from a stream that follows an ERP load and, after a restart, a feed load."""
+    store, output, checkpoint = _store(spark), scratch_path(spark, "revenue"), scratch_path(spark, "stream")
+    B.load_erp(store, _erp(spark, root))
+    start_revenue_by_country(store, output, checkpoint).awaitTermination()
+    B.load_feed(store, _feed(spark, root))
+    start_revenue_by_country(store, output, checkpoint).awaitTermination()
+    return read_revenue(spark, output)
+
+
+def build_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the mart from the ERP tables, the feed and the extra facts as the next version of its own store."""
+    store = MartStore(spark, f"{_mart_root(spark, root)}-with-extra")
     return B.build_mart(store, _erp(spark, root), _feed(spark, root), _extra(spark, root)).viagens
 
 
@@ -487,8 +508,7 @@ def build_mart_as_written(spark: SparkSession, root: str) -> DataFrame:
 def publish_mart(spark: SparkSession, root: str) -> DataFrame:
     """Publish the built mart as a new checked version; rows and columns per table read back."""
     store = _store(spark)
-    fold = B.feed_star(_erp(spark, root), _feed(spark, root))
-    store.publish(replace=fold.star.tables(), files=fold.files, note="publish")
+    B.build_mart(store, _erp(spark, root), _feed(spark, root))
     return store.shape()
 
 
@@ -496,6 +516,7 @@ def mart_scan(spark: SparkSession, root: str) -> DataFrame:
     """Rows and highest key of each table of the current published mart of ``root``."""
     return published_mart(spark, root).scan()
 
+
 def update_members_job(spark: SparkSession, root: str) -> DataFrame:
     """Staged ERP drivers written over the mart's drivers by id, NULLs included; feed drivers kept."""
     star = mart(spark, root)
@@ -607,3 +628,13 @@ def approx_distinct_ships_by_origin_country(spark: SparkSession, root: str) -> D
 def approx_trip_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Voyages and approximate median and 90th percentile of trip days per origin country."""
     return K.approx_trip_duration_quantiles(mart(spark, root))
+
+
+def double_counted_voyages(spark: SparkSession, root: str) -> DataFrame:
+    """Voyages that the mart holds more than once, and the revenue they overstate."""
+    return K.double_counted_voyages(mart(spark, root), _erp_high(spark, root, "viagens"))
+
+
+def kpi_fleet_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each year that each ship spent at sea."""
+    return K.fleet_utilisation(mart(spark, root))

@@ -7,7 +7,7 @@ table whose six foreign keys point at them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -82,7 +82,7 @@ FEED_TEXT_COLUMNS: list[str] = [
 ]
 
 # Columns a feed file may leave out; every other column is required.
-FEED_OPTIONAL_COLUMNS: tuple[str, ...] = ("numerocontentares", "peso")
+FEED_OPTIONAL_COLUMNS: tuple[str, ...] = ("datapartida", "datachegada", "taxa", "numerocontentares", "peso")
 
 FEED_SCHEMA = T.StructType(
     [T.StructField("ficheiro", T.StringType()), T.StructField("linha", T.LongType())]
@@ -298,7 +298,6 @@ class Star:
     empresabarco: DataFrame
     tipoviagem: DataFrame
     viagens: DataFrame
-    committed_files: list[str] = field(default_factory=list)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)

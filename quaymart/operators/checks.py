@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymart.model import CHAR_LIMITS, DECIMAL_LIMITS, FOREIGN_KEYS, MART_TABLES, PRIMARY_KEYS, Star
+from quaymart.session import scratch_path
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -34,17 +35,23 @@ def check_unique_keys(star: Star) -> DataFrame:
 
 
 def check_foreign_keys(star: Star) -> DataFrame:
-    """Per fact key column, values no member carries and how many facts carry each."""
-    facts = star.viagens
-    parts = []
-    for fk, dim in FOREIGN_KEYS.items():
-        ids = star.table(dim).select(F.col(PRIMARY_KEYS[dim]).alias(fk))
-        parts.append(
-            facts.select(fk).where(F.col(fk).isNotNull())
-            .join(ids, fk, "left_anti")
-            .groupBy(F.col(fk).cast("long").alias("missing_id")).agg(F.count(F.lit(1)).alias("facts"))
-            .select(F.lit(fk).alias("fk_column"), "missing_id", "facts"))
-    return _union(parts)
+    """Per fact key column, values no member carries and how many facts carry each.
+
+    One pass counts the facts of every key value; only those counts meet the members.
+    """
+    keys = F.explode(F.array(*[F.struct(F.lit(fk).alias("fk_column"), F.col(fk).cast("long").alias("missing_id"))
+                               for fk in FOREIGN_KEYS])).alias("key")
+    used = (star.viagens.select(keys).select("key.*").where(F.col("missing_id").isNotNull())
+            .groupBy("fk_column", "missing_id").agg(F.count(F.lit(1)).alias("facts")))
+    members = _union([star.table(dim).select(F.lit(fk).alias("fk_column"),
+                                             F.col(PRIMARY_KEYS[dim]).cast("long").alias("missing_id"))
+                      for fk, dim in FOREIGN_KEYS.items()])
+    return used.join(members, ["fk_column", "missing_id"], "left_anti")
+
+
+def in_ranges(column: str, ranges: list[list[int]]) -> Column:
+    """Whether a column lies in one of the inclusive ranges."""
+    return reduce(lambda a, b: a | b, [F.col(column).between(low, high) for low, high in ranges], F.lit(False))
 
 
 def orphan_flag(facts: DataFrame, star: Star) -> DataFrame:
@@ -111,88 +118,63 @@ def integrity_report(star: Star) -> DataFrame:
 
 
 class CheckFailed(RuntimeError):
-    """A mart version broke one of the integrity checks and was not published."""
+    """A mart version broke an integrity check and was not published.
 
-    def __init__(self, check: str, rows: list):
-        super().__init__(f"integrity check {check} failed: {rows[:20]}")
-        self.check = check
-        self.rows = rows
+    ``rows`` holds every offending row of every check as (check_name, row), the
+    row as JSON; they are kept in the folder ``path``.
+    """
 
+    def __init__(self, check: str, count: int, path: str, rows: DataFrame):
+        super().__init__(f"integrity check {check} failed for {count} rows; all offending rows are in {path}")
+        self.check, self.count, self.path, self.rows = check, count, path, rows
 
-def offending_rows(star: Star, foreign_keys: bool = True, sample: int = 20) -> DataFrame:
-    """Up to ``sample`` offending rows of each check, as (check_name, row) text, in one plan."""
-    parts = [check_unique_keys(star).select(F.lit("unique_keys").alias("check_name"),
-                                            F.to_json(F.struct("*")).alias("row")),
-             check_not_null(star).where(F.col("null_rows") > 0).select(
-                 F.lit("not_null").alias("check_name"), F.to_json(F.struct("*")).alias("row")),
-             check_column_limits(star).select(F.lit("column_limits").alias("check_name"),
-                                              F.to_json(F.struct("*")).alias("row"))]
-    if foreign_keys:
-        parts.insert(1, check_foreign_keys(star).select(F.lit("foreign_keys").alias("check_name"),
-                                                        F.to_json(F.struct("*")).alias("row")))
-    return _union([p.limit(sample) for p in parts])
 
+def stop_on(found: list[tuple[str, DataFrame | None]]) -> None:
+    """Write the offending rows of several checks to the checkpoint folder; raise if there are any."""
+    rows = _union([df.select(F.lit(name).alias("check_name"), F.to_json(F.struct("*")).alias("row"))
+                   for name, df in found if df is not None])
+    path = scratch_path(rows.sparkSession, "offending-rows")
+    rows.write.parquet(path)
+    kept = rows.sparkSession.read.parquet(path)
+    counts = {r["check_name"]: r["count"] for r in kept.groupBy("check_name").count().collect()}
+    for name in ("unique_keys", "foreign_keys", "not_null", "column_limits"):
+        if name in counts:
+            raise CheckFailed(name, counts[name], path, kept)
 
-def enforce(star: Star, foreign_keys: bool = True, sample: int = 20) -> None:
-    """Raise :class:`CheckFailed` naming the first check that finds offending rows.
 
-    All checks run as one Spark job; each contributes at most ``sample`` rows.
-    """
-    found: dict[str, list] = {}
-    for row in offending_rows(star, foreign_keys, sample).collect():
-        found.setdefault(row["check_name"], []).append(row["row"])
-    for name in ("unique_keys", "foreign_keys", "not_null", "column_limits"):
-        if name in found:
-            raise CheckFailed(name, found[name])
+def enforce(star: Star, orphans: list[list[int]] | None = None) -> None:
+    """Raise :class:`CheckFailed` when a check finds offending rows; facts in ``orphans`` may lack members."""
+    bound = star.with_tables(viagens=star.viagens.where(~in_ranges("idviagens", orphans))) if orphans else star
+    stop_on([("unique_keys", check_unique_keys(star)), ("foreign_keys", check_foreign_keys(bound)),
+             ("not_null", check_not_null(star).where("null_rows > 0")),
+             ("column_limits", check_column_limits(star))])
 
 
-def highest_keys(tables: dict[str, DataFrame]) -> dict[str, int]:
-    """Highest primary key of each given table (0 when empty), in one job."""
-    parts = [df.agg(F.max(F.col(PRIMARY_KEYS[name]).cast("long")).alias("high")).select(
-        F.lit(name).alias("name"), "high") for name, df in tables.items()]
-    return {r["name"]: int(r["high"] or 0) for r in _union(parts).collect()}
+def table_sizes(tables: dict[str, DataFrame]) -> dict[str, tuple[int, int]]:
+    """Rows and highest primary key (0 when empty) of each given table, in one job."""
+    parts = [df.agg(F.count(F.lit(1)).alias("rows"), F.max(F.col(PRIMARY_KEYS[name]).cast("long")).alias("high"))
+             .select(F.lit(name).alias("name"), "rows", "high") for name, df in tables.items()]
+    return {r["name"]: (int(r["rows"]), max(int(r["high"] or 0), 0)) for r in _union(parts).collect()}
 
 
-def appended_offenders(star: Star, added: dict[str, DataFrame], high: dict[str, int],
-                       foreign_keys: bool = True, sample: int = 20) -> DataFrame:
-    """Offending rows among rows appended to a checked mart, as (check_name, row) text.
+def enforce_appended(star: Star, added: dict[str, DataFrame], high: dict[str, int],
+                     foreign_keys: bool = True) -> None:
+    """Raise :class:`CheckFailed` when rows appended to a checked mart break a check.
 
     The mart before the append passed every check and only grows, so it is
-    enough that the added rows have unique, non-NULL keys that do not collide
-    with existing ones, fit their columns, and (for facts) point at members.
+    enough that the added rows have unique, non-NULL keys above the highest
+    earlier ones, fit their columns, and (for facts) point at members.
     """
-    parts = []
+    found = []
     for name, rows in added.items():
         key = PRIMARY_KEYS[name]
-        dup = (rows.where(F.col(key).isNotNull()).groupBy(F.col(key).cast("long").alias("id"))
-               .agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
-               .select(F.lit(name).alias("mart_table"), "id", "occurrences"))
-        old = star.table(name).where(F.col(key) <= F.lit(high.get(name, 0))).select(F.col(key).alias("_old"))
-        low = rows.where(F.col(key) <= F.lit(high.get(name, 0)))
-        clash = (low.join(old, low[key] == old["_old"], "left_semi")
-                 .select(F.lit(name).alias("mart_table"), F.col(key).cast("long").alias("id"),
-                         F.lit(2).cast("long").alias("occurrences")))
-        for df in (dup, clash):
-            parts.append(df.select(F.lit("unique_keys").alias("check_name"), F.to_json(F.struct("*")).alias("row")))
+        ids = rows.where(F.col(key).isNotNull()).groupBy(F.col(key).cast("long").alias("id")).agg(
+            F.count(F.lit(1)).alias("occurrences"))
+        found.append(("unique_keys", ids.where((F.col("occurrences") > 1) | (F.col("id") <= high[name]))
+                      .select(F.lit(name).alias("mart_table"), "*")))
         cols = [key] + (list(FOREIGN_KEYS) if name == "viagens" else [])
-        nulls = rows.where(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols]))
-        parts.append(nulls.select(F.lit("not_null").alias("check_name"), F.to_json(F.struct(*cols)).alias("row")))
+        found.append(("not_null", rows.where(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols]))))
     if foreign_keys and "viagens" in added:
-        scoped = star.with_tables(viagens=added["viagens"])
-        parts.append(check_foreign_keys(scoped).select(F.lit("foreign_keys").alias("check_name"),
-                                                       F.to_json(F.struct("*")).alias("row")))
-    limits = column_limit_rows(added)
-    if limits is not None:
-        parts.append(limits.select(F.lit("column_limits").alias("check_name"), F.to_json(F.struct("*")).alias("row")))
-    return _union([p.limit(sample) for p in parts])
-
-
-def enforce_appended(star: Star, added: dict[str, DataFrame], high: dict[str, int],
-                     foreign_keys: bool = True, sample: int = 20) -> None:
-    """Raise :class:`CheckFailed` when rows appended to a checked mart break a check."""
-    found: dict[str, list] = {}
-    for row in appended_offenders(star, added, high, foreign_keys, sample).collect():
-        found.setdefault(row["check_name"], []).append(row["row"])
-    for name in ("unique_keys", "foreign_keys", "not_null", "column_limits"):
-        if name in found:
-            raise CheckFailed(name, found[name])
+        found.append(("foreign_keys", check_foreign_keys(star.with_tables(viagens=added["viagens"]))))
+    found.append(("column_limits", column_limit_rows(added)))
+    stop_on(found)

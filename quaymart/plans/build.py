@@ -12,14 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.model import DEFAULTS, FACT_COLUMNS, NATURAL_KEYS, PortSettings, Star
+from quaymart.model import DEFAULTS, FACT_COLUMNS, FOREIGN_KEYS, NATURAL_KEYS, PRIMARY_KEYS, PortSettings, Star
 from quaymart.operators import checks
 from quaymart.operators.dimensions import upsert_dimension
 from quaymart.operators.keys import high_water, mint_keys, natural_key_index, sequence_keys
 from quaymart.plans import erp as E
-from quaymart.plans.feed import FeedFold, fold_feed
-from quaymart.session import run_concurrently
-from quaymart.sources.mart import MartStore
+from quaymart.plans.feed import FeedFold, fold_feed, write_quarantine
+from quaymart.session import materialize, run_concurrently
+from quaymart.sources.mart import MartStore, staging_counts, write_staging
 
 
 @dataclass
@@ -68,17 +68,9 @@ def extract_erp(erp: dict[str, DataFrame], as_written: bool = False, s: PortSett
     """
     qualifying = E.completed_arrivals(erp["viagem"], erp["localizacao"], s)
 
-    def find_blockers():
-        if not check_dates:
-            return []
-        return E.erp_null_date_blockers(qualifying, erp["barco"]).limit(20).collect()
-
-    blockers, tempo, tipos = run_concurrently(
-        find_blockers, lambda: E.dim_date(qualifying), lambda: E.dim_voyage_type(erp["viagem"]))
-    if blockers:
-        raise E.LoadBlocked("qualifying voyages without dates: "
-                            + ", ".join(str(r["idviagem"]) for r in blockers),
-                            [r.asDict() for r in blockers])
+    _, tempo, tipos = run_concurrently(
+        lambda: E.require_dates(qualifying, erp["barco"]) if check_dates else None,
+        lambda: E.dim_date(qualifying), lambda: E.dim_voyage_type(erp["viagem"]))
     facts = E.erp_facts(qualifying, erp["barco"], erp["taxas"], erp["contentores"], tempo, tipos,
                         as_written, s)
     return ErpExtract(
@@ -114,36 +106,38 @@ def facts_from_staged(staged: DataFrame, start: int = 1) -> DataFrame:
 def erp_star(erp: dict[str, DataFrame], as_written: bool = False, s: PortSettings = DEFAULTS) -> Star:
     """The mart of a full ERP reload: six dimensions from the extracts, facts numbered from 1."""
     x = extract_erp(erp, as_written, s)
+    return star_of(x, x.facts)
+
+
+def star_of(x: ErpExtract, staged: DataFrame) -> Star:
+    """A mart of the extracts' dimensions and of staged facts, numbered from 1."""
     return Star(tempo=x.tempo, localizacaoorigem=x.localizacao, barco=x.barco, condutor=x.condutor,
-                empresabarco=x.empresa, tipoviagem=x.tipo_viagem,
-                viagens=facts_from_staged(x.facts))
+                empresabarco=x.empresa, tipoviagem=x.tipo_viagem, viagens=facts_from_staged(staged))
 
 
-def erp_append_star(existing: Star, erp: dict[str, DataFrame], s: PortSettings = DEFAULTS) -> Star:
-    """ERP load onto an existing mart: upsert dimensions, append facts without deduplication.
+def erp_append(existing: Star, high: dict[str, int], erp: dict[str, DataFrame],
+               s: PortSettings = DEFAULTS) -> Star:
+    """ERP load onto an existing mart: its upserted dimensions, and the new facts alone.
 
     Dates and voyage types are matched by value; values the mart lacks get
     ids after its highest, in value order.
     """
     qualifying = E.completed_arrivals(erp["viagem"], erp["localizacao"], s)
-    blockers = E.erp_null_date_blockers(qualifying, erp["barco"]).limit(20).collect()
-    if blockers:
-        raise E.LoadBlocked("qualifying voyages without dates", [r.asDict() for r in blockers])
+    E.require_dates(qualifying, erp["barco"])
     dates = qualifying.select(F.col("datachegada").alias("datacompleta")).where(
         F.col("datacompleta").isNotNull())
     new_dates = mint_keys(dates, ["datacompleta"], ["datacompleta"], existing.tempo, ["datacompleta"],
-                          "idtempo", high_water(existing.tempo, "idtempo"))
+                          "idtempo", high["tempo"])
     tempo = existing.tempo.unionByName(E.date_members(new_dates.select("idtempo", "datacompleta")))
     types = erp["viagem"].select(F.col("tipoviagem").alias("descricaotipoviagem"))
     present = existing.tipoviagem.select("descricaotipoviagem")
     missing = types.distinct().join(present, types["descricaotipoviagem"].eqNullSafe(
         present["descricaotipoviagem"]), "left_anti")
     new_types = sequence_keys(missing, [F.col("descricaotipoviagem").asc_nulls_last()], "idtipoviagem",
-                              high_water(existing.tipoviagem, "idtipoviagem") + 1)
+                              high["tipoviagem"] + 1)
     tipos = existing.tipoviagem.unionByName(new_types.select("idtipoviagem", "descricaotipoviagem"))
     staged = E.erp_facts(qualifying, erp["barco"], erp["taxas"], erp["contentores"], tempo, tipos,
                          False, s)
-    appended = facts_from_staged(staged, high_water(existing.viagens, "idviagens") + 1)
     return Star(
         tempo=tempo,
         localizacaoorigem=upsert_dimension(existing.localizacaoorigem,
@@ -154,8 +148,7 @@ def erp_append_star(existing: Star, erp: dict[str, DataFrame], s: PortSettings =
         empresabarco=upsert_dimension(existing.empresabarco, E.dim_company(erp["empresabarco"]),
                                       "idempresabarco"),
         tipoviagem=tipos,
-        viagens=existing.viagens.unionByName(appended),
-        committed_files=list(existing.committed_files),
+        viagens=facts_from_staged(staged, high["viagens"] + 1),
     )
 
 
@@ -165,111 +158,125 @@ def feed_star(erp: dict[str, DataFrame], lines: DataFrame, as_written: bool = Fa
     return fold_feed(erp_star(erp, as_written, s), lines, s, origins_per_file=as_written)
 
 
-def extra_facts(star: Star, extra: DataFrame) -> DataFrame:
-    """The third source's ready-made facts, numbered after the mart's highest id (order among them open)."""
+def extra_facts(extra: DataFrame, high: int) -> DataFrame:
+    """The third source's ready-made facts, numbered after ``high`` (order among them open)."""
     measures = extra.select(
         F.col("receitataxas").cast("decimal(20,2)").alias("receitataxas"),
         "numcontentores", F.col("teutotal").cast("decimal(20,2)").alias("teutotal"),
         "contagemviagens", "numdias", "tempo_idtempo", "localizacaoorigem_idorigem",
         "tipoviagem_idtipoviagem", "empresabarco_idempresabarco", "condutor_idcondutor", "barco_idbarco")
     order = [c for c in measures.columns]
-    numbered = sequence_keys(measures, order, "idviagens", high_water(star.viagens, "idviagens") + 1)
+    numbered = sequence_keys(measures, order, "idviagens", high + 1)
     return numbered.select(FACT_COLUMNS)
 
 
-def append_extra(star: Star, extra: DataFrame) -> tuple[Star, DataFrame]:
-    """Add extra facts without foreign-key checks; returns the mart and the appended facts with orphan flags."""
-    added = extra_facts(star, extra)
-    grown = star.with_tables(viagens=star.viagens.unionByName(added))
-    return grown, checks.orphan_flag(added, grown)
+def append_extra(star: Star, extra: DataFrame) -> Star:
+    """The mart with the extra facts added, whether or not their keys match members."""
+    added = extra_facts(extra, high_water(star.viagens, "idviagens"))
+    return star.with_tables(viagens=star.viagens.unionByName(added))
 
 
 # ------------------------------------------------------------- publishing
 
 def load_erp(store: MartStore, erp: dict[str, DataFrame], full_reload: bool = True,
              s: PortSettings = DEFAULTS) -> Star:
-    """Load the operational tables into ``store``: a full reload, or an upsert and append onto the current mart."""
-    if full_reload or store.current() is None:
-        star = erp_star(erp, False, s)
-        store.publish(replace=star.tables(), note="erp full reload")
+    """Load the operational tables into ``store``: a full reload, or an upsert and append onto the current mart.
+
+    A full reload stages its seven extracts under the store first, loads the
+    facts from there, and keeps the extracts' row counts as the version's report.
+    """
+    base = store.current()
+    if full_reload or base is None:
+        x = extract_erp(erp, False, s)
+        staged = write_staging(store.spark, f"{store.root}/staging", x.staging())
+        store.publish(replace=star_of(x, staged["stg_fact_viagens"]).tables(), report=staging_counts(staged),
+                      note="erp full reload")
     else:
-        existing = store.read()
-        star = erp_append_star(existing, erp, s)
-        store.publish(replace={k: v for k, v in star.tables().items() if k != "viagens"},
-                      append={"viagens": star.viagens.where(
-                          F.col("idviagens") > high_water(existing.viagens, "idviagens"))},
-                      note="erp append")
+        tables = erp_append(store.read(base), base.high, erp, s).tables()
+        store.publish(append={"viagens": tables.pop("viagens")}, replace=tables, note="erp append")
     return store.read()
 
 
-def load_feed(store: MartStore, lines: DataFrame, s: PortSettings = DEFAULTS,
-              origins_per_file: bool = False, quarantine: str | None = None) -> FeedFold:
-    """Fold the feed files not yet committed into the current mart and publish them as one commit.
+def load_feed(store: MartStore, lines: DataFrame, s: PortSettings = DEFAULTS, origins_per_file: bool = False,
+              resume: bool = False, headers: DataFrame | None = None) -> FeedFold:
+    """Fold feed files into the current mart and publish all accepted ones as one commit.
 
-    Files already named in the mart's commit record are skipped, so running
-    the same load again (or resuming a stopped one) never folds a file twice.
-    When ``quarantine`` is given, the reject rows of each refused file are
-    written there, one partition per file (rewritten, not duplicated, on a rerun).
+    With ``resume``, files whose lines are already in the facts are skipped, so
+    a stopped load can be run again; without it, loading a file again adds its
+    facts again.  The reject rows of refused files go to the store's quarantine,
+    and the per-file report is kept with the version.
     """
-    from quaymart.plans.feed import feed_rejects
-    fold = fold_feed(store.read(), lines, s, origins_per_file)
-    if quarantine is not None and fold.rejected:
-        refused = lines.sparkSession.createDataFrame([(f,) for f in fold.rejected], "ficheiro string")
-        (feed_rejects(lines.join(refused, "ficheiro", "left_semi"), s).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("ficheiro").parquet(quarantine))
-    if fold.files:
-        store.publish(append={k: v for k, v in fold.added.items() if not k.startswith("_")},
-                      files=fold.files, note="feed " + ",".join(fold.files))
+    base = store.current()
+    if resume:
+        lines = lines.join(store.committed_files(), "ficheiro", "left_anti")
+    fold = fold_feed(store.read(base), lines, s, origins_per_file, base.high if base else None, headers)
+    write_quarantine(fold.rejects, f"{store.root}/quarantine")
+    if fold.added:
+        fold.report = materialize(fold.report, "feed-report")
+        store.publish(append=fold.added, files=fold.files, report=fold.report, note="feed load")
     return fold
 
 
+def load_extra(store: MartStore, extra: DataFrame) -> DataFrame:
+    """Append ready-made facts to the current mart; returns them with ``orphan``: whether a key has no member."""
+    high = store.current().high["viagens"]
+    store.publish(append={"viagens": extra_facts(extra, high)}, orphans_above=high, note="extra facts")
+    star = store.read()
+    return checks.orphan_flag(star.viagens.where(F.col("idviagens") > high), star)
+
+
 def build_mart(store: MartStore, erp: dict[str, DataFrame], lines: DataFrame,
                extra: DataFrame | None = None, as_written: bool = False,
                s: PortSettings = DEFAULTS) -> Star:
-    """Rebuild the mart from the three sources and publish it as one checked version."""
+    """Rebuild the mart from the three sources and publish it as one checked version.
+
+    Reject rows of refused feed files go to the store's quarantine.  Only extra
+    facts may be orphans; ``store.accepted_orphans()`` lists them, and the
+    version records the rows of each table.
+    """
     fold = feed_star(erp, lines, as_written, s)
-    star = fold.star
-    checked_up_to = None
+    write_quarantine(fold.rejects, f"{store.root}/quarantine")
+    star, above = fold.star, None
     if extra is not None:
-        checked_up_to = high_water(star.viagens, "idviagens")
-        star, _ = append_extra(star, extra)
-    store.publish(replace=star.tables(), files=fold.files, fk_checked_up_to=checked_up_to,
+        above = high_water(star.viagens, "idviagens")
+        star = append_extra(star, extra)
+    store.publish(replace=star.tables(), files=fold.files, report=fold.report, orphans_above=above,
                   note="full rebuild")
     return store.read()
 
 
-def load_counts(erp: dict[str, DataFrame], lines: DataFrame, s: PortSettings = DEFAULTS) -> DataFrame:
-    """Rows of each extracted set, of the ERP and feed facts and the number of rejected feed files."""
-    x = extract_erp(erp, False, s)
-    fold = fold_feed(erp_star(erp, False, s), lines, s)
-    spark = lines.sparkSession
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("name"), "rows")
-             for name, df in [("barco", x.barco), ("localizacao", x.localizacao), ("empresa", x.empresa),
-                              ("condutor", x.condutor), ("tipo_viagem", x.tipo_viagem),
-                              ("tempo", x.tempo), ("fact_erp", x.facts),
-                              ("fact_feed", fold.added.get("viagens", x.facts.limit(0)))]]
-    parts.append(spark.createDataFrame([("rejected_files", len(fold.rejected))], "name string, rows long"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def merge_duplicate_members(store: MartStore) -> Star:
+    """Merge members that share a natural key into the one of highest id, and publish the result.
+
+    Facts of a merged member point at the one kept.  The version's report lists
+    which member replaced which.
+    """
+    star = store.read()
+    merged = materialize(shared_members(star.tables()).where("member_id <> kept_id"), "merged-members")
+    tables, facts = {}, star.viagens
+    for fk, name in FOREIGN_KEYS.items():
+        if name not in MERGED:
+            continue
+        gone = merged.where(F.col("dimension") == name).select(F.col("member_id").alias(fk), "kept_id")
+        tables[name] = star.table(name).join(gone.withColumnRenamed(fk, PRIMARY_KEYS[name]), PRIMARY_KEYS[name],
+                                             "left_anti")
+        facts = facts.join(gone, fk, "left").withColumn(fk, F.coalesce("kept_id", fk)).drop("kept_id")
+    store.publish(replace=tables | {"viagens": facts}, same_facts=True, report=merged, note="merged members")
+    return store.read()
+
+
+MERGED = ("barco", "condutor", "empresabarco", "localizacaoorigem")
 
 
-def duplicate_natural_keys(erp: dict[str, DataFrame], s: PortSettings = DEFAULTS) -> DataFrame:
-    """ERP members sharing a natural key with another member, and the id lookups keep (the highest).
+def shared_members(tables: dict[str, DataFrame]) -> DataFrame:
+    """Members sharing a natural key with another member, and the one that lookups keep (the highest id).
 
     Keys are aggregated first (partially, map-side) and joined back, so a key
     shared by very many members is never gathered into one task.
     """
-    dims = {
-        "barco": (E.dim_ship(erp["barco"]), "idbarco"),
-        "condutor": (E.dim_driver(erp["condutor"], s), "idcondutor"),
-        "empresabarco": (E.dim_company(erp["empresabarco"]), "idempresabarco"),
-        "localizacaoorigem": (E.dim_origin(erp["viagem"], erp["localizacao"], s), "idorigem"),
-    }
     out = None
-    for name, (dim, id_col) in dims.items():
-        key = NATURAL_KEYS[name]
+    for name in MERGED:
+        dim, id_col, key = tables[name], PRIMARY_KEYS[name], NATURAL_KEYS[name]
         index = natural_key_index(dim, key, id_col).where(F.col("members") > 1).select(
             *[F.col(c).alias(f"_k{i}") for i, c in enumerate(key)],
             F.col(id_col).alias("kept_id"), F.col("members").alias("sharers"))

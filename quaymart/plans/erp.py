@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 from quaymart.functions.cleanse import calendar_columns, convert_currency, port_label, voyage_days
 from quaymart.model import DEFAULTS, PortSettings
 from quaymart.operators.keys import dense_numbering, lookup_key
+from quaymart.session import scratch_path
 
 
 class LoadBlocked(RuntimeError):
-    """A load found rows that stop it before anything is published."""
+    """Voyages without dates stop a load before anything is published.
 
-    def __init__(self, message: str, rows: list | None = None):
-        super().__init__(message)
-        self.rows = rows or []
+    ``rows`` holds all of them; they are kept in the folder ``path``.
+    """
+
+    def __init__(self, count: int, path: str, rows: DataFrame):
+        super().__init__(f"{count} qualifying voyages lack a date; they are listed in {path}")
+        self.count, self.path, self.rows = count, path, rows
 
 
 # --------------------------------------------------------------- filters
@@ -146,29 +150,27 @@ def voyage_children(qualifying: DataFrame, taxas: DataFrame, contentores: DataFr
                     F.coalesce("weight_sum", zero).alias("weight_sum")))
 
 
-def measures_from_children(children: DataFrame, as_written: bool = False,
-                           s: PortSettings = DEFAULTS) -> DataFrame:
-    """EUR revenue, container count and weight per voyage.
+def measure_columns(as_written: bool = False, s: PortSettings = DEFAULTS) -> tuple[Column, Column]:
+    """EUR revenue and container weight of a row of :func:`voyage_children`.
 
     By default each child counts once.  ``as_written`` reproduces the double
     join of fees and containers: fees repeat once per container row and
     weights once per fee row.
     """
-    fee = F.col("fee_sum")
-    weight = F.col("weight_sum")
+    fee, weight = F.col("fee_sum"), F.col("weight_sum")
     if as_written:
         fee = fee * F.greatest(F.lit(1), F.col("container_rows")).cast("decimal(20,0)")
         weight = weight * F.greatest(F.lit(1), F.col("fee_rows")).cast("decimal(20,0)")
-    return children.select(
-        "idviagem",
-        convert_currency(fee, s.usd_to_eur).cast("decimal(12,2)").alias("receita_eur"),
-        F.col("container_count").cast("int").alias("num_cont"),
-        weight.cast("decimal(12,2)").alias("peso_total"))
+    return convert_currency(fee, s.usd_to_eur).cast("decimal(12,2)"), weight.cast("decimal(12,2)")
 
 
 def voyage_measures(qualifying: DataFrame, taxas: DataFrame, contentores: DataFrame,
                     as_written: bool = False, s: PortSettings = DEFAULTS) -> DataFrame:
-    return measures_from_children(voyage_children(qualifying, taxas, contentores), as_written, s)
+    """EUR revenue, container count and weight per voyage; see :func:`measure_columns`."""
+    revenue, weight = measure_columns(as_written, s)
+    return voyage_children(qualifying, taxas, contentores).select(
+        "idviagem", revenue.alias("receita_eur"), F.col("container_count").cast("int").alias("num_cont"),
+        weight.alias("peso_total"))
 
 
 def erp_null_date_blockers(qualifying: DataFrame, barco: DataFrame) -> DataFrame:
@@ -179,6 +181,15 @@ def erp_null_date_blockers(qualifying: DataFrame, barco: DataFrame) -> DataFrame
         "idviagem", "datapartida", "datachegada")
 
 
+def require_dates(qualifying: DataFrame, barco: DataFrame) -> None:
+    """Raise :class:`LoadBlocked` when a voyage that would become a fact lacks a date."""
+    blockers, path = erp_null_date_blockers(qualifying, barco), scratch_path(barco.sparkSession, "voyages-without-dates")
+    blockers.write.parquet(path)
+    kept = barco.sparkSession.read.parquet(path)
+    if count := kept.count():
+        raise LoadBlocked(count, path, kept)
+
+
 def erp_facts(qualifying: DataFrame, barco: DataFrame, taxas: DataFrame, contentores: DataFrame,
               dates: DataFrame, types: DataFrame, as_written: bool = False,
               s: PortSettings = DEFAULTS) -> DataFrame:
@@ -216,13 +227,43 @@ def fanout_report(qualifying: DataFrame, barco: DataFrame, taxas: DataFrame,
     """Fact voyages whose double-join measures differ from the correct ones."""
     facts = voyage_company(qualifying, barco).select("idviagem")
     children = voyage_children(facts, taxas, contentores)
-    right = measures_from_children(children, False, s)
-    written = measures_from_children(children, True, s).select(
-        "idviagem", F.col("receita_eur").alias("receita_eur_as_written"),
-        F.col("peso_total").alias("peso_total_as_written"))
-    return (children.select("idviagem", "fee_rows", "container_rows")
-            .join(right, "idviagem").join(written, "idviagem")
-            .where((F.col("receita_eur") != F.col("receita_eur_as_written"))
-                   | (F.col("peso_total") != F.col("peso_total_as_written")))
-            .select("idviagem", "fee_rows", "container_rows", "receita_eur",
-                    "receita_eur_as_written", "peso_total", "peso_total_as_written"))
+    revenue, weight = measure_columns(False, s)
+    revenue_written, weight_written = measure_columns(True, s)
+    return (children.select("idviagem", "fee_rows", "container_rows", revenue.alias("receita_eur"),
+                            revenue_written.alias("receita_eur_as_written"), weight.alias("peso_total"),
+                            weight_written.alias("peso_total_as_written"))
+            .where("receita_eur <> receita_eur_as_written OR peso_total <> peso_total_as_written"))
+
+
+OUTCOMES = ["elsewhere", "not completed", "unknown ship", "loaded"]
+
+
+def source_reconciliation(erp: dict[str, DataFrame], s: PortSettings = DEFAULTS) -> DataFrame:
+    """Where every fee and container row went: loaded into the mart, or why not, with amounts that add up.
+
+    Children are summed per voyage before they meet the voyages, so a voyage
+    or a missing id that holds a large share of them shuffles as a few rows.
+    """
+    here = arrival_places(erp["localizacao"], s).distinct().select(
+        F.col("idlocalizacao").alias("localizacao_idlocalizacao1"), F.lit(True).alias("_here"))
+    ships = erp["barco"].select(F.col("idbarco").alias("barco_idbarco"), F.lit(True).alias("_ship")).distinct()
+    step = (F.when(F.col("_here").isNull(), 1).when(~F.coalesce(is_completed("status", s), F.lit(False)), 2)
+            .when(F.col("_ship").isNull(), 3).otherwise(4))
+    voyages = (erp["viagem"].join(here, "localizacao_idlocalizacao1", "left").join(ships, "barco_idbarco", "left")
+               .groupBy(F.col("idviagem").alias("viagem_idviagem")).agg(F.max(step).alias("_step")))
+
+    def children(table: str, amount: str) -> DataFrame:
+        return erp[table].groupBy("viagem_idviagem").agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(F.col(amount).isNull()).alias("null_amounts"),
+            F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(22,2)").alias("amount")).withColumn("source", F.lit(table))
+
+    fees = children("taxas", "valor").withColumn("mart_amount", convert_currency("amount", s.usd_to_eur))
+    boxes = children("contentores", "pesocontentor").withColumn("mart_amount", F.col("amount"))
+    outcome = (F.when(F.col("viagem_idviagem").isNull(), "no voyage").when(F.col("_step").isNull(), "unknown voyage")
+               .otherwise(F.element_at(F.array(*[F.lit(o) for o in OUTCOMES]), F.col("_step"))))
+    loaded = F.when(F.col("outcome") == "loaded", F.col("mart_amount")).otherwise(0)
+    return (fees.unionByName(boxes).join(voyages, "viagem_idviagem", "left").withColumn("outcome", outcome)
+            .groupBy("source", "outcome").agg(
+                F.sum("rows").alias("rows"), F.sum("null_amounts").alias("null_amounts"),
+                F.sum("amount").cast("decimal(22,2)").alias("amount"),
+                F.sum(loaded).cast("decimal(22,2)").alias("mart_amount")))

@@ -16,21 +16,22 @@ number, join back), never a loop over lines.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import time
+import uuid
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymart.functions.cleanse import (
     calendar_columns, convert_currency, count_text_value, fee_text_value, integer_value, is_integer_text,
-    parse_dmy,
-    port_label, voyage_days, weight_text_value,
+    parse_dmy, port_label, voyage_days, weight_text_value,
 )
 from quaymart.model import DEFAULTS, FACT_COLUMNS, PortSettings, Star
-from quaymart.operators.keys import high_waters, match_natural_key, mint_keys, natural_key_index
+from quaymart.operators.keys import high_waters, match_natural_key, mint_keys, natural_key_index, sequence_keys
 from quaymart.session import materialize, run_concurrently
 from quaymart.sources.feed import blank_nulls
-from quaymart.operators.keys import sequence_keys
 
 ORDER = ["ficheiro", "linha"]
 
@@ -57,13 +58,9 @@ def feed_rejects(lines: DataFrame, s: PortSettings = DEFAULTS) -> DataFrame:
     return age.unionByName(cap)
 
 
-def rejected_files(lines: DataFrame, s: PortSettings = DEFAULTS) -> DataFrame:
-    return feed_rejects(lines, s).select("ficheiro").distinct()
-
-
 def accepted_lines(lines: DataFrame, s: PortSettings = DEFAULTS) -> DataFrame:
     """Kept lines of the files with no rejected line."""
-    return kept_lines(lines, s).join(rejected_files(lines, s), "ficheiro", "left_anti")
+    return kept_lines(lines, s).join(feed_rejects(lines, s).select("ficheiro").distinct(), "ficheiro", "left_anti")
 
 
 def file_audit(lines: DataFrame, s: PortSettings = DEFAULTS) -> DataFrame:
@@ -172,14 +169,49 @@ def default_member_rows(star: Star, highs: dict[str, int],
     return new, company_id, type_id
 
 
-def file_verdicts(lines: DataFrame, s: PortSettings = DEFAULTS) -> tuple[list[str], list[str]]:
-    """Accepted and rejected file names, in name order, from one aggregate over the lines."""
-    blank = blank_nulls(lines)
-    kept = (F.col("cidade_destino").contains(s.feed_city) & (F.col("pais_destino") == F.lit(s.feed_country)))
-    bad = ~is_integer_text("idadecondutor") | ((F.col("capacidadeteu") != "") & ~is_integer_text("capacidadeteu"))
-    rows = blank.groupBy("ficheiro").agg(F.count_if(kept & bad).alias("rejects")).orderBy("ficheiro").collect()
-    return ([r["ficheiro"] for r in rows if r["rejects"] == 0],
-            [r["ficheiro"] for r in rows if r["rejects"] > 0])
+REPORT_COUNTS = {"condutor": "new_drivers", "barco": "new_ships", "localizacaoorigem": "new_origins",
+                 "tempo": "new_dates"}
+_REJECTS = "ficheiro string, linha long, reason string, value string, load string"
+
+
+def file_verdicts(lines: DataFrame, headers: DataFrame | None = None, s: PortSettings = DEFAULTS) -> DataFrame:
+    """Per file: status ('accepted' or 'refused'), missing required columns, lines, and facts it gives.
+
+    ``headers`` (ficheiro, missing) adds files without lines and files refused for their header.
+    """
+    audit = file_audit(lines, s).select("ficheiro", "lines", "accepted", "facts")
+    if headers is None:
+        audit = audit.withColumn("missing", F.lit(""))
+    else:
+        audit = headers.select("ficheiro", F.array_join("missing", ",").alias("missing")).join(
+            audit, "ficheiro", "left")
+    accepted = (F.col("missing") == "") & F.coalesce("accepted", F.lit(True))
+    return audit.select(
+        "ficheiro", F.when(accepted, "accepted").otherwise("refused").alias("status"), "missing",
+        F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
+        F.when(accepted, F.coalesce("facts", F.lit(0))).otherwise(0).cast("long").alias("facts"))
+
+
+def write_quarantine(rejects: DataFrame, root: str) -> None:
+    """Keep the reject rows of refused files under ``root``, in a folder of this load."""
+    load = f"{time.time_ns():020d}"
+    rejects.withColumn("load", F.lit(load)).write.parquet(f"{root}/{load}-{uuid.uuid4().hex[:8]}")
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Reject rows of every refused file, from the load that refused it last."""
+    rows = spark.read.schema(_REJECTS).parquet(f"{root}/*")
+    latest = rows.groupBy("ficheiro").agg(F.max("load").alias("load"))
+    return rows.join(latest, ["ficheiro", "load"], "left_semi").drop("load")
+
+
+def quarantine_report(rejects: DataFrame) -> DataFrame:
+    """Per refused file and reason: reject rows, and the first line with its value."""
+    first = F.min(F.struct("linha", "value"))
+    return rejects.groupBy("ficheiro", "reason").agg(
+        F.count(F.lit(1)).alias("reject_rows"), first.alias("first")).select(
+        "ficheiro", "reason", "reject_rows", F.col("first.linha").alias("first_linha"),
+        F.col("first.value").alias("first_value"))
 
 
 @dataclass
@@ -187,25 +219,36 @@ class FeedFold:
     """What one fold of feed files adds to a mart."""
 
     star: Star                      # the mart after the fold
-    added: dict[str, DataFrame]     # new rows per mart table (dimensions and facts)
-    files: list[str] = field(default_factory=list)   # accepted files folded in
-    rejected: list[str] = field(default_factory=list)
-    report: DataFrame | None = None  # per accepted file: members minted (by first appearance) and facts
-
-
-def fold_feed(star: Star, lines: DataFrame, s: PortSettings = DEFAULTS,
-              origins_per_file: bool = False) -> FeedFold:
-    """Fold feed lines into ``star``; files already recorded as committed are skipped."""
-    if star.committed_files:
-        done = lines.sparkSession.createDataFrame([(f,) for f in star.committed_files], "ficheiro string")
-        lines = lines.join(done, "ficheiro", "left_anti")
-    files, rejected = file_verdicts(lines, s)
-    if not files:
-        return FeedFold(star, {}, [], rejected)
-    accepted = accepted_lines(lines, s)
-    keyed = materialize(with_line_keys(accepted), "feed-lines")
-
-    highs = high_waters({name: (star.table(name), key) for name, key in [
+    added: dict[str, DataFrame]     # new rows per mart table; empty when no file is accepted
+    rejects: DataFrame              # reject rows of the refused files
+    report: DataFrame               # per file: its verdict, lines, facts and the members it minted
+
+    @property
+    def files(self) -> DataFrame:
+        """Names of the accepted files."""
+        return self.report.where("status = 'accepted'").select("ficheiro")
+
+
+def fold_feed(star: Star, lines: DataFrame, s: PortSettings = DEFAULTS, origins_per_file: bool = False,
+              highs: dict[str, int] | None = None, headers: DataFrame | None = None) -> FeedFold:
+    """Fold feed lines into ``star``.
+
+    ``highs`` are the highest ids of the star's tables where known; see
+    :func:`file_verdicts` for ``headers``.
+    """
+    verdicts = materialize(file_verdicts(lines, headers, s), "feed-files")
+    rejects = feed_rejects(lines, s)
+    if headers is not None:
+        lacking = headers.select("ficheiro", "linha", F.lit("missing column").alias("reason"),
+                                 F.explode("missing").alias("value"))
+        rejects = rejects.unionByName(lacking)
+    accepted = verdicts.where("status = 'accepted'").select("ficheiro")
+    if accepted.isEmpty():
+        nothing = [F.lit(0).cast("long").alias(c) for c in REPORT_COUNTS.values()]
+        return FeedFold(star, {}, rejects, verdicts.select("*", *nothing))
+    keyed = materialize(with_line_keys(kept_lines(lines, s).join(accepted, "ficheiro", "left_semi")), "feed-lines")
+
+    highs = highs or high_waters({name: (star.table(name), key) for name, key in [
         ("condutor", "idcondutor"), ("barco", "idbarco"), ("localizacaoorigem", "idorigem"),
         ("tempo", "idtempo"), ("empresabarco", "idempresabarco"), ("tipoviagem", "idtipoviagem"),
         ("viagens", "idviagens")]})
@@ -269,23 +312,14 @@ def fold_feed(star: Star, lines: DataFrame, s: PortSettings = DEFAULTS,
     numbered = sequence_keys(facts, ORDER, "idviagens", start=highs["viagens"] + 1).select(FACT_COLUMNS)
     added["viagens"] = numbered
     new_star = new_star.with_tables(viagens=star.viagens.unionByName(numbered))
-    new_star.committed_files = list(star.committed_files) + files
-    if origins_per_file:
-        added["_origins_per_file"] = per_file
-    report = load_report(keyed, minted)
-    return FeedFold(new_star, added, files, rejected, report)
-
-
-def load_report(keyed: DataFrame, minted: dict[str, DataFrame]) -> DataFrame:
-    """Per file: drivers, ships, origins and dates it minted first, and the facts it gave."""
-    from functools import reduce
-    labels = {"condutor": "drivers", "barco": "ships", "localizacaoorigem": "origins", "tempo": "dates"}
-    parts = [rows.select(F.col("_file").alias("ficheiro"), F.lit(labels[name]).alias("what"))
-             for name, rows in minted.items()]
-    parts.append(keyed.where(F.col("chegada").isNotNull()).select("ficheiro", F.lit("facts").alias("what")))
+    return FeedFold(new_star, added, rejects, load_report(verdicts, minted))
+
+
+def load_report(verdicts: DataFrame, minted: dict[str, DataFrame]) -> DataFrame:
+    """The verdict of each file with the drivers, ships, origins and dates that appear in it first."""
+    parts = [minted[name].select(F.col("_file").alias("ficheiro"), F.lit(label).alias("what"))
+             for name, label in REPORT_COUNTS.items()]
     counts = reduce(lambda a, b: a.unionByName(b), parts).groupBy("ficheiro").pivot(
-        "what", ["drivers", "ships", "origins", "dates", "facts"]).agg(F.count(F.lit(1)))
-    files = keyed.select("ficheiro").distinct()
-    return files.join(counts, "ficheiro", "left").select(
-        "ficheiro", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                      for c in ["drivers", "ships", "origins", "dates", "facts"]])
+        "what", list(REPORT_COUNTS.values())).agg(F.count(F.lit(1)))
+    return verdicts.join(counts, "ficheiro", "left").select(
+        *verdicts.columns, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in REPORT_COUNTS.values()])

@@ -8,7 +8,7 @@ states however many facts a country has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaymart.model import Star
@@ -91,3 +91,44 @@ def approx_trip_duration_quantiles(star: Star, accuracy: int = 10000) -> DataFra
         F.percentile_approx("numdias", [0.5, 0.9], accuracy).alias("_q"))
     return agg.select("pais", "voyages", F.col("_q")[0].cast("int").alias("p50_days"),
                       F.col("_q")[1].cast("int").alias("p90_days"))
+
+
+def double_counted_voyages(star: Star, last_erp_fact: int) -> DataFrame:
+    """Voyages with two or more facts: same arrival date, origin port, ship and driver by name.
+
+    Facts up to id ``last_erp_fact`` came from the operational tables, the others
+    from feed files.  ``surplus`` is the revenue beyond the highest single fact.
+    """
+    voyage = ["datacompleta", "nomeporto", "nomebarco", "nomecondutor"]
+    from_erp = F.col("idviagens") <= last_erp_fact
+    return (star_join(star, voyage).dropna(subset=voyage).groupBy(*voyage).agg(
+        F.count(F.lit(1)).alias("facts"), F.count_if(from_erp).alias("erp_facts"),
+        F.count_if(~from_erp).alias("feed_facts"), F.sum("receitataxas").cast("decimal(20,2)").alias("revenue"),
+        (F.sum("receitataxas") - F.max("receitataxas")).cast("decimal(20,2)").alias("surplus"))
+        .where("facts > 1"))
+
+
+def fleet_utilisation(star: Star) -> DataFrame:
+    """Share of each year that each ship spent at sea, days of overlapping voyages counted once.
+
+    A voyage occupies the ``numdias`` days that end with its arrival.  Voyages of
+    equal ship, arrival and length are counted first, so what meets in one window
+    is bounded by the calendar however often a ship sails.  Going back in time, a
+    voyage adds the days before the earliest start seen so far.
+    """
+    trips = (star_join(star, ["datacompleta"]).where("numdias > 0")
+             .groupBy("barco_idbarco", F.col("datacompleta").alias("last"), "numdias").agg(F.count(F.lit(1)).alias("n"))
+             .withColumn("first", F.date_sub("last", F.col("numdias") - 1)))
+    later = Window.partitionBy("barco_idbarco").orderBy(F.desc("last"), F.desc("numdias")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    trips = trips.withColumn("fresh", F.least("last", F.date_sub(F.min("first").over(later), 1)))
+    years = trips.withColumn("ano", F.explode(F.sequence(F.year("first"), F.year("last"))))
+    opening, closing = F.make_date("ano", F.lit(1), F.lit(1)), F.make_date("ano", F.lit(12), F.lit(31))
+
+    def days(end: str) -> Column:
+        return F.greatest(F.datediff(F.least(end, closing), F.greatest("first", opening)) + 1, F.lit(0))
+
+    return years.groupBy("barco_idbarco", "ano").agg(
+        F.sum(days("fresh")).cast("int").alias("days_at_sea"),
+        F.sum(days("last") * F.col("n")).cast("long").alias("voyage_days")).select(
+        "*", (F.col("days_at_sea") / (F.datediff(closing, opening) + 1)).alias("utilisation"))

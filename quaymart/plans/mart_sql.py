@@ -412,7 +412,6 @@ UNION ALL SELECT 'rejected_files', count(DISTINCT ficheiro) FROM rejects"""
 # ------------------------------------------------------------ mart and cube
 
 LOAD_FEED = STAR + f"SELECT {_FACT_COLS} FROM s_viagens"
-BUILD_MART = LOAD_FEED
 BUILD_MART_AS_WRITTEN = STAR_AS_WRITTEN + f"SELECT {_FACT_COLS} FROM s_viagens"
 MART_SCAN = STAR + """
 SELECT 'tempo' AS mart_table, count(*) AS rows, max(idtempo) AS max_id FROM s_tempo
@@ -583,3 +582,78 @@ UPSERT_DIMENSION = STAR + """
 SELECT * FROM d_ship
 UNION ALL
 SELECT * FROM s_barco WHERE idbarco NOT IN (SELECT idbarco FROM d_ship)"""
+
+_EXTRA_ORDER = ", ".join(f"{c} NULLS FIRST" for c in (
+    "receitataxas", "numcontentores", "teutotal", "contagemviagens", "numdias", "tempo_idtempo",
+    "localizacaoorigem_idorigem", "tipoviagem_idtipoviagem", "empresabarco_idempresabarco", "condutor_idcondutor",
+    "barco_idbarco"))
+BUILD_MART = _EXTRA_STAR.replace("OVER ()", f"OVER (ORDER BY {_EXTRA_ORDER})") + f"SELECT {_FACT_COLS} FROM a_viagens"
+APPEND_EXTRA_FACTS = BUILD_MART.replace(f"SELECT {_FACT_COLS} FROM a_viagens", f"""
+SELECT {_FACT_COLS},
+       tempo_idtempo NOT IN (SELECT idtempo FROM s_tempo)
+       OR localizacaoorigem_idorigem NOT IN (SELECT idorigem FROM s_origem)
+       OR tipoviagem_idtipoviagem NOT IN (SELECT idtipoviagem FROM s_tipo)
+       OR empresabarco_idempresabarco NOT IN (SELECT idempresabarco FROM s_empresa)
+       OR condutor_idcondutor NOT IN (SELECT idcondutor FROM s_condutor)
+       OR barco_idbarco NOT IN (SELECT idbarco FROM s_barco) AS orphan
+FROM x_viagens""")
+QUARANTINE_REPORT = STAR + """
+SELECT ficheiro, reason, count(*) AS reject_rows, min(linha) AS first_linha, arg_min(value, linha) AS first_value
+FROM rejects GROUP BY 1, 2"""
+DOUBLE_COUNTED_VOYAGES = STAR + f"""
+SELECT t.datacompleta, o.nomeporto, b.nomebarco, c.nomecondutor, count(*) AS facts,
+       count(*) FILTER (WHERE idviagens <= (SELECT count(*) FROM erp_viagens)) AS erp_facts,
+       count(*) FILTER (WHERE idviagens > (SELECT count(*) FROM erp_viagens)) AS feed_facts,
+       CAST(sum(receitataxas) AS DECIMAL(20,2)) AS revenue,
+       CAST(sum(receitataxas) - max(receitataxas) AS DECIMAL(20,2)) AS surplus
+FROM {_JOINED}
+WHERE o.nomeporto IS NOT NULL AND b.nomebarco IS NOT NULL AND c.nomecondutor IS NOT NULL
+GROUP BY 1, 2, 3, 4 HAVING count(*) > 1"""
+KPI_FLEET_UTILISATION = STAR + """,
+days AS (
+  SELECT f.barco_idbarco, unnest(generate_series(t.datacompleta - f.numdias + 1, t.datacompleta, INTERVAL 1 DAY)) AS day
+  FROM s_viagens f JOIN s_tempo t ON t.idtempo = f.tempo_idtempo WHERE f.numdias > 0)
+SELECT barco_idbarco, CAST(year(day) AS INTEGER) AS ano, CAST(count(DISTINCT day) AS INTEGER) AS days_at_sea,
+       count(*) AS voyage_days,
+       count(DISTINCT day) / (make_date(year(day) + 1, 1, 1) - make_date(year(day), 1, 1)) AS utilisation
+FROM days GROUP BY barco_idbarco, year(day)"""
+
+
+def _kept(table: str, key: str, columns: str) -> str:
+    return f"(SELECT {key} AS id, max({key}) OVER (PARTITION BY {columns}) AS kept FROM {table})"
+
+
+MERGE_DUPLICATE_MEMBERS = STAR + f"""
+SELECT idviagens, CAST(receitataxas AS DECIMAL(10,2)) AS receitataxas, numcontentores,
+       CAST(teutotal AS DECIMAL(10,2)) AS teutotal, contagemviagens, numdias, tempo_idtempo, o.kept,
+       tipoviagem_idtipoviagem, e.kept, c.kept, b.kept
+FROM s_viagens
+JOIN {_kept("s_origem", "idorigem", "nomeporto, pais")} o ON o.id = localizacaoorigem_idorigem
+JOIN {_kept("s_empresa", "idempresabarco", "nomeempresabarco, paisempresa, emailempresa")} e
+  ON e.id = empresabarco_idempresabarco
+JOIN {_kept("s_condutor", "idcondutor", "nomecondutor, idadecondutor, sexo, tipocertificado")} c
+  ON c.id = condutor_idcondutor
+JOIN {_kept("s_barco", "idbarco", "nomebarco, tipobarco, capacidadeteu")} b ON b.id = barco_idbarco"""
+SOURCE_RECONCILIATION = ERP.rstrip() + """,
+child_rows AS (
+  SELECT 'taxas' AS source, viagem_idviagem AS voyage, valor AS amount FROM taxas
+  UNION ALL SELECT 'contentores', viagem_idviagem, pesocontentor FROM contentores),
+judged AS (
+  SELECT c.*, CASE
+    WHEN voyage IS NULL THEN 'no voyage'
+    WHEN voyage NOT IN (SELECT idviagem FROM viagem) THEN 'unknown voyage'
+    WHEN v.localizacao_idlocalizacao1 IS NULL OR v.localizacao_idlocalizacao1 NOT IN (
+      SELECT idlocalizacao FROM localizacao WHERE contains(lower(cidade), 'figfoz') AND lower(pais) = 'portugal')
+      THEN 'elsewhere'
+    WHEN voyage NOT IN (SELECT idviagem FROM qual) THEN 'not completed'
+    WHEN voyage NOT IN (SELECT idviagem FROM vcomp) THEN 'unknown ship'
+    ELSE 'loaded' END AS outcome
+  FROM child_rows c LEFT JOIN viagem v ON v.idviagem = c.voyage),
+loaded AS (
+  SELECT CAST(sum(receita_eur) AS DECIMAL(22,2)) AS revenue, CAST(sum(peso_total) AS DECIMAL(22,2)) AS weight
+  FROM measures WHERE idviagem IN (SELECT idviagem FROM vcomp))
+SELECT source, outcome, count(*) AS rows, count(*) FILTER (WHERE amount IS NULL) AS null_amounts,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(22,2)) AS amount,
+       CAST(CASE WHEN outcome <> 'loaded' THEN 0 WHEN source = 'taxas' THEN (SELECT revenue FROM loaded)
+            ELSE (SELECT weight FROM loaded) END AS DECIMAL(22,2)) AS mart_amount
+FROM judged GROUP BY 1, 2"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaymart.model import FEED_OPTIONAL_COLUMNS, FEED_SCHEMA, FEED_TEXT_COLUMNS
@@ -35,59 +35,65 @@ def feed_scan(lines: DataFrame) -> DataFrame:
     return numbered.select("ficheiro", "linha", "order_no", *FEED_TEXT_COLUMNS)
 
 
-def read_feed_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Read raw feed files (UTF-8, optional BOM, header line) into feed lines.
-
-    Each file binds its fields by the names in its own header, so files with
-    and without the optional columns mix freely.  ``linha`` is the physical
-    line number, the header being line 1.  Files are split across tasks: the
-    position of a line comes from its split's offset within the file plus its
-    position inside the split.  A field left empty reads as '' and a field
-    the line is too short to hold reads as NULL.  Records must not contain
-    line breaks.
+def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
+    """Raw feed files as numbered text lines (ficheiro, linha, texto), the header being line 1.
+
+    Files are split across tasks: the position of a line comes from its split's
+    offset within the file plus its position inside the split.
     """
     raw = materialize(spark.read.text(path)
                       .select(F.col("_metadata.file_name").alias("ficheiro"),
                               F.col("_metadata.file_block_start").alias("_block"),
-                              F.monotonically_increasing_id().alias("_pos"),
-                              F.regexp_replace("value", "^\ufeff", "").alias("value")), "feed-text")
+                              F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("texto")), "feed-text")
     splits = raw.groupBy("ficheiro", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy("ficheiro").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     splits = splits.select("ficheiro", "_block", "_first",
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    located = raw.join(splits, ["ficheiro", "_block"]).select(
-        "ficheiro", (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).alias("linha"), "value")
-    width = raw.agg(F.max(F.size(F.split("value", re.escape(sep), -1)))).first()[0] or 1
-    positional = ", ".join(f"c{i} STRING" for i in range(width))
-    parsed = located.select(
-        "ficheiro", "linha",
-        F.from_csv("value", positional, {"sep": sep}).alias("f"),
-        F.size(F.split("value", re.escape(sep), -1)).alias("_width"), "value")
-    fields = F.array(*[F.col(f"f.c{i}") for i in range(width)])
-    headers = parsed.where(F.col("linha") == 1).select("ficheiro", fields.alias("_names"))
-    body = parsed.where((F.col("linha") > 1) & (F.col("value") != "")).join(headers, "ficheiro")
-    out = [F.col("ficheiro"), F.col("linha").cast("long")]
+    return raw.join(splits, ["ficheiro", "_block"]).select(
+        "ficheiro", (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).alias("linha"), "texto")
+
+
+def _with_fields(lines: DataFrame, width: int, sep: str) -> DataFrame:
+    """Replace ``texto`` by its fields as an array of ``width`` texts; a quote inside a quoted field is doubled."""
+    names = [f"c{i}" for i in range(width)]
+    parsed = F.from_csv("texto", ", ".join(f"{n} STRING" for n in names),
+                        {"sep": sep, "escape": '"', "maxColumns": str(max(width, 512))})
+    # Parsed in a step of its own, so that each line is parsed once and not once per field.
+    return lines.withColumn("_parsed", parsed).select(
+        *[c for c in lines.columns if c != "texto"], F.array(*[F.col(f"_parsed.{n}") for n in names]).alias("_fields"))
+
+
+def parse_feed_text(text: DataFrame, sep: str = ";") -> tuple[DataFrame, DataFrame]:
+    """Headers (ficheiro, linha, missing) and feed lines of raw text lines (ficheiro, linha, texto).
+
+    The lowest line of a file is its header; a byte order mark before it is
+    dropped, and ``missing`` lists the required columns it lacks.  Fields bind by
+    the exact names in their own file's header, at any position.  An empty field
+    reads as '' and an absent one as NULL; NULL and empty lines are skipped.
+    Records must not contain line breaks.
+    """
+    width = text.agg(F.max(F.size(F.split("texto", re.escape(sep), -1)))).first()[0] or 1
+    first = text.groupBy("ficheiro").agg(F.min(F.struct("linha", "texto")).alias("first"))
+    header = F.regexp_replace(F.coalesce("first.texto", F.lit("")), "^\ufeff", "")
+    heads = materialize(_with_fields(first.select("ficheiro", F.col("first.linha").alias("_head"), header.alias("texto")),
+                                     width, sep).withColumnRenamed("_fields", "_names"), "feed-headers")
+    required = F.array(*[F.lit(c) for c in FEED_TEXT_COLUMNS if c not in FEED_OPTIONAL_COLUMNS])
+    headers = heads.select("ficheiro", F.col("_head").alias("linha"),
+                           F.array_except(required, "_names").alias("missing"))
+    body = _with_fields(
+        text.where(F.col("texto") != "").join(heads, "ficheiro").where(F.col("linha") > F.col("_head"))
+        .select("ficheiro", F.col("linha").cast("long").alias("linha"), "_names",
+                F.size(F.split("texto", re.escape(sep), -1)).alias("_width"), "texto"), width, sep)
+    out = []
     for c in FEED_TEXT_COLUMNS:
-        idx = F.array_position(F.col("_names"), c)
-        present = (idx > 0) & (idx <= F.col("_width"))
-        value = F.when(present, F.coalesce(F.element_at(fields, idx.cast("int")), F.lit("")))
-        out.append(value.alias(c))
-    return body.select(*out)
-
-
-def missing_required_columns(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Files whose header lacks a required column; such a file is rejected whole."""
-    required = [c for c in FEED_TEXT_COLUMNS if c not in FEED_OPTIONAL_COLUMNS]
-    heads = (spark.read.text(path)
-             .select(F.col("_metadata.file_name").alias("ficheiro"),
-                     F.col("_metadata.file_block_start").alias("_block"),
-                     F.monotonically_increasing_id().alias("_pos"),
-                     F.regexp_replace("value", "^\ufeff", "").alias("value"))
-             .where(F.col("_block") == 0))
-    first = heads.groupBy("ficheiro").agg(F.min_by("value", "_pos").alias("header"))
-    names = F.split("header", sep)
-    missing = F.filter(F.array(*[F.lit(c) for c in required]),
-                       lambda c: ~F.array_contains(names, c))
-    return first.select("ficheiro", missing.alias("missing")).where(F.size("missing") > 0)
+        at = F.array_position("_names", F.lit(c)).cast("int")
+        value = F.coalesce(F.get("_fields", at - 1), F.lit(""))
+        out.append(F.when((at > 0) & (at <= F.col("_width")), value).alias(c))
+    return headers, materialize(body.select("ficheiro", "linha", *out), "feed-lines")
+
+
+def read_feed_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+    """The feed lines of raw feed files (UTF-8, header line first)."""
+    return parse_feed_text(read_feed_text(spark, path), sep)[1]

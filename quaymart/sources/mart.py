@@ -2,21 +2,19 @@
 
 Parquet has no transactions, so a load never rewrites the tables readers
 use.  It writes its tables into a new version folder and checks them there.
-Only when every check passes does it add a commit marker, a one-line JSON
-file naming the folders of each table.  Readers take the marker with the
-highest version, so they see the previous mart or the new one, never a
-mixture, and a run that fails leaves no marker behind.  Appends (a feed file,
-extra facts) reuse the folders of the previous version and add one folder per
-table they grow, so a commit costs the size of its new rows.
+Only when every check passes does it add a commit record naming the folders of
+each table.  Readers take the newest record, so they see the previous mart or
+the new one, never a mixture, and a run that fails leaves no record behind.
+Appends (feed files, extra facts) reuse the folders of the previous version and
+add one folder per table they grow, so a commit costs the size of its new rows.
 """
 
 from __future__ import annotations
 
-import json
+import time
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,15 +22,14 @@ from pyspark.sql import types as T
 from quaymart.model import DECIMAL_LIMITS, MART_SCHEMAS, MART_TABLES, PRIMARY_KEYS, STAGING_SCHEMAS, Star
 from quaymart.operators import checks
 from quaymart.session import run_concurrently
+from quaymart.sources.commits import CommitLog
 
-_MARKER_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("tables", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
-    T.StructField("files", T.ArrayType(T.StringType())),
-    T.StructField("note", T.StringType()),
-    T.StructField("high", T.MapType(T.StringType(), T.LongType())),
-])
-
+_COUNTS = T.MapType(T.StringType(), T.LongType())
+_TEXTS = T.ArrayType(T.StringType())
+_RECORD = (T.StructType().add("number", "long").add("published_at", "long").add("note", "string")
+           .add("tables", T.MapType(T.StringType(), _TEXTS)).add("high", _COUNTS).add("rows", _COUNTS)
+           .add("files", _TEXTS).add("own_files", "string").add("report", "string")
+           .add("orphans", T.ArrayType(T.ArrayType(T.LongType()))))
 
 _TOO_WIDE = "value too large for its declared column"
 
@@ -56,10 +53,18 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 @dataclass
 class Version:
+    """One published version of a mart."""
+
     number: int
-    tables: dict[str, list[str]]
-    files: list[str] = field(default_factory=list)
-    high: dict[str, int] = field(default_factory=dict)   # highest primary key per table
+    published_at: int                # microseconds since 1970
+    note: str
+    tables: dict[str, list[str]]     # folders of each table
+    high: dict[str, int]             # highest primary key of each table
+    rows: dict[str, int]             # row count of each table
+    files: list[str] = field(default_factory=list)  # folders naming the feed files in the facts
+    own_files: str | None = None     # the one of them that this version added
+    report: str | None = None        # folder of the load's own report
+    orphans: list[list[int]] = field(default_factory=list)  # fact id ranges that may hold orphans
 
 
 class MartStore:
@@ -68,118 +73,114 @@ class MartStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.log = CommitLog(spark, f"{self.root}/commits", _RECORD)
 
     # ------------------------------------------------------------ reading
 
     def current(self) -> Version | None:
-        """The published version, or None before the first publish.
+        """The published version, or None before the first publish."""
+        row = self.log.latest()
+        return None if row is None else Version(**row.asDict())
 
-        Marker files are only listed (their paths carry the version number);
-        just the newest one is read, however many commits there have been.
-        """
-        try:
-            listing = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                       .option("pathGlobFilter", "*.txt").load(f"{self.root}/commits").select("path"))
-            newest = listing.agg(F.max("path").alias("path")).first()["path"]
-        except AnalysisException:
-            return None
-        if newest is None:
-            return None
-        row = self.spark.read.schema(_MARKER_SCHEMA).json(newest).first()
-        if row is None:
-            return None
-        return Version(int(row["version"]), {k: list(v) for k, v in row["tables"].items()},
-                       list(row["files"] or []), dict(row["high"] or {}))
-
-    def read_table(self, name: str, version: Version | None = None) -> DataFrame:
-        version = version or self.current()
+    def _published(self) -> Version:
+        version = self.current()
         if version is None:
             raise LookupError(f"no published mart under {self.root}")
-        return self.spark.read.schema(MART_SCHEMAS[name]).parquet(*version.tables[name])
+        return version
 
     def read(self, version: Version | None = None) -> Star:
-        """The seven tables of the published version, with the declared schemas."""
-        version = version or self.current()
-        if version is None:
-            raise LookupError(f"no published mart under {self.root}")
-        star = Star(**{name: self.read_table(name, version) for name in MART_TABLES})
-        star.committed_files = list(version.files)
-        return star
+        """The seven tables of a version (default: the current one), with the declared schemas."""
+        version = version or self._published()
+        return Star(**{name: self.spark.read.schema(MART_SCHEMAS[name]).parquet(*version.tables[name])
+                       for name in MART_TABLES})
+
+    def committed_files(self) -> DataFrame:
+        """Names of the feed files whose lines are in the current facts."""
+        version = self.current()
+        if version is None or not version.files:
+            return self.spark.createDataFrame([], "ficheiro string")
+        return self.spark.read.parquet(*version.files).select("ficheiro").distinct()
+
+    def report(self) -> DataFrame | None:
+        """What the load of the current version reported."""
+        version = self._published()
+        return None if version.report is None else self.spark.read.parquet(version.report)
+
+    def accepted_orphans(self) -> DataFrame:
+        """Facts of the current version that were let in although a key matches no member."""
+        version = self._published()
+        star = self.read(version)
+        allowed = star.viagens.where(checks.in_ranges("idviagens", version.orphans))
+        return checks.orphan_flag(allowed, star).where("orphan").drop("orphan")
 
     # ------------------------------------------------------------ writing
 
-    def publish(self, replace: dict[str, DataFrame] | None = None,
-                append: dict[str, DataFrame] | None = None, files: list[str] | None = None,
-                fk_checked_up_to: int | None = None, note: str = "") -> Version:
+    def publish(self, replace: dict[str, DataFrame] | None = None, append: dict[str, DataFrame] | None = None,
+                files: DataFrame | None = None, report: DataFrame | None = None,
+                orphans_above: int | None = None, same_facts: bool = False, note: str = "") -> Version:
         """Write a new version, check it and make it current.
 
         ``replace`` tables are written whole; ``append`` tables are written as
         a new folder added to the previous version's folders; tables in
-        neither keep the previous version's folders.  ``files`` is added to
-        the record of committed feed files.  Foreign keys are checked for
-        facts up to id ``fk_checked_up_to`` when given (rows above it may be
-        orphans by design), otherwise for all facts.  Raises
+        neither keep the previous version's folders.  ``files`` (ficheiro) names
+        the feed files that the new facts come from, and ``report`` is kept with
+        the version.  Facts with an id above ``orphans_above`` may be orphans;
+        later checks remember that.  ``same_facts`` says that replaced facts are
+        the earlier ones rewritten, so what is known of them stays.  Raises
         :class:`quaymart.operators.checks.CheckFailed` and leaves the current
         version in place when a check fails.
         """
-        replace = replace or {}
-        append = append or {}
+        replace, append = replace or {}, append or {}
+        writes = {**replace, **append}
         base = self.current()
-        number = (base.number if base else 0) + 1
-        folder = f"{self.root}/versions/v{number:010d}-{uuid.uuid4().hex[:8]}"
-        tables: dict[str, list[str]] = {}
-        writes = {}
+        number = base.number + 1 if base else 1
+        label = f"v{number:010d}-{uuid.uuid4().hex[:8]}"
+        tables = {name: list(base.tables[name]) if base and name not in replace else [] for name in MART_TABLES}
         for name in MART_TABLES:
-            if name in replace:
-                tables[name] = []
-                writes[name] = replace[name]
-            elif base is None:
-                if name not in append:
-                    raise ValueError(f"first version needs table {name}")
-                tables[name] = []
-                writes[name] = append[name]
-            else:
-                tables[name] = list(base.tables[name])
-                if name in append:
-                    writes[name] = append[name]
+            if name in writes:
+                tables[name].append(f"{self.root}/versions/{label}/{name}")
+            elif not tables[name]:
+                raise ValueError(f"first version needs table {name}")
+        outputs = [(conform(df, name), tables[name][-1]) for name, df in writes.items()]
+        own_files = report_folder = None
+        if files is not None:
+            own_files = f"{self.root}/feed_files/{label}"
+            outputs.append((files.select(F.lit(number).cast("long").alias("number"), "ficheiro"), own_files))
+        if report is not None:
+            report_folder = f"{self.root}/reports/{label}"
+            outputs.append((report, report_folder))
         try:
             # The tables are written side by side; none depends on another.
-            paths = run_concurrently(*[
-                (lambda n=name, df=df: self._write(df, n, folder)) for name, df in writes.items()])
-            for name, path in zip(writes, paths):
-                tables[name].append(path)
+            run_concurrently(*[lambda df=df, path=path: df.write.parquet(path) for df, path in outputs])
         except Exception as err:
-            if _TOO_WIDE not in str(err):
-                raise
-            rows = checks.column_limit_rows({**replace, **append}).limit(20).collect()
-            raise checks.CheckFailed("column_limits", [r.asDict() for r in rows]) from None
-        # Replaced facts no longer hold the files that were folded into them.
-        kept = base.files if base and "viagens" not in replace else []
-        committed = list(kept) + list(files or [])
-        version = Version(number, tables, committed)
+            if _TOO_WIDE in str(err):
+                checks.stop_on([("column_limits", checks.column_limit_rows(writes))])
+            raise
+        added = {name: self.spark.read.schema(MART_SCHEMAS[name]).parquet(tables[name][-1]) for name in writes}
+        sizes = checks.table_sizes(added)
+        high = {name: sizes[name][1] if name in sizes else 0 for name in MART_TABLES}
+        rows = {name: sizes[name][0] if name in sizes else 0 for name in MART_TABLES}
+        for name in MART_TABLES:
+            if base and name not in replace:
+                high[name] = max(high[name], base.high[name])
+                rows[name] += base.rows[name]
+        # Newly loaded facts do not hold the files that were folded into the replaced ones.
+        known = base if base and ("viagens" not in replace or same_facts) else None
+        orphans = list(known.orphans) if known else []
+        if orphans_above is not None:
+            orphans.append([orphans_above + 1, high["viagens"]])
+        version = Version(
+            number, max(time.time_ns() // 1000, base.published_at if base else 0), note, tables, high, rows,
+            (known.files if known else []) + ([own_files] if own_files else []), own_files, report_folder, orphans)
         star = self.read(version)
-        if base is not None and not replace and base.high:
+        if base and not replace:
             # Only rows were added: checking the added rows is enough, so a
             # commit costs the size of its delta, not the size of the mart.
-            added = {name: self.spark.read.schema(MART_SCHEMAS[name]).parquet(tables[name][-1])
-                     for name in writes}
-            checks.enforce_appended(star, added, base.high, foreign_keys=fk_checked_up_to is None)
-            highs = checks.highest_keys(added)
-            version.high = {name: max(base.high.get(name, 0), highs.get(name, 0)) for name in MART_TABLES}
+            checks.enforce_appended(star, added, base.high, foreign_keys=orphans_above is None)
         else:
-            if fk_checked_up_to is not None:
-                checks.enforce(star, foreign_keys=False)
-                scoped = star.with_tables(viagens=star.viagens.where(F.col("idviagens") <= fk_checked_up_to))
-                bad = checks.check_foreign_keys(scoped).limit(20).collect()
-                if bad:
-                    raise checks.CheckFailed("foreign_keys", [r.asDict() for r in bad])
-            else:
-                checks.enforce(star)
-            version.high = checks.highest_keys(star.tables())
-        marker = json.dumps({"version": number, "tables": tables, "files": committed, "note": note,
-                             "high": version.high})
-        (self.spark.createDataFrame([(marker,)], "value string").coalesce(1)
-         .write.mode("errorifexists").text(f"{self.root}/commits/v{number:010d}"))
+            checks.enforce(star, orphans)
+        version.published_at = max(time.time_ns() // 1000, version.published_at)
+        self.log.add(number, asdict(version))
         return version
 
     def compact(self, note: str = "compaction") -> Version:
@@ -189,54 +190,81 @@ class MartStore:
         commits, compacting keeps reads to a few large files.  Old versions
         stay on disk untouched.
         """
-        star = self.read()
-        return self.publish(replace=star.tables(), files=star.committed_files, note=note)
+        return self.publish(replace=self.read().tables(), same_facts=True, note=note)
 
-    @staticmethod
-    def _write(df: DataFrame, name: str, folder: str) -> str:
-        path = f"{folder}/{name}"
-        conform(df, name).write.mode("errorifexists").parquet(path)
-        return path
+    def clone(self, root: str) -> MartStore:
+        """A new mart under ``root`` that starts from this one's current tables without copying them."""
+        other, version = MartStore(self.spark, root), self._published()
+        version.number, version.own_files, version.note = 1, None, f"clone of {self.root}"
+        other.log.add(1, asdict(version))
+        return other
 
     # ------------------------------------------------------------ summaries
 
-    def scan(self) -> DataFrame:
-        """Rows and highest key of each table of the current version."""
-        star = self.read()
-        parts = []
+    def history(self) -> DataFrame:
+        """Every published version: time, note, the feed files it committed and the rows of each table."""
+        log = self.log.records()
+        folders = [r["own_files"] for r in log.where("own_files IS NOT NULL").select("own_files").collect()]
+        files = (self.spark.read.parquet(*folders) if folders
+                 else self.spark.createDataFrame([], "number long, ficheiro string"))
+        named = files.groupBy("number").agg(F.sort_array(F.collect_set("ficheiro")).alias("feed_files"))
+        return log.join(named, "number", "left").select(
+            F.col("number").alias("version_no"), F.timestamp_micros("published_at").alias("published_at"), "note",
+            F.coalesce("feed_files", F.array().cast("array<string>")).alias("feed_files"),
+            *[F.col("rows")[name].alias(name) for name in (
+                "tempo", "localizacaoorigem", "barco", "condutor", "empresabarco", "tipoviagem", "viagens")])
+
+    def _each(self, *measures: tuple[str, object]) -> DataFrame:
+        """One row per table of the current version; a measure may be a function of the table's name."""
+        star, out = self.read(), None
         for name in MART_TABLES:
-            key = PRIMARY_KEYS[name]
-            parts.append(star.table(name).agg(
-                F.count(F.lit(1)).alias("rows"), F.max(key).cast("long").alias("max_id"))
-                .select(F.lit(name).alias("mart_table"), "rows", "max_id"))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+            part = star.table(name).agg(*[m(name).alias(label) for label, m in measures]).select(
+                F.lit(name).alias("mart_table"), *[label for label, _ in measures])
+            out = part if out is None else out.unionByName(part)
         return out
 
+    def scan(self) -> DataFrame:
+        """Rows and highest key of each table of the current version."""
+        return self._each(("rows", lambda name: F.count(F.lit(1))),
+                          ("max_id", lambda name: F.max(PRIMARY_KEYS[name]).cast("long")))
+
     def shape(self) -> DataFrame:
         """Rows and declared column count of each table of the current version."""
-        star = self.read()
-        parts = [star.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("mart_table"), "rows", F.lit(len(MART_SCHEMAS[name].fields)).alias("cols"))
-            for name in MART_TABLES]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return self._each(("rows", lambda name: F.count(F.lit(1))),
+                          ("cols", lambda name: F.max(F.lit(len(MART_SCHEMAS[name].fields)))))
 
 
-def write_staging(spark: SparkSession, root: str, staged: dict[str, DataFrame]) -> DataFrame:
-    """Replace the staging tables under ``root`` and return their row counts read back."""
-    parts = []
-    for name, schema in STAGING_SCHEMAS.items():
-        df = staged[name].select([F.col(f.name).cast(f.dataType) for f in schema.fields])
-        path = f"{root.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        back = spark.read.schema(schema).parquet(path)
-        parts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("staging_table"), "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+# ---------------------------------------------------------------- staging
+
+_STAGED = T.StructType().add("number", "long").add("folder", "string")
+
+
+def write_staging(spark: SparkSession, root: str, staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replace the staging tables of ``root``; returns them as read back.
+
+    Each snapshot has its own folder, and a record switches readers to it once
+    all seven tables are written.
+    """
+    log, folder = CommitLog(spark, f"{root.rstrip('/')}/current", _STAGED), f"{root.rstrip('/')}/{uuid.uuid4().hex}"
+    last = log.latest()
+    run_concurrently(*[
+        lambda name=name, schema=schema: staged[name].select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+        .write.parquet(f"{folder}/{name}") for name, schema in STAGING_SCHEMAS.items()])
+    number = last["number"] + 1 if last else 1
+    log.add(number, {"number": number, "folder": folder})
+    return read_staging(spark, root)
+
+
+def read_staging(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The staging tables last written under ``root``."""
+    folder = CommitLog(spark, f"{root.rstrip('/')}/current", _STAGED).latest()["folder"]
+    return {name: spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in STAGING_SCHEMAS.items()}
+
+
+def staging_counts(staged: dict[str, DataFrame]) -> DataFrame:
+    """Rows of each staging table."""
+    out = None
+    for name, df in staged.items():
+        part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("staging_table"), "rows")
+        out = part if out is None else out.unionByName(part)
     return out

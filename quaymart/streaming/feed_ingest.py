@@ -23,7 +23,7 @@ from quaymart.plans.build import load_feed
 from quaymart.sources.mart import MartStore
 
 
-def feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1000) -> DataFrame:
     """Landed feed files (Parquet, one per feed file) as a stream of lines."""
     return (spark.readStream.schema(FEED_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
@@ -31,12 +31,16 @@ def feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
 
 
 def start_feed_ingest(spark: SparkSession, store: MartStore, landing: str, checkpoint: str,
-                      quarantine: str | None = None, files_per_batch: int = 1,
+                      files_per_batch: int = 1000,
                       available_now: bool = True, s: PortSettings = DEFAULTS) -> StreamingQuery:
-    """Start folding landed feed files into ``store``; returns the running query."""
+    """Start folding landed feed files into ``store``; returns the running query.
+
+    A batch commits many whole files at once.  Ids follow file names within a
+    batch, so a file should not land before one of a lesser name is complete.
+    """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        load_feed(store, batch, s, quarantine=quarantine)
+        load_feed(store, batch, s, resume=True)
 
     writer = (feed_stream(spark, landing, files_per_batch).writeStream
               .foreachBatch(commit)

@@ -52,6 +52,14 @@ PAIRS = {
     "load_feed": (jobs.load_feed, S.LOAD_FEED),
     "build_mart": (jobs.build_mart, S.BUILD_MART),
     "build_mart_as_written": (jobs.build_mart_as_written, S.BUILD_MART_AS_WRITTEN),
+    "append_extra_facts": (jobs.append_extra_facts, S.APPEND_EXTRA_FACTS),
+    "merge_duplicate_members": (jobs.merge_duplicate_members, S.MERGE_DUPLICATE_MEMBERS),
+    "source_reconciliation": (jobs.source_reconciliation, S.SOURCE_RECONCILIATION),
+    "double_counted_voyages": (jobs.double_counted_voyages, S.DOUBLE_COUNTED_VOYAGES),
+    "kpi_fleet_utilisation": (jobs.kpi_fleet_utilisation, S.KPI_FLEET_UTILISATION),
+    "quarantine_report": (jobs.quarantine_report, S.QUARANTINE_REPORT),
+    "stream_kpi_revenue_by_origin_country": (jobs.stream_kpi_revenue_by_origin_country,
+                                             S.KPI_REVENUE_BY_ORIGIN_COUNTRY),
     "mart_scan": (jobs.mart_scan, S.MART_SCAN),
     "publish_mart": (jobs.publish_mart, S.PUBLISH_MART),
     "star_join": (jobs.star_join, S.STAR_JOIN),
@@ -103,16 +111,6 @@ def test_integrity_report_sums_the_checks(spark, small_root):
     assert report["unique_keys"]["offending"] == 0 and report["unique_keys"]["passed"]
 
 
-def test_extra_facts_are_numbered_after_the_mart(spark, small_root, small_duck):
-    added = jobs.append_extra_facts(spark, small_root).collect()
-    top = small_duck.execute("SELECT count(*) FROM viagens_extra").fetchone()[0]
-    high = len(small_duck.execute(S.LOAD_FEED).fetchall())
-    assert len(added) == top
-    assert sorted(r["idviagens"] for r in added) == list(range(high + 1, high + top + 1))
-    orphans = small_duck.execute(S.CHECK_FOREIGN_KEYS).fetchall()
-    assert any(r["orphan"] for r in added) == bool(orphans)
-
-
 def test_approximate_figures_stay_within_bounds(spark, small_root, small_duck):
     star_sql = S.STAR + """
         SELECT o.pais, count(*) AS n, count(DISTINCT f.barco_idbarco) AS ships,
@@ -137,12 +135,12 @@ def test_approximate_figures_stay_within_bounds(spark, small_root, small_duck):
 def test_staging_written_twice_leaves_one_copy(spark, small_root):
     from quaymart.plans import build as B
     from quaymart.session import scratch_path
-    from quaymart.sources.mart import write_staging
+    from quaymart.sources.mart import read_staging, staging_counts, write_staging
     staged = B.extract_erp(jobs._erp(spark, small_root)).staging()
     root = scratch_path(spark, "staging-twice")
-    once = sorted(write_staging(spark, root, staged).collect())
-    twice = sorted(write_staging(spark, root, staged).collect())
-    assert once == twice
-    facts = spark.read.parquet(f"{root}/stg_fact_viagens")
+    once = sorted(staging_counts(write_staging(spark, root, staged)).collect())
+    twice = sorted(staging_counts(write_staging(spark, root, staged)).collect())
+    assert once == twice == sorted(staging_counts(read_staging(spark, root)).collect())
+    facts = read_staging(spark, root)["stg_fact_viagens"]
     assert facts.count() == dict(once)["stg_fact_viagens"]
     assert [f.name for f in facts.schema.fields][:2] == ["fk_barco", "fk_origem"]

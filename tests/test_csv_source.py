@@ -4,7 +4,7 @@ import os
 import tempfile
 
 from quaymart.plans.feed import file_verdicts
-from quaymart.sources.feed import missing_required_columns, read_feed_csv
+from quaymart.sources.feed import parse_feed_text, read_feed_csv, read_feed_text
 
 HEADER = ("nomecondutor;idadecondutor;sexo;certificacao;nomebarco;tipobarco;capacidadeteu;cidade_origem;"
           "pais_origem;cidade_destino;pais_destino;datapartida;datachegada;taxa;numerocontentares;peso")
@@ -36,16 +36,20 @@ def test_files_bind_by_their_own_header(spark):
     b2 = rows[("b.csv", 2)]
     assert (b2["nomecondutor"], b2["idadecondutor"], b2["peso"], b2["numerocontentares"]) == ("Eva Reis", "35", None, None)
     assert rows[("b.csv", 4)]["nomebarco"] == "Boreal"
-    assert file_verdicts(lines) == (["a.csv", "b.csv"], [])
-    assert missing_required_columns(spark, folder).count() == 0
+    assert sorted((r["ficheiro"], r["status"]) for r in file_verdicts(lines).collect()) == [
+        ("a.csv", "accepted"), ("b.csv", "accepted")]
+    assert {r["ficheiro"]: r["missing"] for r in parse_feed_text(read_feed_text(spark, folder))[0].collect()} == {
+        "a.csv": [], "b.csv": []}
 
 
 def test_a_file_missing_a_required_column_is_named(spark):
     folder = tempfile.mkdtemp(prefix="feed-csv-", dir="/tmp")
-    cols = [c for c in HEADER.split(";") if c != "taxa"]
+    cols = [c for c in HEADER.split(";") if c not in ("sexo", "taxa")]
     write(folder, "c.csv", ";".join(cols) + "\n" + ";".join("x" for _ in cols) + "\n")
-    rows = missing_required_columns(spark, folder).collect()
-    assert [(r["ficheiro"], r["missing"]) for r in rows] == [("c.csv", ["taxa"])]
+    headers, lines = parse_feed_text(read_feed_text(spark, folder))
+    assert [(r["ficheiro"], r["missing"]) for r in headers.collect()] == [("c.csv", ["sexo"])]
+    assert [(r["status"], r["missing"], r["facts"]) for r in file_verdicts(lines, headers).collect()] == [
+        ("refused", "sexo", 0)]
 
 
 def test_columns_bind_at_any_width(spark):
@@ -56,3 +60,17 @@ def test_columns_bind_at_any_width(spark):
           + "Rui Lopes;40;M;Mestre;Aurora;Carga;500;Vigo;Espanha;FigueiraDaFoz;Portugal;;01/07/2024;9,50;4;12,5\n")
     row = read_feed_csv(spark, folder).first()
     assert (row["nomecondutor"], row["taxa"], row["numerocontentares"], row["peso"]) == ("Rui Lopes", "9,50", "4", "12,5")
+
+
+def test_quoted_fields_and_files_with_only_a_header(spark):
+    # Made-up lines: a quoted separator, a doubled quote, an empty and a missing line.
+    text = spark.createDataFrame(
+        [("e.csv", 1, "\ufeff" + HEADER), ("e.csv", 2, None), ("e.csv", 3, ""),
+         ("e.csv", 4, '"Lopes; Rui";40;M;"dito ""Mestre""";Aurora'), ("f.csv", 1, HEADER)],
+        "ficheiro string, linha long, texto string")
+    headers, lines = parse_feed_text(text)
+    row, = lines.collect()
+    assert (row["linha"], row["nomecondutor"], row["certificacao"], row["nomebarco"]) == (
+        4, "Lopes; Rui", 'dito "Mestre"', "Aurora")
+    assert sorted((r["ficheiro"], r["status"], r["lines"]) for r in file_verdicts(lines, headers).collect()) == [
+        ("e.csv", "accepted", 1), ("f.csv", "accepted", 0)]

@@ -9,14 +9,26 @@ from pyspark.sql import functions as F
 from quaymart.operators import checks
 from quaymart.plans import build as B
 from quaymart.plans.erp import LoadBlocked
+from quaymart.plans.feed import read_quarantine
+from quaymart.plans.kpis import revenue_by_origin_country
 from quaymart.session import scratch_path
+from quaymart.sources.commits import NumberTaken
 from quaymart.sources.mart import MartStore
+from quaymart.streaming.revenue import read_revenue, start_revenue_by_country
 
 FACT_KEYS = ["receitataxas", "numcontentores", "teutotal", "numdias", "tempo_idtempo",
              "localizacaoorigem_idorigem", "tipoviagem_idtipoviagem", "empresabarco_idempresabarco",
              "condutor_idcondutor", "barco_idbarco"]
 
 
+def names(files):
+    return sorted(r["ficheiro"] for r in files.collect())
+
+
+def refused(fold):
+    return names(fold.report.where("status = 'refused'"))
+
+
 def facts_by_id(star):
     return {r["idviagens"]: tuple(r[c] for c in FACT_KEYS) for r in star.viagens.collect()}
 
@@ -75,7 +87,7 @@ def test_a_bad_age_on_a_kept_line_rejects_the_whole_file(spark):
     lines = list(golden.FEED_LINES)
     lines[3] = lines[3].replace("figueiradafoz", "FigueiraDaFoz")
     fold = B.feed_star(golden.erp_frames(spark), golden.feed_frame(spark, golden.feed_rows(lines)))
-    assert fold.files == [] and fold.rejected == ["viagens_a.csv"]
+    assert names(fold.files) == [] and refused(fold) == ["viagens_a.csv"]
     assert fold.star.viagens.count() == 2
     assert fold.star.empresabarco.count() == 1 and fold.star.tipoviagem.count() == 2
 
@@ -85,7 +97,7 @@ def test_each_file_stands_alone(spark):
     bad[3] = bad[3].replace("figueiradafoz", "FigueiraDaFoz")
     rows = golden.feed_rows(bad, "viagens_b.csv") + golden.feed_rows(golden.FEED_LINES, "viagens_a.csv")
     fold = B.feed_star(golden.erp_frames(spark), golden.feed_frame(spark, rows))
-    assert fold.files == ["viagens_a.csv"] and fold.rejected == ["viagens_b.csv"]
+    assert names(fold.files) == ["viagens_a.csv"] and refused(fold) == ["viagens_b.csv"]
     assert fold.star.viagens.count() == 4
 
 
@@ -93,7 +105,7 @@ def test_null_arrival_date_blocks_the_erp_load(spark):
     voyages = golden.ERP_ROWS["viagem"] + [(14, None, None, "Comercial", "CONCLUIDA", 1, 1, 1, 2)]
     with pytest.raises(LoadBlocked) as err:
         B.erp_star(golden.erp_frames(spark, {"viagem": voyages}))
-    assert [r["idviagem"] for r in err.value.rows] == [14]
+    assert [r["idviagem"] for r in err.value.rows.collect()] == [14]
 
 
 def _publish(spark, erp):
@@ -134,14 +146,16 @@ def test_duplicate_member_ids_are_caught(spark):
     assert [(r["mart_table"], r["id"], r["occurrences"]) for r in rows] == [("barco", 1, 2)]
 
 
-def test_loading_a_file_again_is_skipped_by_the_commit_record(spark):
+def test_a_resumed_load_skips_committed_files_and_a_plain_one_adds_them_again(spark):
     store = MartStore(spark, scratch_path(spark, "golden-twice"))
     erp = golden.erp_frames(spark)
     B.load_erp(store, erp)
     B.load_feed(store, golden.feed_frame(spark))
-    B.load_feed(store, golden.feed_frame(spark))
+    B.load_feed(store, golden.feed_frame(spark), resume=True)
     assert store.read().viagens.count() == 4
-    assert store.current().files == ["viagens_a.csv"]
+    B.load_feed(store, golden.feed_frame(spark))
+    assert store.read().viagens.count() == 6 and store.read().condutor.count() == 3
+    assert names(store.committed_files()) == ["viagens_a.csv"]
 
 
 def test_upsert_is_idempotent(spark, folds):
@@ -175,14 +189,14 @@ def test_compaction_keeps_the_rows(spark):
     store.compact()
     assert len(store.current().tables["viagens"]) == 1
     assert sorted(store.read().viagens.collect()) == before
-    assert store.current().files == ["viagens_a.csv"]
+    assert names(store.committed_files()) == ["viagens_a.csv"]
 
 
 def test_feed_load_reports_members_and_facts_per_file(folds):
-    rows = [r.asDict() for r in folds[0].report.collect()]
-    assert rows == [{"ficheiro": "viagens_a.csv", "drivers": 2, "ships": 2, "origins": 1, "dates": 1, "facts": 2}]
-    written = [r.asDict() for r in folds[1].report.collect()]
-    assert written[0]["origins"] == 2
+    report = {"ficheiro": "viagens_a.csv", "status": "accepted", "missing": "", "lines": 4, "facts": 2,
+              "new_drivers": 2, "new_ships": 2, "new_origins": 1, "new_dates": 1}
+    assert [r.asDict() for r in folds[0].report.collect()] == [report]
+    assert [r.asDict() for r in folds[1].report.collect()] == [report | {"new_origins": 2}]
 
 
 def test_feed_returns_after_a_full_reload(spark):
@@ -191,3 +205,65 @@ def test_feed_returns_after_a_full_reload(spark):
         B.load_erp(store, golden.erp_frames(spark))
         B.load_feed(store, golden.feed_frame(spark))
         assert store.read().viagens.count() == 4
+
+
+def test_loads_keep_staging_reports_and_quarantine(spark):
+    store = MartStore(spark, scratch_path(spark, "golden-reports"))
+    B.load_erp(store, golden.erp_frames(spark))
+    counts = {r["staging_table"]: r["rows"] for r in store.report().collect()}
+    assert counts == {"stg_barco": 2, "stg_localizacao": 2, "stg_empresa": 1, "stg_condutor": 1,
+                      "stg_tipo_viagem": 2, "stg_tempo": 2, "stg_fact_viagens": 2}
+    bad = list(golden.FEED_LINES)
+    bad[3] = bad[3].replace("figueiradafoz", "FigueiraDaFoz")
+    rows = golden.feed_rows(bad, "viagens_b.csv") + golden.feed_rows()
+    for _ in range(2):  # a file refused twice is in the quarantine once
+        B.load_feed(store, golden.feed_frame(spark, rows), resume=True)
+    assert [tuple(r) for r in read_quarantine(spark, f"{store.root}/quarantine").collect()] == [
+        ("viagens_b.csv", 5, "idadecondutor", "abc")]
+    history = {r["version_no"]: r for r in store.history().collect()}
+    assert [(n, history[n]["feed_files"], history[n]["viagens"]) for n in sorted(history)] == [
+        (1, [], 2), (2, ["viagens_a.csv"], 4)]
+    assert history[1]["published_at"] <= history[2]["published_at"]
+
+
+def test_a_mart_with_accepted_orphans_can_be_compacted_and_loaded_again(spark):
+    store = MartStore(spark, scratch_path(spark, "golden-orphans"))
+    B.load_erp(store, golden.erp_frames(spark))
+    extra = store.read().viagens.drop("idviagens").withColumn("barco_idbarco", F.when(F.col("numdias") == 5, -1).otherwise(1))
+    added = {r["idviagens"]: (r["barco_idbarco"], r["orphan"]) for r in B.load_extra(store, extra).collect()}
+    assert sorted(added) == [3, 4] and sorted(added.values()) == [(-1, True), (1, False)]
+    store.compact()
+    B.load_erp(store, golden.erp_frames(spark), full_reload=False)
+    assert store.read().viagens.count() == 6
+    assert [r["barco_idbarco"] for r in store.accepted_orphans().collect()] == [-1]
+
+
+def test_revenue_stream_follows_new_origins_and_reloads(spark):
+    store = MartStore(spark, scratch_path(spark, "golden-stream"))
+    output, checkpoint = scratch_path(spark, "revenue"), scratch_path(spark, "stream")
+    more = golden.feed_rows([golden.FEED_LINES[0].replace("Vigo;Espanha", "Cork;Irlanda")], "viagens_c.csv")
+    for step in (lambda: B.load_erp(store, golden.erp_frames(spark)),
+                 lambda: B.load_feed(store, golden.feed_frame(spark, more)),  # brings a port of a new country
+                 lambda: B.load_erp(store, golden.erp_frames(spark))):
+        step()
+        start_revenue_by_country(store, output, checkpoint).awaitTermination()
+        assert sorted(read_revenue(spark, output).collect()) == sorted(revenue_by_origin_country(store.read()).collect())
+
+
+def test_merging_members_twice_changes_nothing_more(spark):
+    ships = golden.ERP_ROWS["barco"] + [(7, *golden.ERP_ROWS["barco"][1][1:])]
+    store = MartStore(spark, scratch_path(spark, "golden-merge"))
+    B.load_erp(store, golden.erp_frames(spark, {"barco": ships}))
+    once = B.merge_duplicate_members(store)
+    assert [tuple(r) for r in store.report().collect()] == [("barco", 2, 7, 2)]
+    assert sorted(r["barco_idbarco"] for r in once.viagens.collect()) == [1, 7]
+    assert sorted(r["idbarco"] for r in once.barco.collect()) == [1, 7]
+    assert sorted(B.merge_duplicate_members(store).viagens.collect()) == sorted(once.viagens.collect())
+
+
+def test_a_commit_number_is_taken_once(spark):
+    store = MartStore(spark, scratch_path(spark, "golden-race"))
+    B.load_erp(store, golden.erp_frames(spark))
+    with pytest.raises(NumberTaken):
+        store.log.add(1, {"number": 1})
+    assert store.read().viagens.count() == 2

@@ -28,4 +28,11 @@ def test_erp_load_stops_on_voyages_without_dates(spark, odd):
     assert blockers
     with pytest.raises(LoadBlocked) as err:
         jobs.load_erp(spark, odd)
-    assert {r["idviagem"] for r in err.value.rows} <= blockers
+    assert {r["idviagem"] for r in err.value.rows.collect()} == blockers
+
+
+@pytest.mark.parametrize("name", ["feed_drivers", "feed_ships", "feed_origins", "feed_origins_as_written",
+                                  "feed_dates", "key_high_water", "quarantine_report"])
+def test_feed_members_need_no_loadable_voyages(spark, odd, name):
+    got = getattr(jobs, name)(spark, odd).collect()
+    assert diff(got, duck(odd).execute(getattr(S, name.upper())).fetchall()) == ""
