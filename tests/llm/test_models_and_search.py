@@ -90,3 +90,16 @@ def test_replies_follow_their_quotes(spark):
                    "c": ("a", 2, "b", "Good."), "d": ("a", 3, "c", "Fine."), "f": ("f", 0, None, "Good."),
                    "e": ("e", 0, None, "What?"), "g": ("g", 0, None, ""), None: (None, 0, None, "No id")}
     assert [r["id"] for r in rows if r["conversation_id"] == "a"] == ["a", "b", "c", "d"]
+
+
+def test_whole_quotes_find_their_message(spark):
+    # Made-up mail: every line of c is in an earlier message, and a disclaimer outweighs the words above it.
+    note = "This message is meant for its reader alone and must not be passed on."
+    mail = [("a", 1, f"Minutes attached.\n{note}"), ("b", 2, "Friday works."), ("c", 3, f"Friday works.\n{note}"),
+            ("d", 4, f"Berth nine is free.\n\nCall the pilot.\n{note}"),
+            ("whole", 5, f"> Friday works.\n> {note}\n\nSee you."), ("wrapped", 6, f"> Friday\n> works. {note}\n\nFine."),
+            ("paragraph", 7, f"> Call the pilot.\n> {note}\nDone."), ("lines", 8, f"> Berth nine is free.\n> {note}\nGood."),
+            ("nested", 9, f">> Friday works.\n>> {note}\n> Lost mail\nHm.")]
+    rows = conversations(spark.createDataFrame(mail, "id string, sent int, text string")).collect()
+    assert {r["id"]: r["parent"] for r in rows} == {"a": None, "b": None, "c": None, "d": None, "whole": "c",
+                                                    "wrapped": "c", "paragraph": "d", "lines": "d", "nested": "c"}
