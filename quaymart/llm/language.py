@@ -6,6 +6,9 @@ kernel over presence, not frequency).  A few texts of each language serve as
 landmarks: a text is described by its kernel values with them, and one ridge
 regression per language separates that language from the rest.  Scoring is
 three matrix products for each block of texts.
+
+A very long text has nearly every n-gram of any language, so texts are compared in
+pieces of at most 8 KB, and a text's class values are the mean over all of its pieces.
 """
 
 from __future__ import annotations
@@ -23,14 +26,23 @@ from quaymart.llm.samples import fit, labelled_sample
 from quaymart.llm.texts import blocks
 
 BITS = 13
+PIECE = 8 << 10
 UNKNOWN = "und"
 
 
-def _presence(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
-    """For blocks of texts: first and last row, and 0/1 rows over the hashed n-grams, of unit length."""
-    for a, b, data, offsets in blocks(pc.utf8_lower(texts), 1 << 20):
-        for c in range(0, b - a, 256):
-            d = min(b - a, c + 256)
+def _presence(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For blocks of pieces: the row of each one's text, its share of that text, and its 0/1 row over the hashed
+    n-grams, of unit length.
+
+    The pieces of a text are of equal size, and there is one for an empty text.
+    """
+    for a, b, data, ends in blocks(pc.utf8_lower(texts), 1 << 20):
+        count = np.maximum(-(-np.diff(ends) // PIECE), 1)
+        text = np.repeat(np.arange(b - a), count)
+        nth = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
+        offsets = np.r_[ends[text] + np.diff(ends)[text] * nth // count[text], ends[-1]]
+        for c in range(0, len(text), 256):
+            d = min(len(text), c + 256)
             part, cuts = data[offsets[c]:offsets[d]].astype(np.uint32), offsets[c:d + 1] - offsets[c]
             row = np.repeat(np.arange(d - c, dtype=np.int64) << BITS, np.diff(cuts))
             seen = np.zeros((d - c) << BITS, np.float32)
@@ -41,7 +53,17 @@ def _presence(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
                 at = (gram * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS)
                 seen[(row[n:] | at)[same]] = 1
             seen = seen.reshape(d - c, 1 << BITS)
-            yield a + c, a + d, seen / np.sqrt(np.maximum(seen.sum(1, keepdims=True), 1))
+            yield a + text[c:d], 1 / count[text[c:d]], seen / np.sqrt(np.maximum(seen.sum(1, keepdims=True), 1))
+
+
+def _mean_products(texts: pa.Array, *factors: np.ndarray) -> np.ndarray:
+    """For each text, the mean over its pieces of their rows times all ``factors``."""
+    out = np.zeros((len(texts), factors[-1].shape[1]))
+    for text, share, rows in _presence(texts):
+        for factor in factors:
+            rows = rows @ factor
+        np.add.at(out, text, rows * share[:, None])
+    return out
 
 
 @dataclass(frozen=True)
@@ -61,10 +83,10 @@ class LanguageModel:
             names = np.array([*self.languages, UNKNOWN], object)
             for texts in arrays:
                 best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
-                for a, b, rows in _presence(texts) if self.languages else ():
-                    value = 8 * ((rows @ self.landmarks.T) @ self.weights)
+                if self.languages and len(texts):
+                    value = 8 * _mean_products(texts, self.landmarks.T, self.weights)
                     value = np.exp(value - value.max(1, keepdims=True))
-                    best[a:b], score[a:b] = value.argmax(1), value.max(1) / value.sum(1)
+                    best, score = value.argmax(1), value.max(1) / value.sum(1)
                 none = ~pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
                 best[none], score[none] = len(names) - 1, 0
                 yield pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)],
@@ -88,8 +110,11 @@ def train_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         # landmarks are spread evenly over the upper half of each language's text lengths
         at = np.concatenate([c[np.unique(np.linspace(0, len(c) // 2, landmarks_per_language).astype(int))
                                .clip(max=len(c) - 1)] for c in chosen])
-        marks = np.concatenate([rows for _, _, rows in _presence(text.take(pa.array(np.unique(at))))])
-        kernel = np.concatenate([rows @ marks.T for _, _, rows in _presence(text)]).astype(float)
+        # of a long text, its first piece is the landmark
+        found = [(row, rows) for row, _, rows in _presence(text.take(pa.array(np.unique(at))))]
+        first = np.unique(np.concatenate([row for row, _ in found]), return_index=True)[1]
+        marks = np.concatenate([rows for _, rows in found])[first]
+        kernel = _mean_products(text, marks.T)
         values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
         kept = values > 1e-6 * values.max()
         root = vectors[:, kept] / np.sqrt(values[kept])

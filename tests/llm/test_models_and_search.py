@@ -63,6 +63,22 @@ def test_language_by_vocabulary(spark):
     assert all(r["p"]["lang"] == (r["lang"] or "und") for r in found)
 
 
+def test_language_of_very_long_texts(spark):
+    # Two invented languages with the same letters, each with its own common and countless rare words.
+    rng = random.Random(4)
+
+    def text(k, size):
+        return " ".join(rng.choice((LEFT, RIGHT)[k]) if rng.random() < 0.6 else
+                        "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(size))
+
+    short = [(i, text(i % 2, 60), str(i % 2)) for i in range(200)]
+    long = [(i, text(i % 2, 200_000), str(i % 2)) for i in range(4)]
+    schema = "doc_id long, text string, lang string"
+    model = train_language(spark.createDataFrame(short, schema))
+    found = spark.createDataFrame(long, schema).select("lang", model.predict("text").alias("p")).collect()
+    assert [r["p"]["lang"] for r in found] == [r["lang"] for r in found]
+
+
 def test_top_k_equals_all_products(spark):
     rng = random.Random(8)
     rows = [(i, [rng.uniform(-1, 1) * (1 + i % 5) for _ in range(24)]) for i in range(300)]
