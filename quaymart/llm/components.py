@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymart.session import materialize
 
 
+def unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the trees of each a and b under their lesser root."""
+    while len(a):
+        a, b = parent[a], parent[b]
+        while not np.array_equal(up := parent[a], a):
+            a = up
+        while not np.array_equal(up := parent[b], b):
+            b = up
+        apart = a != b
+        a, b = np.minimum(a[apart], b[apart]), np.maximum(a[apart], b[apart])
+        np.minimum.at(parent, b, a)
+
+
 def _points_to_least(pairs: DataFrame) -> DataFrame:
     """Each (u, v) with the least v of its u."""
     return pairs.join(pairs.groupBy("u").agg(F.min("v").alias("m")), "u")

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from quaymart.llm.bpe import round_trip
 from quaymart.llm.decontaminate import contamination, is_contaminated
+from quaymart.llm.divergence import source_divergence
 from quaymart.llm.language import train_language
+from quaymart.llm.near_vectors import near_vectors
 from quaymart.llm.quality import train_quality
 from quaymart.llm.repeated_text import find_repeated
 from quaymart.llm.samples import fold
@@ -102,3 +104,15 @@ def repeated_text(spark: SparkSession, root: str) -> DataFrame:
     return find_repeated(_table(spark, root, "documents")).select(
         F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language diverge from each other, and the terms that set each apart."""
+    return source_divergence(_table(spark, root, "documents")).withColumn("rank", F.col("rank").cast("int"))
+
+
+def vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Links and group of every vector whose cosine to others of its label is 0.98 or more; one of each group stays."""
+    found = near_vectors(_table(spark, root, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id",
+                        F.coalesce(F.col("id") == F.col("component_id"), F.lit(False)).alias("kept"))

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.llm.components import components
+from quaymart.llm.components import components, unite
 from quaymart.session import materialize
 
 PIVOTS = np.random.default_rng(64).integers(0, 1 << 63, 12, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -55,19 +55,6 @@ def fingerprint(text: Column | str, words: int = 3) -> Column:
     return F.arrow_udf(fingerprints, "long")(text)
 
 
-def _union(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Join the trees of each a and b under their lesser root."""
-    while len(a):
-        a, b = parent[a], parent[b]
-        while not np.array_equal(up := parent[a], a):
-            a = up
-        while not np.array_equal(up := parent[b], b):
-            b = up
-        apart = a != b
-        a, b = np.minimum(a[apart], b[apart]), np.maximum(a[apart], b[apart])
-        np.minimum.at(parent, b, a)
-
-
 def link_groups(group: np.ndarray, prints: np.ndarray, most: int) -> np.ndarray:
     """For each row, the number of a row of its group that it is linked to through links of its group.
 
@@ -88,7 +75,7 @@ def link_groups(group: np.ndarray, prints: np.ndarray, most: int) -> np.ndarray:
             near = np.abs(table[a, k] - table[b, k]) <= most
             a, b = a[near], b[near]
         near = np.bitwise_count(prints[a] ^ prints[b]) <= most
-        _union(parent, a[near], b[near])
+        unite(parent, a[near], b[near])
         lag += 1
     while (parent[parent] != parent).any():
         parent = parent[parent]
