@@ -114,8 +114,9 @@ def fee_text_value(text: str | Column) -> Column:
 def weight_text_value(text: str | Column) -> Column:
     """Weight written as '12,5' or '12.5', rounded to cents; 0 when unreadable."""
     cleaned = F.replace(F.coalesce(_col(text), F.lit("")), F.lit(","), F.lit("."))
-    value = _number(cleaned, cleaned.rlike(WEIGHT_TEXT), "decimal(24,4)")
-    return F.round(F.coalesce(value, F.lit(Decimal("0")).cast("decimal(24,4)")), 2)
+    # The third decimal alone decides how the second is rounded.
+    value = _number(F.regexp_replace(cleaned, r"(\.\d{3})\d+", "$1"), cleaned.rlike(WEIGHT_TEXT), "decimal(24,3)")
+    return F.round(F.coalesce(value, F.lit(Decimal("0")).cast("decimal(24,3)")), 2)
 
 
 def count_text_value(text: str | Column) -> Column:

@@ -20,12 +20,12 @@ from quaymart.operators import checks as V
 from quaymart.operators import cube as Q
 from quaymart.operators.dimensions import new_members as unseen_members
 from quaymart.operators.dimensions import update_members, upsert_dimension
-from quaymart.operators.keys import high_water
+from quaymart.operators.keys import high_water, sequence_keys
 from quaymart.plans import build as B
 from quaymart.plans import erp as E
 from quaymart.plans import feed as FD
 from quaymart.plans import kpis as K
-from quaymart.session import ensure_checkpoint_dir, scratch_path, shared_root
+from quaymart.session import ensure_checkpoint_dir, run_concurrently, scratch_path, shared_root
 from quaymart.sources.commits import NumberTaken
 from quaymart.sources.erp import erp_scan as scan_summary
 from quaymart.sources.erp import read_erp, read_table
@@ -54,7 +54,7 @@ def _extra(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Part of a stored mart's name; raise it when a load changes what it writes.
-MART_FORMAT = 2
+MART_FORMAT = 3
 
 
 def source_fingerprint(spark: SparkSession, root: str) -> str:
@@ -395,9 +395,9 @@ def feed_facts(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     """Per refused feed file and reason, the reject rows that the quarantine holds and the first of them."""
-    folder = scratch_path(spark, "quarantine")
-    FD.write_quarantine(FD.feed_rejects(_feed(spark, root)), folder)
-    return FD.quarantine_report(FD.read_quarantine(spark, folder))
+    store = _store(spark)
+    B.quarantine_rejects(store, _feed(spark, root))  # the first step of a feed load, before it needs a mart
+    return FD.quarantine_report(FD.read_quarantine(spark, f"{store.root}/quarantine"))
 
 
 def default_members(spark: SparkSession, root: str) -> DataFrame:
@@ -454,16 +454,55 @@ def load_feed(spark: SparkSession, root: str) -> DataFrame:
     return store.read().viagens
 
 
+def _delivery(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Headers and lines of the newer delivery's raw files."""
+    return parse_feed_text(spark.read.schema("ficheiro string, linha long, texto string").parquet(
+        f"{root.rstrip('/')}/feed_entrega.parquet"))
+
+
 def load_feed_delivery(spark: SparkSession, root: str) -> DataFrame:
     """A new delivery of raw feed files loaded onto the mart: what became of each file, and what it added."""
     store = published_mart(spark, root).clone(scratch_path(spark, "mart"))
-    text = spark.read.schema("ficheiro string, linha long, texto string").parquet(
-        f"{root.rstrip('/')}/feed_entrega.parquet")
-    headers, lines = parse_feed_text(text)
+    headers, lines = _delivery(spark, root)
     return B.load_feed(store, lines, headers=headers).report.select(
         "ficheiro", "status", "missing", "lines", "facts", "new_drivers", "new_ships", "new_origins", "new_dates")
 
 
+def load_two_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Every fact, with its members, after two loads that each bring half of a delivery's files at the same time."""
+    store = published_mart(spark, root).clone(scratch_path(spark, "mart"))
+    headers, lines = _delivery(spark, root)
+    place = sequence_keys(headers.select("ficheiro"), ["ficheiro"], "place").where("place % 2 = 1").select("ficheiro")
+    halves = [[df.join(place, "ficheiro", how) for df in (headers, lines)] for how in ("left_semi", "left_anti")]
+    base = store.current()
+    run_concurrently(*[lambda half=half: B.load_feed(store, half[1], headers=half[0], base=base) for half in halves])
+    return _facts_with_members(store.read())
+
+
+def process_cube(spark: SparkSession, root: str) -> DataFrame:
+    """The cube's stored totals after three loads, each of which adds what its own facts contribute."""
+    store = _store(spark)
+    B.load_erp(store, _erp(spark, root))
+    B.load_feed(store, _feed(spark, root))
+    headers, lines = _delivery(spark, root)
+    B.load_feed(store, lines, headers=headers)
+    return store.totals()
+
+
+def clean_mart_versions(spark: SparkSession, root: str) -> DataFrame:
+    """What can still be read of each version after a clean-up that keeps the last two.
+
+    Three loads publish, and a fourth leaves its rows behind when its checks stop it.
+    """
+    store = _store(spark)
+    _three_loads(spark, root, store)
+    try:
+        store.publish(append={"viagens": store.read().viagens}, note="the same ids again")
+    except V.CheckFailed:
+        store.clean(keep=2, grace_seconds=0)
+    return store.stored_versions()
+
+
 def append_extra_facts(spark: SparkSession, root: str) -> DataFrame:
     """The third source's facts appended to the mart, each flagged when a key is an orphan."""
     return B.load_extra(published_mart(spark, root).clone(scratch_path(spark, "mart")), _extra(spark, root))
@@ -477,10 +516,14 @@ def merge_duplicate_members(spark: SparkSession, root: str) -> DataFrame:
 def mart_history(spark: SparkSession, root: str) -> DataFrame:
     """The versions that an ERP load, a feed load and the extra facts publish, one after the other."""
     store = _store(spark)
+    _three_loads(spark, root, store)
+    return store.history()
+
+
+def _three_loads(spark: SparkSession, root: str, store: MartStore) -> None:
     B.load_erp(store, _erp(spark, root))
     B.load_feed(store, _feed(spark, root))
     B.load_extra(store, _extra(spark, root))
-    return store.history()
 
 
 def stream_kpi_revenue_by_origin_country(spark: SparkSession, root: str) -> DataFrame:
@@ -494,9 +537,15 @@ def stream_kpi_revenue_by_origin_country(spark: SparkSession, root: str) -> Data
 
 
 def build_mart(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the mart from the ERP tables, the feed and the extra facts as the next version of its own store."""
-    store = MartStore(spark, f"{_mart_root(spark, root)}-with-extra")
-    return B.build_mart(store, _erp(spark, root), _feed(spark, root), _extra(spark, root)).viagens
+    """Rebuild the mart from the ERP tables, the feed and the extra facts.
+
+    The part that cube queries read is published for them first; the extra facts join a clone of it.
+    """
+    store = MartStore(spark, _mart_root(spark, root))
+    B.build_mart(store, _erp(spark, root), _feed(spark, root))
+    whole = store.clone(scratch_path(spark, "mart"))
+    B.load_extra(whole, _extra(spark, root))
+    return whole.read().viagens
 
 
 def build_mart_as_written(spark: SparkSession, root: str) -> DataFrame:
@@ -566,7 +615,10 @@ STAR_JOIN_ATTRIBUTES = ["datacompleta", "ano", "semestre", "mes", "dia", "nomepo
 
 def star_join(spark: SparkSession, root: str) -> DataFrame:
     """Every fact with the attributes of its six members."""
-    star = mart(spark, root)
+    return _facts_with_members(mart(spark, root))
+
+
+def _facts_with_members(star: Star) -> DataFrame:
     return Q.star_join(star, STAR_JOIN_ATTRIBUTES).select(
         "idviagens", "receitataxas", "numcontentores", "teutotal", "contagemviagens", "numdias",
         *STAR_JOIN_ATTRIBUTES)

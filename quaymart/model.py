@@ -7,7 +7,7 @@ table whose six foreign keys point at them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -176,6 +176,15 @@ FACT_MEASURES: tuple[str, ...] = (
 )
 FACT_COLUMNS: list[str] = [f.name for f in MART_SCHEMAS["viagens"].fields]
 
+# The stored facts lie in a folder for each arrival year.
+ARRIVAL_YEAR = "arrival_year"
+
+# Columns of the totals that every version keeps of its facts, the smallest totals first.
+TOTALS: dict[str, list[str]] = {
+    "months": ["ano", "mes"],
+    "members": ["ano", "mes", "localizacaoorigem_idorigem", "tipoviagem_idtipoviagem"],
+}
+
 # Declared widths of the mart's character columns, in Unicode characters.
 CHAR_LIMITS: dict[tuple[str, str], int] = {
     ("localizacaoorigem", "nomeporto"): 60,
@@ -298,6 +307,9 @@ class Star:
     empresabarco: DataFrame
     tipoviagem: DataFrame
     viagens: DataFrame
+    # Of a published mart: the facts with their arrival year, which they are stored by, and totals of them.
+    facts_by_year: DataFrame | None = None
+    totals: dict[str, DataFrame] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -306,4 +318,4 @@ class Star:
         return {name: self.table(name) for name in MART_TABLES}
 
     def with_tables(self, **tables: DataFrame) -> "Star":
-        return replace(self, **tables)
+        return replace(self, **tables, facts_by_year=None, totals={})

@@ -129,10 +129,14 @@ class CheckFailed(RuntimeError):
         self.check, self.count, self.path, self.rows = check, count, path, rows
 
 
-def stop_on(found: list[tuple[str, DataFrame | None]]) -> None:
-    """Write the offending rows of several checks to the checkpoint folder; raise if there are any."""
-    rows = _union([df.select(F.lit(name).alias("check_name"), F.to_json(F.struct("*")).alias("row"))
-                   for name, df in found if df is not None])
+def stop_on(found: list[tuple[str, DataFrame | None]], rows: DataFrame | None = None) -> None:
+    """Write the offending rows of several checks to the checkpoint folder; raise if there are any.
+
+    ``rows`` (check_name, row) may hold more of them.
+    """
+    parts = [df.select(F.lit(name).alias("check_name"), F.to_json(F.struct("*")).alias("row"))
+             for name, df in found if df is not None]
+    rows = _union(parts + ([rows] if rows is not None else []))
     path = scratch_path(rows.sparkSession, "offending-rows")
     rows.write.parquet(path)
     kept = rows.sparkSession.read.parquet(path)
@@ -142,28 +146,73 @@ def stop_on(found: list[tuple[str, DataFrame | None]]) -> None:
             raise CheckFailed(name, counts[name], path, kept)
 
 
-def enforce(star: Star, orphans: list[list[int]] | None = None) -> None:
-    """Raise :class:`CheckFailed` when a check finds offending rows; facts in ``orphans`` may lack members."""
-    bound = star.with_tables(viagens=star.viagens.where(~in_ranges("idviagens", orphans))) if orphans else star
-    stop_on([("unique_keys", check_unique_keys(star)), ("foreign_keys", check_foreign_keys(bound)),
-             ("not_null", check_not_null(star).where("null_rows > 0")),
-             ("column_limits", check_column_limits(star))])
+def _any(conditions: list[Column]) -> Column:
+    return reduce(lambda a, b: a | b, conditions, F.lit(False))
+
+
+def _key_columns(name: str) -> list[str]:
+    return [PRIMARY_KEYS[name]] + (list(FOREIGN_KEYS) if name == "viagens" else [])
+
+
+def row_metrics(name: str) -> list[Column]:
+    """What a table's rows can show while they are written: their number, highest id, NULL keys and wide values."""
+    wide = [F.char_length(c) > limit for (table, c), limit in CHAR_LIMITS.items() if table == name]
+    wide += [F.abs(c) >= F.lit(bound) for (table, c), bound in DECIMAL_LIMITS.items() if table == name]
+    return [F.count(F.lit(1)).alias("rows"), F.max(F.col(PRIMARY_KEYS[name]).cast("long")).alias("high"),
+            F.count_if(_any([F.col(c).isNull() for c in _key_columns(name)])).alias("null_keys"),
+            F.count_if(_any(wide)).alias("too_wide")]
 
 
-def table_sizes(tables: dict[str, DataFrame]) -> dict[str, tuple[int, int]]:
-    """Rows and highest primary key (0 when empty) of each given table, in one job."""
-    parts = [df.agg(F.count(F.lit(1)).alias("rows"), F.max(F.col(PRIMARY_KEYS[name]).cast("long")).alias("high"))
-             .select(F.lit(name).alias("name"), "rows", "high") for name, df in tables.items()]
-    return {r["name"]: (int(r["rows"]), max(int(r["high"] or 0), 0)) for r in _union(parts).collect()}
+def _row_faults(suspects: dict[str, DataFrame]) -> list[tuple[str, DataFrame | None]]:
+    """Rows of ``suspects`` with NULL keys or values that are too wide."""
+    nulls = [("not_null", rows.where(_any([F.col(c).isNull() for c in _key_columns(name)])))
+             for name, rows in suspects.items()]
+    return [*nulls, ("column_limits", column_limit_rows(suspects))]
+
+
+def _key_faults(star: Star, bound: DataFrame) -> DataFrame:
+    """Repeated primary keys, and keys of the facts in ``bound`` without member, as (check_name, row).
+
+    Members and uses of every key are counted together, so each table is read once.
+    """
+    def keys(table: str, column: str, members: int) -> Column:
+        return F.struct(F.lit(table).alias("mart_table"), F.col(column).cast("long").alias("id"),
+                        F.lit(members).alias("members"), F.lit(1 - members).alias("facts"))
+
+    parts = [star.table(name).select(keys(name, PRIMARY_KEYS[name], 1).alias("k")) for name in FOREIGN_KEYS.values()]
+    if bound is star.viagens:
+        parts.append(bound.select(F.explode(F.array(keys("viagens", "idviagens", 1), *[
+            keys(dim, fk, 0) for fk, dim in FOREIGN_KEYS.items()])).alias("k")))
+    else:
+        parts.append(star.viagens.select(keys("viagens", "idviagens", 1).alias("k")))
+        parts.append(bound.select(F.explode(F.array(*[keys(dim, fk, 0) for fk, dim in FOREIGN_KEYS.items()])).alias("k")))
+    counted = _union(parts).select("k.*").where("id IS NOT NULL").groupBy("mart_table", "id").agg(
+        F.sum("members").alias("members"), F.sum("facts").alias("facts"))
+    column = F.create_map(*[F.lit(x) for fk, dim in FOREIGN_KEYS.items() for x in (dim, fk)])[F.col("mart_table")]
+    return counted.where("members <> 1 AND (members > 1 OR facts > 0)").select(
+        F.when(F.col("members") > 1, "unique_keys").otherwise("foreign_keys").alias("check_name"),
+        F.when(F.col("members") > 1, F.to_json(F.struct("mart_table", "id", F.col("members").alias("occurrences"))))
+        .otherwise(F.to_json(F.struct(column.alias("fk_column"), F.col("id").alias("missing_id"), "facts"))).alias("row"))
+
+
+def enforce(star: Star, orphans: list[list[int]] | None = None, suspects: dict[str, DataFrame] | None = None) -> None:
+    """Raise :class:`CheckFailed` when a check finds offending rows; facts in ``orphans`` may lack members.
+
+    ``suspects`` are the tables that may hold NULL keys or values too wide for their columns (default: all).
+    """
+    bound = star.viagens.where(~in_ranges("idviagens", orphans)) if orphans else star.viagens
+    suspects = star.tables() if suspects is None else suspects
+    stop_on(_row_faults(suspects) if suspects else [], _key_faults(star, bound))
 
 
-def enforce_appended(star: Star, added: dict[str, DataFrame], high: dict[str, int],
-                     foreign_keys: bool = True) -> None:
+def enforce_appended(star: Star, added: dict[str, DataFrame], high: dict[str, int], foreign_keys: bool = True,
+                     suspects: dict[str, DataFrame] | None = None) -> None:
     """Raise :class:`CheckFailed` when rows appended to a checked mart break a check.
 
     The mart before the append passed every check and only grows, so it is
     enough that the added rows have unique, non-NULL keys above the highest
     earlier ones, fit their columns, and (for facts) point at members.
+    ``suspects`` are those that may not (default: all added).
     """
     found = []
     for name, rows in added.items():
@@ -172,9 +221,7 @@ def enforce_appended(star: Star, added: dict[str, DataFrame], high: dict[str, in
             F.count(F.lit(1)).alias("occurrences"))
         found.append(("unique_keys", ids.where((F.col("occurrences") > 1) | (F.col("id") <= high[name]))
                       .select(F.lit(name).alias("mart_table"), "*")))
-        cols = [key] + (list(FOREIGN_KEYS) if name == "viagens" else [])
-        found.append(("not_null", rows.where(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols]))))
     if foreign_keys and "viagens" in added:
         found.append(("foreign_keys", check_foreign_keys(star.with_tables(viagens=added["viagens"]))))
-    found.append(("column_limits", column_limit_rows(added)))
-    stop_on(found)
+    suspects = added if suspects is None else suspects
+    stop_on(found + (_row_faults(suspects) if suspects else []))

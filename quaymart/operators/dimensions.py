@@ -20,6 +20,17 @@ def new_members(staged: DataFrame, dim: DataFrame, staged_id: str, dim_id: str)
     return staged.join(ids, staged_id, "left_anti")
 
 
+def changed_members(dim: DataFrame, staged: DataFrame, id_col: str, insert_only: Sequence[str] = ()) -> DataFrame:
+    """Staged rows that would change ``dim``; ``known`` tells different members from new ones.
+
+    Columns in ``insert_only`` do not count, since a staged row never overwrites them.
+    """
+    compared = [c for c in dim.columns if c != id_col and c not in insert_only]
+    old = dim.select(id_col, F.struct(*compared).alias("_old"))
+    return (staged.join(old, id_col, "left").where(~F.col("_old").eqNullSafe(F.struct(*compared)))
+            .select(*dim.columns, F.col("_old").isNotNull().alias("known")))
+
+
 def update_members(dim: DataFrame, staged: DataFrame, id_col: str,
                    columns: Sequence[str]) -> DataFrame:
     """Overwrite ``columns`` of members whose id is staged, NULL values included.

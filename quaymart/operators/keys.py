@@ -104,6 +104,28 @@ def lookup_key(rows: DataFrame, dim: DataFrame, row_col: str, dim_col: str, id_c
     return matched.withColumn(out_col, F.coalesce(F.col(out_col), F.lit(missing).cast("long")))
 
 
+#: Bits of the filter that :func:`likely_related` builds, so at most a million rows of 64 each.
+FILTER_BITS = 1 << 26
+
+
+def likely_related(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``column`` is no ``key`` of ``keys``; all others stay.
+
+    A Bloom filter of one hash, whose size does not grow with the keys, is
+    broadcast, so unrelated rows go before anything is shuffled.  With far more
+    keys than ``FILTER_BITS`` it lets more rows pass, never fewer.
+    """
+    def place(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value.cast("long")), F.lit(FILTER_BITS))
+
+    words = keys.select(place(F.col(key)).alias("_at")).groupBy(F.shiftright("_at", 6).alias("_word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(_at & 63 as int))")).alias("_bits"))
+    marked = rows.where(F.col(column).isNotNull()).withColumn("_at", place(F.col(column))).withColumn(
+        "_word", F.shiftright("_at", 6))
+    return marked.join(F.broadcast(words), "_word").where(
+        "shiftright(_bits, cast(_at & 63 as int)) & 1 = 1").select(rows.columns)
+
+
 def mint_keys(rows: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str],
               existing: DataFrame | None, existing_key: Sequence[str] | None,
               id_col: str, high: int) -> DataFrame:

@@ -7,19 +7,24 @@ check it and publish it through a :class:`quaymart.sources.mart.MartStore`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymart.model import DEFAULTS, FACT_COLUMNS, FOREIGN_KEYS, NATURAL_KEYS, PRIMARY_KEYS, PortSettings, Star
 from quaymart.operators import checks
-from quaymart.operators.dimensions import upsert_dimension
+from quaymart.operators.dimensions import changed_members, upsert_dimension
 from quaymart.operators.keys import high_water, mint_keys, natural_key_index, sequence_keys
 from quaymart.plans import erp as E
-from quaymart.plans.feed import FeedFold, fold_feed, write_quarantine
+from quaymart.plans.feed import FeedFold, fold_feed, rejected_lines, write_quarantine
 from quaymart.session import materialize, run_concurrently
-from quaymart.sources.mart import MartStore, staging_counts, write_staging
+from quaymart.sources.commits import NumberTaken
+from quaymart.sources.mart import MartStore, Version, conform, staging_counts, write_staging
+
+T = TypeVar("T")
 
 
 @dataclass
@@ -116,40 +121,54 @@ def star_of(x: ErpExtract, staged: DataFrame) -> Star:
 
 
 def erp_append(existing: Star, high: dict[str, int], erp: dict[str, DataFrame],
-               s: PortSettings = DEFAULTS) -> Star:
-    """ERP load onto an existing mart: its upserted dimensions, and the new facts alone.
+               s: PortSettings = DEFAULTS) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """What an ERP load adds to an existing mart, and the dimensions that it changes, by table.
 
     Dates and voyage types are matched by value; values the mart lacks get
-    ids after its highest, in value order.
+    ids after its highest, in value order.  Of the other dimensions only those
+    with a new or different member are written: appended to if all of these are
+    new, else replaced.
     """
     qualifying = E.completed_arrivals(erp["viagem"], erp["localizacao"], s)
     E.require_dates(qualifying, erp["barco"])
     dates = qualifying.select(F.col("datachegada").alias("datacompleta")).where(
         F.col("datacompleta").isNotNull())
-    new_dates = mint_keys(dates, ["datacompleta"], ["datacompleta"], existing.tempo, ["datacompleta"],
-                          "idtempo", high["tempo"])
-    tempo = existing.tempo.unionByName(E.date_members(new_dates.select("idtempo", "datacompleta")))
     types = erp["viagem"].select(F.col("tipoviagem").alias("descricaotipoviagem"))
     present = existing.tipoviagem.select("descricaotipoviagem")
     missing = types.distinct().join(present, types["descricaotipoviagem"].eqNullSafe(
         present["descricaotipoviagem"]), "left_anti")
-    new_types = sequence_keys(missing, [F.col("descricaotipoviagem").asc_nulls_last()], "idtipoviagem",
-                              high["tipoviagem"] + 1)
-    tipos = existing.tipoviagem.unionByName(new_types.select("idtipoviagem", "descricaotipoviagem"))
-    staged = E.erp_facts(qualifying, erp["barco"], erp["taxas"], erp["contentores"], tempo, tipos,
-                         False, s)
-    return Star(
-        tempo=tempo,
-        localizacaoorigem=upsert_dimension(existing.localizacaoorigem,
-                                           E.dim_origin(erp["viagem"], erp["localizacao"], s), "idorigem"),
-        barco=upsert_dimension(existing.barco, E.dim_ship(erp["barco"]), "idbarco"),
-        condutor=upsert_dimension(existing.condutor, E.dim_driver(erp["condutor"], s), "idcondutor",
-                                  insert_only=["sexo"]),
-        empresabarco=upsert_dimension(existing.empresabarco, E.dim_company(erp["empresabarco"]),
-                                      "idempresabarco"),
-        tipoviagem=tipos,
-        viagens=facts_from_staged(staged, high["viagens"] + 1),
-    )
+    staged = {"localizacaoorigem": E.dim_origin(erp["viagem"], erp["localizacao"], s), "barco": E.dim_ship(erp["barco"]),
+              "condutor": E.dim_driver(erp["condutor"], s), "empresabarco": E.dim_company(erp["empresabarco"])}
+    insert_only = {"condutor": ["sexo"]}
+
+    def changes(name: str) -> DataFrame:
+        return materialize(changed_members(existing.table(name), conform(staged[name], name), PRIMARY_KEYS[name],
+                                           insert_only.get(name, ())), "changed-members")
+
+    new_dates, new_types, *changed = run_concurrently(
+        lambda: mint_keys(dates, ["datacompleta"], ["datacompleta"], existing.tempo, ["datacompleta"],
+                          "idtempo", high["tempo"]),
+        lambda: sequence_keys(missing, [F.col("descricaotipoviagem").asc_nulls_last()], "idtipoviagem",
+                              high["tipoviagem"] + 1),
+        *[lambda name=name: changes(name) for name in staged])
+    append = {"tempo": E.date_members(new_dates.select("idtempo", "datacompleta")),
+              "tipoviagem": new_types.select("idtipoviagem", "descricaotipoviagem")}
+    append = {name: rows for name, rows in append.items() if not rows.isEmpty()}
+    grown = existing.with_tables(**{name: existing.table(name).unionByName(rows) for name, rows in append.items()})
+    facts = E.erp_facts(qualifying, erp["barco"], erp["taxas"], erp["contentores"], grown.tempo, grown.tipoviagem, False, s)
+    append["viagens"] = facts_from_staged(facts, high["viagens"] + 1)
+
+    replace = {}
+    for name, rows in zip(staged, changed, strict=True):
+        found = rows.agg(F.min(PRIMARY_KEYS[name]).alias("least"), F.count_if("known").alias("known")).first()
+        if found["least"] is None:
+            continue
+        if found["known"] or found["least"] <= high[name]:
+            replace[name] = upsert_dimension(existing.table(name), rows.drop("known"), PRIMARY_KEYS[name],
+                                             insert_only=insert_only.get(name, ()))
+        else:
+            append[name] = rows.drop("known")
+    return append, replace
 
 
 def feed_star(erp: dict[str, DataFrame], lines: DataFrame, as_written: bool = False,
@@ -192,37 +211,68 @@ def load_erp(store: MartStore, erp: dict[str, DataFrame], full_reload: bool = Tr
         store.publish(replace=star_of(x, staged["stg_fact_viagens"]).tables(), report=staging_counts(staged),
                       note="erp full reload")
     else:
-        tables = erp_append(store.read(base), base.high, erp, s).tables()
-        store.publish(append={"viagens": tables.pop("viagens")}, replace=tables, note="erp append")
+        def attempt(base: Version) -> None:
+            append, replace = erp_append(store.read(base), base.high, erp, s)
+            store.publish(append=append, replace=replace, note="erp append", base=base)
+
+        _until_published(store, attempt)
     return store.read()
 
 
+def _until_published(store: MartStore, attempt: Callable[[Version], T], base: Version | None = None) -> T:
+    """Run ``attempt`` on ``base`` (default: the current version); if another load publishes first, again on its version.
+
+    Ids are minted anew each time, after the other load's, and members that it brought are found.
+    """
+    base = base or store.current()
+    if base is None:
+        raise LookupError(f"no published mart under {store.root}")
+    while True:
+        try:
+            return attempt(base)
+        except NumberTaken:
+            base = store.current()
+
+
 def load_feed(store: MartStore, lines: DataFrame, s: PortSettings = DEFAULTS, origins_per_file: bool = False,
-              resume: bool = False, headers: DataFrame | None = None) -> FeedFold:
+              resume: bool = False, headers: DataFrame | None = None, base: Version | None = None) -> FeedFold:
     """Fold feed files into the current mart and publish all accepted ones as one commit.
 
     With ``resume``, files whose lines are already in the facts are skipped, so
     a stopped load can be run again; without it, loading a file again adds its
-    facts again.  The reject rows of refused files go to the store's quarantine,
-    and the per-file report is kept with the version.
+    facts again.  The reject rows of refused files go to the store's quarantine
+    before the mart is touched, and the per-file report is kept with the version.
+    Several loads may run at once: one that comes second folds its files again on
+    what the first has published.  ``base`` is the version to start from.
     """
-    base = store.current()
-    if resume:
-        lines = lines.join(store.committed_files(), "ficheiro", "left_anti")
-    fold = fold_feed(store.read(base), lines, s, origins_per_file, base.high if base else None, headers)
-    write_quarantine(fold.rejects, f"{store.root}/quarantine")
-    if fold.added:
-        fold.report = materialize(fold.report, "feed-report")
-        store.publish(append=fold.added, files=fold.files, report=fold.report, note="feed load")
-    return fold
+    quarantine_rejects(store, lines, s, headers)
+
+    def attempt(base: Version) -> FeedFold:
+        left = lines.join(store.committed_files(), "ficheiro", "left_anti") if resume else lines
+        fold = fold_feed(store.read(base), left, s, origins_per_file, base.high, headers)
+        if fold.added:
+            fold.report = materialize(fold.report, "feed-report")
+            store.publish(append=fold.added, files=fold.files, report=fold.report, note="feed load", base=base)
+        return fold
+
+    return _until_published(store, attempt, base)
+
+
+def quarantine_rejects(store: MartStore, lines: DataFrame, s: PortSettings = DEFAULTS,
+                       headers: DataFrame | None = None) -> None:
+    """Keep the reject rows of refused feed files in the store's quarantine."""
+    write_quarantine(rejected_lines(lines, s, headers), f"{store.root}/quarantine")
 
 
 def load_extra(store: MartStore, extra: DataFrame) -> DataFrame:
     """Append ready-made facts to the current mart; returns them with ``orphan``: whether a key has no member."""
-    high = store.current().high["viagens"]
-    store.publish(append={"viagens": extra_facts(extra, high)}, orphans_above=high, note="extra facts")
-    star = store.read()
-    return checks.orphan_flag(star.viagens.where(F.col("idviagens") > high), star)
+    def attempt(base: Version) -> Version:
+        high = base.high["viagens"]
+        return store.publish(append={"viagens": extra_facts(extra, high)}, orphans_above=high, note="extra facts", base=base)
+
+    version = _until_published(store, attempt)
+    star, (first, last) = store.read(version), version.orphans[-1]
+    return checks.orphan_flag(star.viagens.where(F.col("idviagens").between(first, last)), star)
 
 
 def build_mart(store: MartStore, erp: dict[str, DataFrame], lines: DataFrame,
@@ -234,8 +284,8 @@ def build_mart(store: MartStore, erp: dict[str, DataFrame], lines: DataFrame,
     facts may be orphans; ``store.accepted_orphans()`` lists them, and the
     version records the rows of each table.
     """
+    quarantine_rejects(store, lines, s)
     fold = feed_star(erp, lines, as_written, s)
-    write_quarantine(fold.rejects, f"{store.root}/quarantine")
     star, above = fold.star, None
     if extra is not None:
         above = high_water(star.viagens, "idviagens")

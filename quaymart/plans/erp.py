@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from quaymart.functions.cleanse import calendar_columns, convert_currency, port_label, voyage_days
 from quaymart.model import DEFAULTS, PortSettings
-from quaymart.operators.keys import dense_numbering, lookup_key
+from quaymart.operators.keys import dense_numbering, likely_related, lookup_key
 from quaymart.session import scratch_path
 
 
+# Latin letters with or without accents, and accents that follow their letter.
+ACCENTED_LETTERS = r"\A[A-Za-z\u00C0-\u024F\u1E00-\u1EFF\u0300-\u036F]*\z"
+
+
 class LoadBlocked(RuntimeError):
     """Voyages without dates stop a load before anything is published.
 
@@ -40,9 +44,12 @@ def arrival_places(localizacao: DataFrame, s: PortSettings = DEFAULTS) -> DataFr
 
 
 def is_completed(status: str | Column, s: PortSettings = DEFAULTS) -> Column:
-    """Status equal to the completed status ignoring case and accents."""
+    """Status equal to the completed status ignoring case and accents.
+
+    The collation also ignores invisible characters and the width of letters, which do count here.
+    """
     c = F.col(status) if isinstance(status, str) else status
-    return F.collate(c, "UNICODE_CI_AI") == F.lit(s.completed_status)
+    return (F.collate(c, "UNICODE_CI_AI") == F.lit(s.completed_status)) & c.rlike(ACCENTED_LETTERS)
 
 
 def bound_for_port(viagem: DataFrame, localizacao: DataFrame, s: PortSettings = DEFAULTS) -> DataFrame:
@@ -136,8 +143,12 @@ def child_summaries(taxas: DataFrame, contentores: DataFrame) -> tuple[DataFrame
 
 
 def voyage_children(qualifying: DataFrame, taxas: DataFrame, contentores: DataFrame) -> DataFrame:
-    """Per qualifying voyage: fee and container rows, fee sum, distinct containers, weight; 0 when none."""
-    fees, boxes = child_summaries(taxas, contentores)
+    """Per qualifying voyage: fee and container rows, fee sum, distinct containers, weight; 0 when none.
+
+    Most children of other voyages are dropped where they are read.
+    """
+    fees, boxes = child_summaries(*[likely_related(children, "viagem_idviagem", qualifying, "idviagem")
+                                    for children in (taxas, contentores)])
     zero = F.lit(0).cast("decimal(22,2)")
     return (qualifying.select("idviagem")
             .join(fees, "idviagem", "left")

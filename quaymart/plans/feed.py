@@ -192,6 +192,15 @@ def file_verdicts(lines: DataFrame, headers: DataFrame | None = None, s: PortSet
         F.when(accepted, F.coalesce("facts", F.lit(0))).otherwise(0).cast("long").alias("facts"))
 
 
+def rejected_lines(lines: DataFrame, s: PortSettings = DEFAULTS, headers: DataFrame | None = None) -> DataFrame:
+    """Everything that refuses a file: its reject rows, and the required columns that its header lacks."""
+    rejects = feed_rejects(lines, s)
+    if headers is None:
+        return rejects
+    return rejects.unionByName(headers.select("ficheiro", "linha", F.lit("missing column").alias("reason"),
+                                              F.explode("missing").alias("value")))
+
+
 def write_quarantine(rejects: DataFrame, root: str) -> None:
     """Keep the reject rows of refused files under ``root``, in a folder of this load."""
     load = f"{time.time_ns():020d}"
@@ -237,11 +246,7 @@ def fold_feed(star: Star, lines: DataFrame, s: PortSettings = DEFAULTS, origins_
     :func:`file_verdicts` for ``headers``.
     """
     verdicts = materialize(file_verdicts(lines, headers, s), "feed-files")
-    rejects = feed_rejects(lines, s)
-    if headers is not None:
-        lacking = headers.select("ficheiro", "linha", F.lit("missing column").alias("reason"),
-                                 F.explode("missing").alias("value"))
-        rejects = rejects.unionByName(lacking)
+    rejects = rejected_lines(lines, s, headers)
     accepted = verdicts.where("status = 'accepted'").select("ficheiro")
     if accepted.isEmpty():
         nothing = [F.lit(0).cast("long").alias(c) for c in REPORT_COUNTS.values()]

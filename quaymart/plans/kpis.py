@@ -12,14 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaymart.model import Star
-from quaymart.operators.cube import star_join
+from quaymart.operators.cube import cube_by, star_join
 
 
 def revenue_by_origin_country(star: Star) -> DataFrame:
     """Fee revenue in EUR and voyages per origin country."""
-    return star_join(star, ["pais"]).groupBy("pais").agg(
-        F.count(F.lit(1)).alias("voyages"),
-        F.sum("receitataxas").cast("decimal(20,2)").alias("revenue"))
+    return cube_by(star, ["pais"]).select("pais", F.col("contagem_viagens").alias("voyages"),
+                                          F.col("receitataxas").alias("revenue"))
 
 
 def trip_duration(star: Star) -> DataFrame:
@@ -64,8 +63,8 @@ def fleet_resources(star: Star) -> DataFrame:
 
 def finance_by_voyage_type(star: Star) -> DataFrame:
     """Revenue, voyages and revenue per voyage for every voyage type, types without facts included."""
-    per_type = star.viagens.groupBy(F.col("tipoviagem_idtipoviagem").alias("idtipoviagem")).agg(
-        F.count(F.lit(1)).alias("voyages"), F.sum("receitataxas").alias("revenue"))
+    per_type = cube_by(star, ["idtipoviagem"]).select(
+        "idtipoviagem", F.col("contagem_viagens").alias("voyages"), F.col("receitataxas").alias("revenue"))
     joined = star.tipoviagem.join(per_type, "idtipoviagem", "left")
     voyages = F.coalesce(F.col("voyages"), F.lit(0)).cast("long")
     revenue = F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(20,2)")

@@ -28,8 +28,9 @@ class CommitLog:
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
 
     def records(self) -> DataFrame:
-        """Every record, in no particular order."""
-        return self.spark.read.schema(self.schema).json(f"{self.root}/v*")
+        """Every record and when it was written (``recorded_at``), in no particular order."""
+        return self.spark.read.schema(self.schema).json(f"{self.root}/v*").select(
+            "*", F.col("_metadata.file_modification_time").alias("recorded_at"))
 
     def latest(self) -> Row | None:
         """The record of the highest number, None before the first.

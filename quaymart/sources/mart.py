@@ -7,6 +7,8 @@ each table.  Readers take the newest record, so they see the previous mart or
 the new one, never a mixture, and a run that fails leaves no record behind.
 Appends (feed files, extra facts) reuse the folders of the previous version and
 add one folder per table they grow, so a commit costs the size of its new rows.
+Facts are stored by arrival year, and every version keeps totals of its facts,
+which an append extends by what its new facts add up to.
 """
 
 from __future__ import annotations
@@ -14,22 +16,29 @@ from __future__ import annotations
 import time
 import uuid
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quaymart.model import DECIMAL_LIMITS, MART_SCHEMAS, MART_TABLES, PRIMARY_KEYS, STAGING_SCHEMAS, Star
+from quaymart.model import (
+    ARRIVAL_YEAR, DECIMAL_LIMITS, MART_SCHEMAS, MART_TABLES, PRIMARY_KEYS, STAGING_SCHEMAS, TOTALS, Star,
+)
 from quaymart.operators import checks
+from quaymart.operators.cube import fact_totals, measure_columns
 from quaymart.session import run_concurrently
 from quaymart.sources.commits import CommitLog
+from quaymart.sources.folders import list_folders, new_folder, remove
 
 _COUNTS = T.MapType(T.StringType(), T.LongType())
 _TEXTS = T.ArrayType(T.StringType())
 _RECORD = (T.StructType().add("number", "long").add("published_at", "long").add("note", "string")
            .add("tables", T.MapType(T.StringType(), _TEXTS)).add("high", _COUNTS).add("rows", _COUNTS)
            .add("files", _TEXTS).add("own_files", "string").add("report", "string")
-           .add("orphans", T.ArrayType(T.ArrayType(T.LongType()))))
+           .add("orphans", T.ArrayType(T.ArrayType(T.LongType())))
+           .add("totals", T.MapType(T.StringType(), _TEXTS)))
+_KEPT = T.StructType().add("number", "long").add("first_kept", "long")
 
 _TOO_WIDE = "value too large for its declared column"
 
@@ -51,6 +60,17 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(cols)
 
 
+def read_facts(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Stored facts with the arrival year that they are stored by (NULL for a date without member)."""
+    schema = T.StructType([*MART_SCHEMAS["viagens"].fields, T.StructField(ARRIVAL_YEAR, T.IntegerType())])
+    by_base: dict[str, list[str]] = {}
+    for folder in folders:
+        by_base.setdefault(folder.rsplit("/", 1)[0], []).append(folder)
+    return reduce(lambda a, b: a.unionByName(b), [
+        spark.read.schema(schema).option("basePath", base).parquet(*paths).select(schema.names)
+        for base, paths in by_base.items()])
+
+
 @dataclass
 class Version:
     """One published version of a mart."""
@@ -65,6 +85,7 @@ class Version:
     own_files: str | None = None     # the one of them that this version added
     report: str | None = None        # folder of the load's own report
     orphans: list[list[int]] = field(default_factory=list)  # fact id ranges that may hold orphans
+    totals: dict[str, list[str]] = field(default_factory=dict)  # folders of each totals table
 
 
 class MartStore:
@@ -91,8 +112,20 @@ class MartStore:
     def read(self, version: Version | None = None) -> Star:
         """The seven tables of a version (default: the current one), with the declared schemas."""
         version = version or self._published()
-        return Star(**{name: self.spark.read.schema(MART_SCHEMAS[name]).parquet(*version.tables[name])
-                       for name in MART_TABLES})
+        facts = read_facts(self.spark, version.tables["viagens"])
+        return Star(**{name: self._rows(name, version.tables[name]) for name in MART_TABLES}, facts_by_year=facts,
+                    totals={name: self.spark.read.parquet(*folders) for name, folders in version.totals.items()})
+
+    def _rows(self, name: str, folders: list[str]) -> DataFrame:
+        if name == "viagens":
+            return read_facts(self.spark, folders).drop(ARRIVAL_YEAR)
+        return self.spark.read.schema(MART_SCHEMAS[name]).parquet(*folders)
+
+    def totals(self) -> DataFrame:
+        """The stored totals of the current version: the six measures per month, origin and voyage type."""
+        rows = self.read().totals["members"]
+        return rows.groupBy("ano", "mes", F.col("localizacaoorigem_idorigem").alias("idorigem"),
+                            F.col("tipoviagem_idtipoviagem").alias("idtipoviagem")).agg(*measure_columns(of_totals=True))
 
     def committed_files(self) -> DataFrame:
         """Names of the feed files whose lines are in the current facts."""
@@ -117,7 +150,8 @@ class MartStore:
 
     def publish(self, replace: dict[str, DataFrame] | None = None, append: dict[str, DataFrame] | None = None,
                 files: DataFrame | None = None, report: DataFrame | None = None,
-                orphans_above: int | None = None, same_facts: bool = False, note: str = "") -> Version:
+                orphans_above: int | None = None, same_facts: bool = False, note: str = "",
+                base: Version | None = None) -> Version:
         """Write a new version, check it and make it current.
 
         ``replace`` tables are written whole; ``append`` tables are written as
@@ -126,40 +160,59 @@ class MartStore:
         the feed files that the new facts come from, and ``report`` is kept with
         the version.  Facts with an id above ``orphans_above`` may be orphans;
         later checks remember that.  ``same_facts`` says that replaced facts are
-        the earlier ones rewritten, so what is known of them stays.  Raises
-        :class:`quaymart.operators.checks.CheckFailed` and leaves the current
+        the earlier ones rewritten, so what is known of them stays.  ``base`` is
+        the version that the rows were made for; if another one has been
+        published since, :class:`quaymart.sources.commits.NumberTaken` is raised.
+        Raises :class:`quaymart.operators.checks.CheckFailed` and leaves the current
         version in place when a check fails.
         """
         replace, append = replace or {}, append or {}
         writes = {**replace, **append}
-        base = self.current()
+        base = base or self.current()
         number = base.number + 1 if base else 1
         label = f"v{number:010d}-{uuid.uuid4().hex[:8]}"
         tables = {name: list(base.tables[name]) if base and name not in replace else [] for name in MART_TABLES}
         for name in MART_TABLES:
             if name in writes:
-                tables[name].append(f"{self.root}/versions/{label}/{name}")
+                folder = f"facts/load={label}" if name == "viagens" else f"versions/{label}/{name}"
+                tables[name].append(new_folder(f"{self.root}/{folder}"))
             elif not tables[name]:
                 raise ValueError(f"first version needs table {name}")
-        outputs = [(conform(df, name), tables[name][-1]) for name, df in writes.items()]
+
+        def write(name: str) -> dict[str, int]:
+            rows, path, seen = conform(writes[name], name), tables[name][-1], Observation(name)
+            if name != "viagens":
+                rows.observe(seen, *checks.row_metrics(name)).write.parquet(path)
+            else:
+                dates = [writes["tempo"]] if "tempo" in writes else []
+                if base and "tempo" not in replace:
+                    dates.append(self._rows("tempo", base.tables["tempo"]))
+                years = reduce(lambda a, b: a.unionByName(b), [d.select(
+                    F.col("idtempo").cast("long").alias("tempo_idtempo"), F.col("ano").cast("int").alias(ARRIVAL_YEAR))
+                    for d in dates]).dropDuplicates(["tempo_idtempo"])
+                # Rows of a year come together in files of a good size; a large year is spread over several tasks.
+                (rows.join(years, "tempo_idtempo", "left").select(*rows.columns, ARRIVAL_YEAR).hint("rebalance", ARRIVAL_YEAR)
+                 .observe(seen, *checks.row_metrics(name)).write.partitionBy(ARRIVAL_YEAR).parquet(path))
+            return seen.get
+
+        steps = [lambda name=name: write(name) for name in writes]
         own_files = report_folder = None
         if files is not None:
-            own_files = f"{self.root}/feed_files/{label}"
-            outputs.append((files.select(F.lit(number).cast("long").alias("number"), "ficheiro"), own_files))
+            own_files = new_folder(f"{self.root}/feed_files/{label}")
+            named = files.select(F.lit(number).cast("long").alias("number"), "ficheiro")
+            steps.append(lambda: named.write.parquet(own_files))
         if report is not None:
-            report_folder = f"{self.root}/reports/{label}"
-            outputs.append((report, report_folder))
+            report_folder = new_folder(f"{self.root}/reports/{label}")
+            steps.append(lambda: report.write.parquet(report_folder))
         try:
             # The tables are written side by side; none depends on another.
-            run_concurrently(*[lambda df=df, path=path: df.write.parquet(path) for df, path in outputs])
+            seen = dict(zip(writes, run_concurrently(*steps), strict=False))
         except Exception as err:
             if _TOO_WIDE in str(err):
                 checks.stop_on([("column_limits", checks.column_limit_rows(writes))])
             raise
-        added = {name: self.spark.read.schema(MART_SCHEMAS[name]).parquet(tables[name][-1]) for name in writes}
-        sizes = checks.table_sizes(added)
-        high = {name: sizes[name][1] if name in sizes else 0 for name in MART_TABLES}
-        rows = {name: sizes[name][0] if name in sizes else 0 for name in MART_TABLES}
+        high = {name: max(seen[name]["high"] or 0, 0) if name in seen else 0 for name in MART_TABLES}
+        rows = {name: seen[name]["rows"] if name in seen else 0 for name in MART_TABLES}
         for name in MART_TABLES:
             if base and name not in replace:
                 high[name] = max(high[name], base.high[name])
@@ -171,14 +224,29 @@ class MartStore:
             orphans.append([orphans_above + 1, high["viagens"]])
         version = Version(
             number, max(time.time_ns() // 1000, base.published_at if base else 0), note, tables, high, rows,
-            (known.files if known else []) + ([own_files] if own_files else []), own_files, report_folder, orphans)
-        star = self.read(version)
-        if base and not replace:
-            # Only rows were added: checking the added rows is enough, so a
-            # commit costs the size of its delta, not the size of the mart.
-            checks.enforce_appended(star, added, base.high, foreign_keys=orphans_above is None)
-        else:
-            checks.enforce(star, orphans)
+            (known.files if known else []) + ([own_files] if own_files else []), own_files, report_folder, orphans,
+            {name: list(base.totals[name]) if base and "viagens" not in replace else [] for name in TOTALS})
+        star = self.read(Version(**(asdict(version) | {"totals": {}})))
+        added = {name: self._rows(name, tables[name][-1:]) for name in writes}
+        suspects = {name: added[name] for name in writes if seen[name]["null_keys"] or seen[name]["too_wide"]}
+
+        def check() -> None:
+            if base and not replace:
+                # Only rows were added: checking the added rows is enough, so a
+                # commit costs the size of its delta, not the size of the mart.
+                checks.enforce_appended(star, added, base.high, orphans_above is None, suspects)
+            else:
+                checks.enforce(star, orphans, suspects)
+
+        def add_totals() -> None:
+            folders = {name: new_folder(f"{self.root}/totals/{name}/{label}") for name in TOTALS}
+            fact_totals(added["viagens"], star.tempo).write.parquet(folders["members"])
+            self.spark.read.parquet(folders["members"]).groupBy(*TOTALS["months"]).agg(
+                *measure_columns(of_totals=True)).write.parquet(folders["months"])
+            for name, folder in folders.items():
+                version.totals[name].append(folder)
+
+        run_concurrently(check, *([add_totals] if "viagens" in writes else []))
         version.published_at = max(time.time_ns() // 1000, version.published_at)
         self.log.add(number, asdict(version))
         return version
@@ -199,6 +267,52 @@ class MartStore:
         other.log.add(1, asdict(version))
         return other
 
+    # ------------------------------------------------------------ clean-up
+
+    def clean(self, keep: int = 2, grace_seconds: float = 7 * 86400) -> DataFrame:
+        """Free what the last ``keep`` versions do not need; returns (folder, files, bytes, deleted).
+
+        Tables, totals and reports of older versions go, as do staging tables and
+        what stopped loads left behind, once older than the grace period.  Files
+        that a kept version shares with an older one stay, and so do the
+        quarantine and every version's entry in the history.  Only folders written
+        by this process are deleted; those of earlier runs are listed with
+        ``deleted`` false.  Clones read this mart's folders: compact them first.
+        """
+        versions = [Version(**{k: v for k, v in r.asDict().items() if k != "recorded_at"})
+                    for r in self.log.records().orderBy(F.desc("number")).limit(keep).collect()]
+        needed = {f for v in versions for group in (v.tables, v.totals) for folders in group.values() for f in folders}
+        needed |= {v.report for v in versions}
+        log, before = CommitLog(self.spark, f"{self.root}/kept", _KEPT), time.time() - grace_seconds
+        last, first = log.latest(), min((v.number for v in versions), default=0)
+        if first > (last["first_kept"] if last else 1):
+            number = last["number"] + 1 if last else 1
+            log.add(number, {"number": number, "first_kept": first})
+        out = []
+        for pattern in ("versions/*/*", "facts/*", "totals/*/*", "reports/*", "staging/[0-9a-f]*[0-9a-f]"):
+            for folder in list_folders(self.spark, self.root, pattern):
+                if folder.path not in needed and folder.changed_at <= before and not folder.path.endswith("/current"):
+                    out.append((folder.path, folder.files, folder.bytes, remove(self.spark, folder.path)))
+        return self.spark.createDataFrame(out, "folder string, files long, bytes long, deleted boolean")
+
+    def stored_versions(self) -> DataFrame:
+        """Per published version and table: whether it can still be read, and its rows counted now."""
+        kept = CommitLog(self.spark, f"{self.root}/kept", _KEPT).latest()
+        first = kept["first_kept"] if kept else 1
+        counted = [self._counts(Version(**{k: v for k, v in r.asDict().items() if k != "recorded_at"}))
+                   for r in self.log.records().where(F.col("number") >= first).collect()]
+        rows = reduce(lambda a, b: a.unionByName(b), counted)
+        return (self.log.records().select(F.col("number").alias("version_no"),
+                                          F.explode(F.array(*map(F.lit, MART_TABLES))).alias("mart_table"))
+                .join(rows, ["version_no", "mart_table"], "left")
+                .select("version_no", "mart_table", F.col("rows").isNotNull().alias("readable"), "rows"))
+
+    def _counts(self, version: Version) -> DataFrame:
+        return reduce(lambda a, b: a.unionByName(b), [
+            df.agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(version.number).cast("long").alias("version_no"), F.lit(name).alias("mart_table"), "rows")
+            for name, df in self.read(version).tables().items()])
+
     # ------------------------------------------------------------ summaries
 
     def history(self) -> DataFrame:
@@ -209,7 +323,7 @@ class MartStore:
                  else self.spark.createDataFrame([], "number long, ficheiro string"))
         named = files.groupBy("number").agg(F.sort_array(F.collect_set("ficheiro")).alias("feed_files"))
         return log.join(named, "number", "left").select(
-            F.col("number").alias("version_no"), F.timestamp_micros("published_at").alias("published_at"), "note",
+            F.col("number").alias("version_no"), F.col("recorded_at").alias("published_at"), "note",
             F.coalesce("feed_files", F.array().cast("array<string>")).alias("feed_files"),
             *[F.col("rows")[name].alias(name) for name in (
                 "tempo", "localizacaoorigem", "barco", "condutor", "empresabarco", "tipoviagem", "viagens")])
@@ -247,6 +361,7 @@ def write_staging(spark: SparkSession, root: str, staged: dict[str, DataFrame])
     """
     log, folder = CommitLog(spark, f"{root.rstrip('/')}/current", _STAGED), f"{root.rstrip('/')}/{uuid.uuid4().hex}"
     last = log.latest()
+    new_folder(folder)
     run_concurrently(*[
         lambda name=name, schema=schema: staged[name].select([F.col(f.name).cast(f.dataType) for f in schema.fields])
         .write.parquet(f"{folder}/{name}") for name, schema in STAGING_SCHEMAS.items()])

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quaymart.model import MART_SCHEMAS
 from quaymart.sources.commits import CommitLog
-from quaymart.sources.mart import MartStore
+from quaymart.sources.mart import MartStore, read_facts
 
 _FOLDERS = T.ArrayType(T.StringType())
 _RECORD = (T.StructType().add("version", "long").add("counted", _FOLDERS).add("origins", _FOLDERS)
@@ -41,7 +41,7 @@ def refresh_revenue(store: MartStore, output: str) -> None:
     new = folders[len(last["counted"]):] if going_on else folders
     parts = [spark.read.parquet(last["totals"])] if going_on else []
     if new:
-        parts.append(spark.read.schema(MART_SCHEMAS["viagens"]).parquet(*new).select(
+        parts.append(read_facts(spark, new).select(
             F.col("localizacaoorigem_idorigem").alias("idorigem"), F.lit(1).cast("long").alias("voyages"),
             F.col("receitataxas").cast("decimal(20,2)").alias("revenue")))
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])

@@ -38,7 +38,7 @@ def test_files_bind_by_their_own_header(spark):
     assert rows[("b.csv", 4)]["nomebarco"] == "Boreal"
     assert sorted((r["ficheiro"], r["status"]) for r in file_verdicts(lines).collect()) == [
         ("a.csv", "accepted"), ("b.csv", "accepted")]
-    assert {r["ficheiro"]: r["missing"] for r in parse_feed_text(read_feed_text(spark, folder))[0].collect()} == {
+    assert {r["ficheiro"]: r["missing"] for r in parse_feed_text(read_feed_text(spark, folder).drop("registo"))[0].collect()} == {
         "a.csv": [], "b.csv": []}
 
 
@@ -46,7 +46,7 @@ def test_a_file_missing_a_required_column_is_named(spark):
     folder = tempfile.mkdtemp(prefix="feed-csv-", dir="/tmp")
     cols = [c for c in HEADER.split(";") if c not in ("sexo", "taxa")]
     write(folder, "c.csv", ";".join(cols) + "\n" + ";".join("x" for _ in cols) + "\n")
-    headers, lines = parse_feed_text(read_feed_text(spark, folder))
+    headers, lines = parse_feed_text(read_feed_text(spark, folder).drop("registo"))
     assert [(r["ficheiro"], r["missing"]) for r in headers.collect()] == [("c.csv", ["sexo"])]
     assert [(r["status"], r["missing"], r["facts"]) for r in file_verdicts(lines, headers).collect()] == [
         ("refused", "sexo", 0)]
@@ -74,3 +74,31 @@ def test_quoted_fields_and_files_with_only_a_header(spark):
         4, "Lopes; Rui", 'dito "Mestre"', "Aurora")
     assert sorted((r["ficheiro"], r["status"], r["lines"]) for r in file_verdicts(lines, headers).collect()) == [
         ("e.csv", "accepted", 1), ("f.csv", "accepted", 0)]
+
+
+def test_quoted_line_breaks_stay_in_their_record_wherever_files_are_cut(spark):
+    folder = tempfile.mkdtemp(prefix="feed-csv-", dir="/tmp")
+    # Made-up records: names with line breaks, quotes, separators and carriage returns, and one very long field.
+    names = ["Rui\nLopes", "Eva", 'dito "Mestre"\n;\n\n', "a\r\nb\rc", "\n" * 40, "x;y", '"', "long " * 3000, ""]
+    records = [(n, str(i)) for i, n in enumerate(names * 3)]
+
+    def quoted(field):
+        return '"' + field.replace('"', '""') + '"' if any(c in field for c in ';"\n\r') else field
+
+    text = "nomecondutor;idadecondutor\n" + "".join(f"{quoted(n)};{i}\n" for n, i in records)
+    with open(os.path.join(folder, "g.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write(text)
+    write(folder, "h.csv", "idadecondutor;nomecondutor\r\n1;Ana\r\n2;Rita\r\n")
+    want, line = [], 2
+    for n, (name, age) in enumerate(records):
+        want.append(("g.csv", n + 2, line, name, age))
+        line += name.count("\n") + 1
+    want += [("h.csv", 2, 2, "Ana", "1"), ("h.csv", 3, 3, "Rita", "2")]
+    for size in ("64", "1000", "128m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            lines = parse_feed_text(read_feed_text(spark, folder))[1]
+            got = lines.select("ficheiro", "registo", "linha", "nomecondutor", "idadecondutor").collect()
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert sorted(map(tuple, got)) == want
