@@ -11,11 +11,12 @@ import json
 import uuid
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quaymart.sources.folders import matching_paths
+
 
 class NumberTaken(RuntimeError):
     """Another writer published a record of this number first."""
@@ -35,15 +36,10 @@ class CommitLog:
     def latest(self) -> Row | None:
         """The record of the highest number, None before the first.
 
-        Records are only listed (their paths carry the number); just the newest is read.
+        Records are only listed (their folders carry the number); just the newest is read.
         """
-        try:
-            listing = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                       .option("pathGlobFilter", "*.txt").load(self.root).select("path"))
-            newest = listing.agg(F.max("path").alias("path")).first()["path"]
-        except AnalysisException:
-            return None
-        return None if newest is None else self.spark.read.schema(self.schema).json(newest).first()
+        found = matching_paths(self.spark, f"{self.root}/v*")
+        return self.spark.read.schema(self.schema).json(max(found)).first() if found else None
 
     def add(self, number: int, record: dict) -> None:
         """Publish ``record`` as ``number``; raises :class:`NumberTaken` when that exists."""

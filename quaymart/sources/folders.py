@@ -34,6 +34,12 @@ def _path(spark: SparkSession, text: str):
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths of what matches ``pattern``."""
+    path, fs = _path(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(path) or []]
+
+
 def list_folders(spark: SparkSession, root: str, pattern: str) -> Iterator[Folder]:
     """The folders under ``root`` that match ``pattern``, named as ``root`` is."""
     top, fs = _path(spark, root)
