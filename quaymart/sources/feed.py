@@ -35,7 +35,7 @@ def feed_scan(lines: DataFrame) -> DataFrame:
     return numbered.select("ficheiro", "linha", "order_no", *FEED_TEXT_COLUMNS)
 
 
-def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
+def read_feed_text(spark: SparkSession, path: str, name: str = "_metadata.file_name") -> DataFrame:
     """Raw feed files as whole records (ficheiro, linha, registo, texto); linha is a record's first line.
 
     The header is line 1 and record 1.  A line break within double quotes belongs
@@ -46,7 +46,7 @@ def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
     piece, file = Window.partitionBy("ficheiro", "_block"), Window.partitionBy("ficheiro").orderBy("_block")
     earlier, none = Window.unboundedPreceding, F.lit(0)
     lines = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_name").alias("ficheiro"), F.col("_metadata.file_block_start").alias("_block"),
+        F.expr(name).alias("ficheiro"), F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("texto"))
     quotes = F.length("texto") - F.length(F.replace("texto", F.lit('"'), F.lit("")))
     ordered = piece.orderBy("_pos")
