@@ -12,6 +12,9 @@ anchors or regions, sent from each chunk to each shard of anchors and back:
 4. the chunk removes the bytes that such strings cover.
 
 A passage that very many documents share thus reaches its shard once per chunk.
+An anchor with very many different regions around it, such as a common line between
+all kinds of neighbours, is not left to one shard: its regions are cut into single
+strings, which equal content sends to the same shard and all else spreads out.
 """
 
 from __future__ import annotations
@@ -36,6 +39,8 @@ CHUNK = 4 << 20
 PIECE = 1 << 20
 MOST_SHARDS = 4096
 ANCHOR = 16
+#: Different regions of one anchor beyond which they are cut into strings.
+CROWD = 4096
 MESSAGE = "to long, sender long, body binary"
 OWN = -1  # the sender of a chunk's own row
 
@@ -127,7 +132,7 @@ class _Chunk:
 
     def __init__(self, body: bytes, shards: int, length: int):
         self.batch = pa.ipc.open_stream(body).read_next_batch()
-        self.length = length
+        self.length, self.shards = length, shards
         # a null id counts as larger than any other
         self.ids = self.batch["id"].fill_null(np.iinfo(np.int64).max).to_numpy(zero_copy_only=False)
         self.data, self.offsets = utf8(self.batch["text"])
@@ -146,14 +151,22 @@ class _Chunk:
         """Shard, first and last + 1 place of runs of regions in the order of their shards."""
         shard = self.shard[regions]
         cuts = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1]][:len(shard)]).tolist()
-        return zip(shard[cuts].tolist(), cuts, [*cuts[1:], len(shard)], strict=True)
+        return zip(shard[cuts].tolist(), cuts, [*cuts[1:], len(shard)][:len(cuts)], strict=True)
+
+    def crowds(self) -> np.ndarray:
+        """How many different regions each anchor has."""
+        first = np.unique(combine(self.number.astype(np.uint64), self.content), return_index=True)[1]
+        return np.bincount(self.number[first], minlength=len(self.anchors))
 
     def shared(self, answers: dict[int, bytes]) -> None:
         """Take in which anchors other documents have too, and choose one region of each content around them."""
-        known = np.zeros(len(self.anchors), bool)
+        known, crowded = np.zeros((2, len(self.anchors)), bool)
         for shard, a, b in self.by_shard(self.anchors):
-            known[a:b] = np.unpackbits(np.frombuffer(answers[shard], np.uint8), count=b - a)
+            found = np.unpackbits(np.frombuffer(answers[shard], np.uint8), count=2 * (b - a))
+            known[a:b], crowded[a:b] = found[:b - a], found[b - a:]
         self.regions = np.flatnonzero(known[self.number]) if len(known) else np.zeros(0, np.int64)
+        if crowded.any():
+            self.cut(crowded[self.number[self.regions]])
         owner, content = self.ids[self.text[self.regions]], self.content[self.regions]
         order = np.lexsort((owner, content, self.shard[self.regions]))
         new = np.r_[True, content[order][1:] != content[order][:-1]][:len(order)]
@@ -161,6 +174,22 @@ class _Chunk:
         self.copy_of = np.empty(len(order), np.int64)
         self.copy_of[order] = np.cumsum(new) - 1
 
+    def cut(self, crowded: np.ndarray) -> None:
+        """Replace some of ``regions`` by their strings, each a region of its own that its content sends to a shard."""
+        whole, parts = self.regions[~crowded], self.regions[crowded]
+        count = self.last[parts] - self.first[parts] + 1
+        start, content = _ranges(self.first[parts], count), []
+        for a in range(0, len(start), CROWD):
+            at = start[a:a + CROWD]
+            edges = np.arange(len(at) + 1) * self.length
+            content.append(span_hashes(self.data[_ranges(at, np.full(len(at), self.length))], edges[:-1], edges[1:]))
+        content = np.concatenate([np.zeros(0, np.uint64), *content])
+        self.shard = np.r_[self.shard[whole], (content % np.uint64(self.shards)).astype(np.int64)]
+        self.text = np.r_[self.text[whole], np.repeat(self.text[parts], count)]
+        self.first, self.last = np.r_[self.first[whole], start], np.r_[self.last[whole], start]
+        self.content = np.r_[self.content[whole], content]
+        self.regions = np.arange(len(self.first))
+
     def covered(self, answers: dict[int, bytes]) -> np.ndarray:
         """Whether each byte lies in a string that also starts in a document of a smaller id."""
         strings = self.last[self.chosen] - self.first[self.chosen] + 1
@@ -178,17 +207,21 @@ class _Chunk:
         return np.cumsum(change)[:-1] > 0
 
 
-def _repeated_anchors(shard: int, inbox: dict[int, bytes]) -> Iterator[pa.RecordBatch]:
-    """For each chunk, which of its anchors are in another document."""
+def _repeated_anchors(shard: int, inbox: dict[int, bytes], crowd: int) -> Iterator[pa.RecordBatch]:
+    """For each chunk, which of its anchors are in another document, and which have more than ``crowd`` regions."""
     parts = {sender: _expand(body) for sender, body in inbox.items()}
-    values = np.concatenate([np.cumsum(steps) for steps, _ in parts.values()])
-    found = np.concatenate([many for _, many in parts.values()]).astype(bool)
+    values = np.concatenate([np.cumsum(steps) for steps, _, _ in parts.values()])
+    found = np.concatenate([many for _, many, _ in parts.values()]).astype(bool)
+    regions = np.concatenate([count for _, _, count in parts.values()]).astype(np.int64)
     order = np.argsort(values, kind="stable")
-    same = values[order][1:] == values[order][:-1]
+    first = np.r_[True, values[order][1:] != values[order][:-1]][:len(order)]
+    same = ~first[1:]
     found[order[1:][same]] = found[order[:-1][same]] = True
-    ends = np.cumsum([len(steps) for steps, _ in parts.values()])
-    yield _messages([(sender, shard, np.packbits(part).tobytes())
-                     for sender, part in zip(parts, np.split(found, ends[:-1]), strict=True)])
+    crowded = np.empty(len(order), bool)
+    crowded[order] = (np.add.reduceat(regions[order], np.flatnonzero(first)) > crowd)[np.cumsum(first) - 1]
+    ends = np.cumsum([len(steps) for steps, _, _ in parts.values()])[:-1]
+    yield _messages([(sender, shard, np.packbits(np.concatenate(answer)).tobytes()) for sender, *answer in zip(
+        parts, np.split(found, ends), np.split(crowded, ends), strict=True)])
 
 
 def _earlier_strings(shard: int, inbox: dict[int, bytes], length: int) -> Iterator[pa.RecordBatch]:
@@ -249,14 +282,15 @@ def _each_chunk(docs: DataFrame, length: int, emit: Callable[[pa.RecordBatch, np
     if length < 2 * ANCHOR:
         raise ValueError(f"strings need at least {2 * ANCHOR} bytes")
     chunks = materialize(docs.mapInArrow(_chunks, MESSAGE), "chunks")
-    shards = min(MOST_SHARDS, max(1, chunks.count() // 2))
+    shards, crowd = min(MOST_SHARDS, max(1, chunks.count())), CROWD
 
     def send_anchors(batches):
         for batch in batches:
             for to, body in zip(batch["to"].to_pylist(), batch["body"], strict=True):
                 chunk = _Chunk(body.as_py(), shards, length)
+                crowds = chunk.crowds().astype(np.uint32)
                 yield _messages([(shard, to, _squeeze(np.diff(chunk.values[a:b], prepend=np.uint64(0)),
-                                                      chunk.many[a:b].astype(np.uint8)))
+                                                      chunk.many[a:b].astype(np.uint8), crowds[a:b]))
                                  for shard, a, b in chunk.by_shard(chunk.anchors)])
 
     def send_regions(to, inbox):
@@ -274,7 +308,8 @@ def _each_chunk(docs: DataFrame, length: int, emit: Callable[[pa.RecordBatch, np
         yield emit(chunk.batch, chunk.data, chunk.offsets,
                    chunk.covered({s: b for s, b in inbox.items() if s >= 0}))
 
-    known = materialize(_deliver(chunks.mapInArrow(send_anchors, MESSAGE), _repeated_anchors), "anchors")
+    known = materialize(_deliver(chunks.mapInArrow(send_anchors, MESSAGE),
+                                 lambda shard, inbox: _repeated_anchors(shard, inbox, crowd)), "anchors")
     regions = _deliver(chunks.unionByName(known), send_regions)
     earlier = _deliver(regions, lambda shard, inbox: _earlier_strings(shard, inbox, length))
     # answers about anchors come from senders -2, -3 ... in the last step, beside those about strings

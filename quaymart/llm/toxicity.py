@@ -56,7 +56,7 @@ class ToxicityModel:
                     hit = table[at] != 0
                     once = distinct(row[hit] << BITS | at[hit])
                     total[a:b] += np.bincount(once >> BITS, table[once & ((1 << BITS) - 1)], b - a)
-                yield pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+                yield pa.array(np.where(total == -np.inf, 0, 1 / (1 + np.exp(-np.clip(total, -30, 30)))))
 
         return F.arrow_udf(scores, "double")(text)
 
@@ -93,10 +93,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     Coordinates that fewer than ``min_texts`` of these texts have get no weight.
     ``labels`` has the columns (id, label), 1 for toxic and 0 for clean; null ids, null labels and
-    ids without a document are left out.  Without any usable label every text scores 0.5.
+    ids without a document are left out.  Unless both labels occur there is no evidence against any text,
+    and all of them score 0.
     """
-    def train(table: pa.Table) -> ToxicityModel:
+    def train(table: pa.Table) -> ToxicityModel | None:
         label = table["label"].to_numpy()
+        if len({*label}) < 2:
+            return None
         rows = []
         for chunk in pc.utf8_lower(table["text"]).chunks:
             for a, b, data, offsets in blocks(chunk):
@@ -110,4 +113,4 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         return ftrl([rows[i] for i in order], label[order], epochs, alpha, beta, l1, l2)
 
     model = fit(labelled_sample(docs, labels, rows_per_label, id_col, text_col), train)
-    return model or ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 0.0)
+    return model or ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)

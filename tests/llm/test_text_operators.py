@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quaymart.llm import repeated_text
 from quaymart.llm.bpe import decode_ids, encode_texts, round_trip
 from quaymart.llm.decontaminate import contamination, is_contaminated
 from quaymart.llm.repeated_text import find_repeated, without_repeated
@@ -35,7 +36,7 @@ def docs(spark):
     return spark.createDataFrame([*rows, (2000, None, None, None)], SCHEMA).repartition(3).cache()
 
 
-def test_repeated_text_equals_plain_windows(docs):
+def same_as_plain_windows(docs):
     got = {r["id"]: r for r in find_repeated(docs).collect()}
     seen = set()
     for i, text in sorted((r["doc_id"], (r["text"] or "").encode()) for r in docs.collect()):
@@ -50,6 +51,21 @@ def test_repeated_text_equals_plain_windows(docs):
     assert len(got) == docs.count()
 
 
+@pytest.mark.parametrize("crowd", [repeated_text.CROWD, 2, 0])
+def test_repeated_text_equals_plain_windows(docs, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_text, "CROWD", crowd)
+    same_as_plain_windows(docs)
+
+
+def test_a_common_line_between_all_kinds_of_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "CROWD", 100)
+    rng = random.Random(2)
+    line = "the same line of forty-odd bytes everywhere"
+    around = [["".join(rng.choices("abcdefgh ", k=rng.randint(3, 60))) for _ in range(2)] for _ in range(3000)]
+    rows = [(i, f"{a}{line}{b}") for i, (a, b) in enumerate(around)] + [(3000, "short"), (3001, None)]
+    same_as_plain_windows(spark.createDataFrame(rows, "doc_id long, text string").repartition(6))
+
+
 def test_removal_keeps_columns_and_whole_characters(spark, docs):
     out = without_repeated(docs)
     assert out.schema.simpleString() == docs.schema.simpleString()
