@@ -2,6 +2,10 @@
 
 ``run(spark, folder)`` reads ``documents`` of the folder and writes the rows of
 each stage as Parquet to the checkpoint folder, where the next stage reads them.
+
+Every stage takes any rows: null and empty texts pass all of them, rows are
+dropped one by one even if they share an id, further columns are kept whatever
+their names, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -21,16 +25,28 @@ TOXIC = 0.3
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below ``TOXIC``; the model learns from the labels of the folder."""
+    """Documents whose toxicity score is below ``TOXIC``; the model learns from the labels of the folder.
+
+    Without labels of both kinds all documents stay.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select(
         F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
     return docs.where(train_toxicity(docs, labels).score("text") < TOXIC)
 
 
+def _new_column(docs: DataFrame) -> str:
+    """A column name that ``docs`` does not have."""
+    return "_" + max(docs.columns, key=len)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of least id of each near-duplicate group; documents with a null id all stay."""
-    copies = near_duplicates(docs).where("id <> component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each near-duplicate group, that of the least id, null ids last; repeated rows are copies too."""
+    row = _new_column(docs)
+    docs = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(docs.select(F.col(row).alias("doc_id"), "text")).select("id", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", F.col("id").alias("row")))["row"]
+    kept = docs.select(F.col(row).alias("id"), "doc_id").join(groups, "id").groupBy("component_id").agg(first.alias(row))
+    return docs.join(kept.select(row), row, "left_semi").drop(row)
 
 
 def drop_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +56,9 @@ def drop_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth stands in passages of the benchmark."""
-    found = contamination("text", spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.withColumn("_found", found).where(~is_contaminated(F.col("_found"))).drop("_found")
+    found = _new_column(docs)
+    return (docs.withColumn(found, contamination("text", spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+            .where(~is_contaminated(F.col(found))).drop(found))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
