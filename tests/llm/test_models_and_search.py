@@ -3,12 +3,14 @@
 import math
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from quaymart.llm import top_k
 from quaymart.llm.language import train_language
 from quaymart.llm.quality import train_quality
 from quaymart.llm.quotations import conversations
-from quaymart.llm.top_k import top_k
 from quaymart.llm.toxicity import train_toxicity
 
 # Two invented vocabularies that stand for languages, and an invented insult.
@@ -79,20 +81,32 @@ def test_language_of_very_long_texts(spark):
     assert [r["p"]["lang"] for r in found] == [r["lang"] for r in found]
 
 
-def test_top_k_equals_all_products(spark):
+@pytest.mark.parametrize("size", [1, 1e6])  # products of the larger ones exceed what doubles hold exactly
+def test_top_k_equals_all_products(spark, size):
     rng = random.Random(8)
-    rows = [(i, [rng.uniform(-1, 1) * (1 + i % 5) for _ in range(24)]) for i in range(300)]
+    rows = [(i, [rng.uniform(-1, 1) * (1 + i % 5) * size for _ in range(24)]) for i in range(300)]
+    rows += [(i, rows[20][1]) for i in range(400, 440)]
     rows += [(300, rows[20][1]), (301, rows[20][1]), (302, None), (303, [0.5, None]), (304, [math.nan]),
-             (305, [math.inf]), (306, []), (None, [1.0]), (320, [2.0, 1.0])]
-    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+             (305, [math.inf]), (306, []), (None, [1.0]), (320, [2.0, 1.0]), (340, [0.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(5)
     got = {}
-    for r in top_k(table, F.col("vec_id") % 20 == 0, k=7).orderBy("query_id", "rank").collect():
+    for r in top_k.top_k(table, F.col("vec_id") % 20 == 0, k=7).orderBy("query_id", "rank").collect():
         got.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
     whole = {i: [math.floor(64 * x) for x in v] for i, v in rows
              if i is not None and v and all(x is not None and math.isfinite(x) for x in v)}
     want = {q: sorted(((i, sum(a * b for a, b in zip(whole[q], v, strict=False))) for i, v in whole.items() if i != q),
                       key=lambda x: (-x[1], x[0]))[:7] for q in whole if q % 20 == 0}
     assert got == want
+    assert top_k.top_k(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_blocks_of_short_vectors_are_not_shipped(spark):
+    axes = np.eye(4)
+    body = {n: top_k.packed_block(list(range(30)), [np.full(4, n)] * 30, axes) for n in (1, 2, 50, 100)}
+    blocks = spark.createDataFrame(list(body.values()), "longest double, block binary")
+    asked = spark.createDataFrame([(body[2][1], body[100][1])], "queries binary, block binary")
+    queries = asked.mapInArrow(lambda b: top_k._with_least(b, 5), top_k.QUERY_BLOCKS)
+    assert [r["longest"] for r in top_k.block_pairs(queries, blocks).collect()] == [200.0]
 
 
 def test_replies_follow_their_quotes(spark):
