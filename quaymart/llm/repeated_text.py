@@ -282,7 +282,7 @@ def _each_chunk(docs: DataFrame, length: int, emit: Callable[[pa.RecordBatch, np
     if length < 2 * ANCHOR:
         raise ValueError(f"strings need at least {2 * ANCHOR} bytes")
     chunks = materialize(docs.mapInArrow(_chunks, MESSAGE), "chunks")
-    shards, crowd = min(MOST_SHARDS, max(1, chunks.count())), CROWD
+    shards, crowd = min(MOST_SHARDS, max(1, chunks.count() * 2 // 3)), CROWD
 
     def send_anchors(batches):
         for batch in batches:
