@@ -39,8 +39,8 @@ CHUNK = 4 << 20
 PIECE = 1 << 20
 MOST_SHARDS = 4096
 ANCHOR = 16
-#: Different regions of one anchor beyond which they are cut into strings.
-CROWD = 4096
+#: Different regions of one anchor beyond which they are cut into strings; about what a shard holds anyway.
+CROWD = 1 << 15
 MESSAGE = "to long, sender long, body binary"
 OWN = -1  # the sender of a chunk's own row
 
@@ -179,8 +179,8 @@ class _Chunk:
         whole, parts = self.regions[~crowded], self.regions[crowded]
         count = self.last[parts] - self.first[parts] + 1
         start, content = _ranges(self.first[parts], count), []
-        for a in range(0, len(start), CROWD):
-            at = start[a:a + CROWD]
+        for a in range(0, len(start), PIECE >> 6):
+            at = start[a:a + (PIECE >> 6)]
             edges = np.arange(len(at) + 1) * self.length
             content.append(span_hashes(self.data[_ranges(at, np.full(len(at), self.length))], edges[:-1], edges[1:]))
         content = np.concatenate([np.zeros(0, np.uint64), *content])
@@ -282,7 +282,7 @@ def _each_chunk(docs: DataFrame, length: int, emit: Callable[[pa.RecordBatch, np
     if length < 2 * ANCHOR:
         raise ValueError(f"strings need at least {2 * ANCHOR} bytes")
     chunks = materialize(docs.mapInArrow(_chunks, MESSAGE), "chunks")
-    shards, crowd = min(MOST_SHARDS, max(1, chunks.count() * 2 // 3)), CROWD
+    shards, crowd = min(MOST_SHARDS, max(1, chunks.count())), CROWD
 
     def send_anchors(batches):
         for batch in batches:
