@@ -13,8 +13,8 @@ def test_voyage_filter_reaches_the_scan_and_prunes_columns(spark, small_root):
     viagem = read_table(spark, small_root, "viagem")
     text = plan(E.completed_arrivals(viagem, read_table(spark, small_root, "localizacao"))
                 .select("idviagem"))
-    # The accent-insensitive status test runs in Spark; the key filter and the pruning reach Parquet.
-    assert "PushedFilters: [IsNotNull(localizacao_idlocalizacao1)]" in text
+    # The accent-insensitive status test runs in Spark; the NULL filters and the pruning reach Parquet.
+    assert "PushedFilters: [IsNotNull(status), IsNotNull(localizacao_idlocalizacao1)]" in text
     assert "ReadSchema: struct<idviagem:bigint,status:string,localizacao_idlocalizacao1:bigint>" in text
     assert "PushedFilters: [IsNotNull(cidade), IsNotNull(pais), IsNotNull(idlocalizacao)]" in text
 
