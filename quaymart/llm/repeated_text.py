@@ -154,9 +154,13 @@ class _Chunk:
         return zip(shard[cuts].tolist(), cuts, [*cuts[1:], len(shard)][:len(cuts)], strict=True)
 
     def crowds(self) -> np.ndarray:
-        """How many different regions each anchor has."""
-        first = np.unique(combine(self.number.astype(np.uint64), self.content), return_index=True)[1]
-        return np.bincount(self.number[first], minlength=len(self.anchors))
+        """How many different regions each anchor has, counted up to 65,535."""
+        count = np.bincount(self.number, minlength=len(self.anchors))
+        several = np.flatnonzero(count[self.number] > 1)
+        found = np.unique(combine(self.number[several].astype(np.uint64), self.content[several]), return_index=True)[1]
+        count[count > 1] = 0
+        count += np.bincount(self.number[several[found]], minlength=len(count))
+        return np.minimum(count, 65535).astype(np.uint16)
 
     def shared(self, answers: dict[int, bytes]) -> None:
         """Take in which anchors other documents have too, and choose one region of each content around them."""
@@ -282,13 +286,13 @@ def _each_chunk(docs: DataFrame, length: int, emit: Callable[[pa.RecordBatch, np
     if length < 2 * ANCHOR:
         raise ValueError(f"strings need at least {2 * ANCHOR} bytes")
     chunks = materialize(docs.mapInArrow(_chunks, MESSAGE), "chunks")
-    shards, crowd = min(MOST_SHARDS, max(1, chunks.count())), CROWD
+    shards, crowd = min(MOST_SHARDS, max(1, chunks.count() * 3 // 5)), CROWD
 
     def send_anchors(batches):
         for batch in batches:
             for to, body in zip(batch["to"].to_pylist(), batch["body"], strict=True):
                 chunk = _Chunk(body.as_py(), shards, length)
-                crowds = chunk.crowds().astype(np.uint32)
+                crowds = chunk.crowds()
                 yield _messages([(shard, to, _squeeze(np.diff(chunk.values[a:b], prepend=np.uint64(0)),
                                                       chunk.many[a:b].astype(np.uint8), crowds[a:b]))
                                  for shard, a, b in chunk.by_shard(chunk.anchors)])
