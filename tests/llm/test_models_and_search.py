@@ -47,11 +47,11 @@ def test_quality_learns_noise(spark):
     assert accuracy(docs, train_quality(docs, training(docs)).score("text"), 0.5) > 0.95
 
 
-def test_models_without_labels_are_undecided(spark):
+def test_without_labels_no_text_is_toxic_and_quality_is_undecided(spark):
     docs = labelled(spark, lambda rng, k: ("bal omi", k), 4)
     none = training(docs).limit(0)
-    for model in (train_toxicity(docs, none), train_quality(docs, none)):
-        assert {r["s"] for r in docs.select(model.score("text").alias("s")).collect()} == {0.5}
+    for model, score in ((train_toxicity(docs, none), 0.0), (train_quality(docs, none), 0.5)):
+        assert {r["s"] for r in docs.select(model.score("text").alias("s")).collect()} == {score}
     model = train_language(docs.withColumn("lang", F.lit(None).cast("string")))
     assert {r["p"]["lang"] for r in docs.select(model.predict("text").alias("p")).collect()} == {"und"}
 
