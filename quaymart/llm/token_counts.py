@@ -5,6 +5,11 @@ pre-tokens are its runs of space marks with the characters that follow.  All new
 pre-tokens of a block of texts lie in one ragged array of symbols.  In each round
 every pre-token merges all places of its own lowest-ranked pair at once; those
 without a pair left are done, and their surviving symbols are their tokens.
+
+Two neighbouring characters that no piece has side by side never merge, so a
+pre-token falls apart there into parts that merge on their own.  That keeps long
+texts without a space, such as encoded files, from needing a round over their
+whole length for each pair.
 """
 
 from __future__ import annotations
@@ -45,6 +50,9 @@ class PieceMerges:
         for name, i in rank.items():
             if len(name) == 1:
                 self.letters[ord(name)] = i
+        beside = {(a, b) for name in names for a, b in zip(name, name[1:])}
+        self.beside = np.array(sorted(rank[a] * self.size + rank[b] for a, b in beside
+                                      if a in rank and b in rank), np.int64)
         splits = sorted((rank[name[:k]] * self.size + rank[name[k:]], i) for name, i in rank.items()
                         for k in range(1, len(name)) if name[:k] in rank and name[k:] in rank)
         self.keys, self.merged = (np.array(x, np.int64) for x in zip(*splits, strict=True))
@@ -55,6 +63,12 @@ class PieceMerges:
         at = np.searchsorted(self.keys, keys).clip(max=len(self.keys) - 1)
         return np.where((self.keys[at] == keys) & (left >= 0) & (right >= 0), self.merged[at], NEVER)
 
+    def apart(self, letters: np.ndarray) -> np.ndarray:
+        """Whether no piece has each letter right after the one before it; the first has none before it."""
+        keys = letters[:-1].astype(np.int64) * self.size + letters[1:]
+        at = np.searchsorted(self.beside, keys).clip(max=len(self.beside) - 1)
+        return np.r_[True, (self.beside[at] != keys) | (letters[:-1] < 0) | (letters[1:] < 0)]
+
 
 @lru_cache(maxsize=2)
 def piece_merges(path: str) -> PieceMerges:
@@ -68,8 +82,12 @@ def count_all(words: list[str], merges: PieceMerges) -> np.ndarray:
     symbol = merges.letters[points]
     # a character that is no piece gives a token for each of its bytes
     width = np.where(symbol >= 0, 1, 1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF))
-    word = np.repeat(np.arange(len(words)), sizes)
-    counts = np.zeros(len(words), np.int64)
+    first = np.cumsum(sizes) - sizes
+    cut = merges.apart(symbol)
+    cut[first] = True
+    word = np.cumsum(cut) - 1  # parts of words from here on
+    owner = word[first]
+    counts = np.zeros(word[-1] + 1, np.int64)
 
     def pairs(at):
         right = np.minimum(at + 1, len(symbol) - 1)
@@ -98,7 +116,7 @@ def count_all(words: list[str], merges: PieceMerges) -> np.ndarray:
         symbol, width, word, rank = symbol[kept], width[kept], word[kept], rank[kept]
         stale = np.flatnonzero(stale)
         rank[stale] = pairs(stale)
-    return counts
+    return np.add.reduceat(counts, owner)
 
 
 class Counter:

@@ -3,7 +3,10 @@
 import os
 import random
 import re
+from base64 import b64encode
 from hashlib import sha256
+from string import ascii_lowercase
+from time import process_time
 
 import numpy as np
 import pytest
@@ -14,7 +17,7 @@ from quaymart.llm.bpe import decode_ids, encode_texts, round_trip
 from quaymart.llm.decontaminate import contamination, is_contaminated
 from quaymart.llm.repeated_text import find_repeated, without_repeated
 from quaymart.llm.simhash import near_duplicates
-from quaymart.llm.token_counts import count_tokens
+from quaymart.llm.token_counts import Counter, count_tokens, piece_merges
 
 # Invented texts with the cases that tokenisers and byte offsets stumble over.
 ODD = ["", " ", "  two  spaces ", "a" * 300, "don't <|endoftext|> stop", "naïve café 東京 😀\n\n\tx", "x y z 12345",
@@ -142,6 +145,20 @@ def test_piece_counts_equal_the_library(docs):
         assert r["n"] == len(library.encode(r["text"] or ""))
 
 
+def test_long_unbroken_texts_are_counted_quickly(spark):
+    from sentencepiece import SentencePieceProcessor
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library, rng = SentencePieceProcessor(model_file=path), random.Random(1)
+    # Made-up texts without a space: an encoded file, letters, one letter, few letters, characters that are no piece.
+    texts = [b64encode(rng.randbytes(300_000)).decode(), "".join(rng.choices(ascii_lowercase, k=200_000)), "a" * 200_001,
+             "".join(rng.choices("acgt", k=200_000)), "".join(rng.choices("ab\U00013000\U00013001", k=50_000))]
+    merges = piece_merges(path)
+    started = process_time()
+    counts = Counter(merges).count(texts)
+    assert process_time() - started < 10
+    assert counts == [len(library.encode(t)) for t in texts]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert find_repeated(none).count() == without_repeated(none).count() == near_duplicates(none).count() == 0
