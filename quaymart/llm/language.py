@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.llm.samples import fit, labelled_sample
+from quaymart.llm.samples import fit, hashed_share
 from quaymart.llm.texts import blocks
 
 BITS = 13
@@ -125,6 +125,6 @@ def train_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         weights = root @ np.linalg.solve(gram, mapped.T @ (target * share[:, None]))
         return LanguageModel(marks, weights.astype(np.float32), languages)
 
-    labels = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("label"))
-    return fit(labelled_sample(docs, labels, rows_per_language, id_col, text_col), train) \
+    rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("label"), F.col(text_col).alias("text"))
+    return fit(hashed_share(rows, rows_per_language), train, rows_per_language) \
         or LanguageModel(np.zeros((0, 1 << BITS), np.float32), np.zeros((0, 0), np.float32), [])

@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.llm.samples import fit, labelled_sample
+from quaymart.llm.samples import fit, labelled_texts
 
 PIECE = 1024
 LEVEL = 3
@@ -57,17 +57,23 @@ class QualityModel:
         return F.arrow_udf(scores, "double")(text)
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a logistic curve, by Newton's steps with a slight pull to zero."""
+def _logistic(x: np.ndarray, y: np.ndarray, share: np.ndarray) -> tuple[float, float]:
+    """Slope and intercept of a logistic curve, over weighted rows, by Newton's steps with a slight pull to zero."""
     scale = float(np.abs(x).max()) or 1.0
     rows, w = np.c_[x / scale, np.ones(len(x))], np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(rows @ w, -30, 30)))
-        slope = rows.T @ (rows * (p * (1 - p))[:, None]) + 1e-3 * np.eye(2)
-        w -= np.linalg.solve(slope, rows.T @ (p - y) + 1e-3 * w)
+        slope = rows.T @ (rows * (share * p * (1 - p))[:, None]) + 1e-3 * np.eye(2)
+        w -= np.linalg.solve(slope, rows.T @ (share * (p - y)) + 1e-3 * w)
     return float(w[0] / scale), float(w[1])
 
 
+def _even_weights(label: np.ndarray) -> np.ndarray:
+    """A weight for each row, 1 on average, that lets every label count the same however many rows it has."""
+    _, which, count = np.unique(label, return_inverse=True, return_counts=True)
+    return len(label) / (len(count) * count[which])
+
+
 def _dictionary(texts: list[bytes], size: int) -> bytes:
     """An equal share of the dictionary from each text, from its middle."""
     share = max(64, size // max(1, len(texts)))
@@ -80,7 +86,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
     ``labels`` has the columns (id, label), 1 for good and 0 for bad; null ids, null labels and ids
     without a document are left out.  Every other text goes into a dictionary, the rest fit the curve.
-    Without texts of both labels every text scores 0.5.
+    Both labels weigh the same in the curve, whatever their mix.  Without texts of both labels every text scores 0.5.
     """
     def train(table: pa.Table) -> QualityModel | None:
         label = table["label"].to_numpy()
@@ -96,7 +102,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         good, bad = (_dictionary(s, dictionary_bytes) for s in sides)
         pair = _compressor(good), _compressor(bad)
         x = np.array([_difference(texts[i], *pair) for i in rest])
-        return QualityModel(good, bad, *_logistic(x, label[rest]))
+        return QualityModel(good, bad, *_logistic(x, label[rest], _even_weights(label[rest])))
 
-    return fit(labelled_sample(docs, labels, rows_per_label, id_col, text_col), train) \
+    return fit(labelled_texts(docs, labels, rows_per_label, id_col, text_col), train, rows_per_label) \
         or QualityModel(b"", b"", 0.0, 0.0)

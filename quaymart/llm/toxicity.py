@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.llm.samples import fit, labelled_sample
+from quaymart.llm.samples import fit, labelled_texts
 from quaymart.llm.texts import blocks, combine, distinct, span_hashes, word_spans
 
 BITS = 20
@@ -112,5 +112,5 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         order = np.random.default_rng(0).permutation(len(rows))
         return ftrl([rows[i] for i in order], label[order], epochs, alpha, beta, l1, l2)
 
-    model = fit(labelled_sample(docs, labels, rows_per_label, id_col, text_col), train)
+    model = fit(labelled_texts(docs, labels, rows_per_label, id_col, text_col), train, rows_per_label)
     return model or ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
