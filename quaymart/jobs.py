@@ -25,6 +25,8 @@ from quaymart.plans import build as B
 from quaymart.plans import erp as E
 from quaymart.plans import feed as FD
 from quaymart.plans import kpis as K
+from quaymart.plans.arrivals import expected_arrivals as ships_under_way
+from quaymart.plans.drivers import link_drivers as drivers_as_persons
 from quaymart.session import ensure_checkpoint_dir, run_concurrently, scratch_path, shared_root
 from quaymart.sources.commits import NumberTaken
 from quaymart.sources.erp import erp_scan as scan_summary
@@ -261,6 +263,11 @@ def source_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return E.source_reconciliation(_erp(spark, root))
 
 
+def expected_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Ships under way to the port: when each should arrive, by past trips, and what it carries."""
+    return ships_under_way(*[read_table(spark, root, name) for name in ("viagem", "localizacao", "contentores")])
+
+
 def natural_key_index(spark: SparkSession, root: str) -> DataFrame:
     """One ship id per (name, type, capacity): the highest, with how many ships share the key."""
     from quaymart.operators.keys import natural_key_index as index
@@ -690,3 +697,8 @@ def double_counted_voyages(spark: SparkSession, root: str) -> DataFrame:
 def kpi_fleet_utilisation(spark: SparkSession, root: str) -> DataFrame:
     """Share of each year that each ship spent at sea."""
     return K.fleet_utilisation(mart(spark, root))
+
+
+def link_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Which members of the driver dimension are the same person, and how many voyages each person has."""
+    return drivers_as_persons(mart(spark, root))

@@ -284,6 +284,7 @@ class PortSettings:
     erp_city: str = "figfoz"            # ERP destination city, matched as a substring, any case
     erp_country: str = "Portugal"       # ERP destination country, any case
     completed_status: str = "concluida"  # ERP status of a finished voyage, any case or accent
+    under_way_status: str = "em curso"
     feed_city: str = "Figueira"         # feed destination city, case-sensitive substring
     feed_country: str = "Portugal"      # feed destination country, exact
     usd_to_eur: str = "0.86"            # exchange rate applied to fee sums

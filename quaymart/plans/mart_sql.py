@@ -657,3 +657,31 @@ SELECT source, outcome, count(*) AS rows, count(*) FILTER (WHERE amount IS NULL)
        CAST(CASE WHEN outcome <> 'loaded' THEN 0 WHEN source = 'taxas' THEN (SELECT revenue FROM loaded)
             ELSE (SELECT weight FROM loaded) END AS DECIMAL(22,2)) AS mart_amount
 FROM judged GROUP BY 1, 2"""
+
+EXPECTED_ARRIVALS = ERP + """,
+past AS (SELECT localizacao_idlocalizacao AS o, datachegada - datapartida AS days FROM qual WHERE datachegada >= datapartida),
+by_origin AS (SELECT o, count(*) AS n, quantile_disc(days, 0.5) AS med FROM past WHERE o IS NOT NULL GROUP BY o),
+overall AS (SELECT count(*) AS n, quantile_disc(days, 0.5) AS med FROM past)
+SELECT v.idviagem, barco_idbarco, localizacao_idlocalizacao, datapartida, coalesce(b.n, a.n) AS trips,
+       CAST(coalesce(b.med, a.med) AS INTEGER) AS expected_days,
+       datapartida + CAST(coalesce(b.med, a.med) AS INTEGER) AS expected_arrival,
+       (SELECT count(*) FROM contentores c WHERE c.viagem_idviagem = v.idviagem) AS containers,
+       (SELECT coalesce(sum(pesocontentor), 0) FROM contentores c WHERE c.viagem_idviagem = v.idviagem) AS weight
+FROM viagem v CROSS JOIN overall a LEFT JOIN by_origin b ON b.o = v.localizacao_idlocalizacao
+WHERE lower(status) = 'em curso' AND datapartida IS NOT NULL AND datachegada IS NULL
+  AND localizacao_idlocalizacao1 IN (SELECT idlocalizacao FROM port)"""
+
+LINK_DRIVERS = STAR + """,
+m AS (
+  SELECT idcondutor, upper(sexo) AS sex, idadecondutor AS age,
+         replace(strip_accents(lower(nomecondutor)), ' ', '') AS name,
+         replace(strip_accents(lower(tipocertificado)), ' ', '') AS cert,
+         (SELECT count(*) FROM s_viagens f WHERE f.condutor_idcondutor = c.idcondutor) AS n
+  FROM s_condutor c),
+k AS (SELECT *, CASE WHEN age IS NULL OR coalesce(name, '') = '' OR coalesce(cert, '') = '' THEN idcondutor END AS alone FROM m),
+p AS (
+  SELECT *, CASE WHEN bool_or(sex = 'M') OVER w AND bool_or(sex = 'F') OVER w
+                 THEN CASE WHEN sex IN ('M', 'F') THEN sex ELSE 'U' END END AS part
+  FROM k WINDOW w AS (PARTITION BY name, age, cert, alone))
+SELECT idcondutor, min(idcondutor) OVER q AS person_id, count(*) OVER q AS members, CAST(sum(n) OVER q AS BIGINT) AS voyages
+FROM p WINDOW q AS (PARTITION BY name, age, cert, alone, part)"""

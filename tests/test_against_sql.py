@@ -55,6 +55,8 @@ PAIRS = {
     "append_extra_facts": (jobs.append_extra_facts, S.APPEND_EXTRA_FACTS),
     "merge_duplicate_members": (jobs.merge_duplicate_members, S.MERGE_DUPLICATE_MEMBERS),
     "source_reconciliation": (jobs.source_reconciliation, S.SOURCE_RECONCILIATION),
+    "expected_arrivals": (jobs.expected_arrivals, S.EXPECTED_ARRIVALS),
+    "link_drivers": (jobs.link_drivers, S.LINK_DRIVERS),
     "double_counted_voyages": (jobs.double_counted_voyages, S.DOUBLE_COUNTED_VOYAGES),
     "kpi_fleet_utilisation": (jobs.kpi_fleet_utilisation, S.KPI_FLEET_UTILISATION),
     "quarantine_report": (jobs.quarantine_report, S.QUARANTINE_REPORT),

@@ -17,7 +17,7 @@ def odd():
                                   "voyage_measures_as_written", "erp_facts", "parse_feed_dates",
                                   "parse_feed_amounts", "parse_feed_quantities", "feed_rejects", "feed_file_audit",
                                   "duplicate_natural_keys", "dim_voyage_type", "lookup_key", "new_members",
-                                  "erp_null_date_blockers", "label_ports", "feed_scan"])
+                                  "erp_null_date_blockers", "label_ports", "feed_scan", "expected_arrivals"])
 def test_row_level_jobs_on_odd_tables(spark, odd, name):
     got = getattr(jobs, name)(spark, odd).collect()
     assert diff(got, duck(odd).execute(getattr(S, name.upper())).fetchall()) == ""
