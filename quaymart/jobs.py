@@ -56,7 +56,7 @@ def _extra(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Part of a stored mart's name; raise it when a load changes what it writes.
-MART_FORMAT = 3
+MART_FORMAT = 4
 
 
 def source_fingerprint(spark: SparkSession, root: str) -> str:

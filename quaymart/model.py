@@ -179,6 +179,13 @@ FACT_COLUMNS: list[str] = [f.name for f in MART_SCHEMAS["viagens"].fields]
 # The stored facts lie in a folder for each arrival year.
 ARRIVAL_YEAR = "arrival_year"
 
+# Where a fact came from: an operational voyage, or a line of a feed file. Kept beside the facts, not in them.
+FACT_SOURCES = T.StructType([
+    T.StructField("idviagem", T.LongType()),
+    T.StructField("ficheiro", T.StringType()),
+    T.StructField("linha", T.LongType()),
+])
+
 # Columns of the totals that every version keeps of its facts, the smallest totals first.
 TOTALS: dict[str, list[str]] = {
     "months": ["ano", "mes"],

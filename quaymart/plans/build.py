@@ -90,10 +90,10 @@ def extract_erp(erp: dict[str, DataFrame], as_written: bool = False, s: PortSett
     )
 
 
-def facts_from_staged(staged: DataFrame, start: int = 1) -> DataFrame:
-    """Mart fact rows from staged ERP facts, numbered in source voyage order; the voyage id is dropped."""
-    rows = staged.select(
-        "dd_id_viagem",
+def unnumbered_facts(staged: DataFrame) -> DataFrame:
+    """Mart fact rows without an id from staged ERP facts, each with its voyage."""
+    return staged.select(
+        F.col("dd_id_viagem").alias("idviagem"),
         F.col("receita_eur").cast("decimal(20,2)").alias("receitataxas"),
         F.col("num_cont").alias("numcontentores"),
         F.col("peso_total").cast("decimal(20,2)").alias("teutotal"),
@@ -105,7 +105,11 @@ def facts_from_staged(staged: DataFrame, start: int = 1) -> DataFrame:
         F.col("fk_empresa").alias("empresabarco_idempresabarco"),
         F.col("fk_condutor").alias("condutor_idcondutor"),
         F.col("fk_barco").alias("barco_idbarco"))
-    return sequence_keys(rows, ["dd_id_viagem"], "idviagens", start).select(FACT_COLUMNS)
+
+
+def facts_from_staged(staged: DataFrame, start: int = 1) -> DataFrame:
+    """Mart fact rows from staged ERP facts, numbered in source voyage order, each with its voyage."""
+    return sequence_keys(unnumbered_facts(staged), ["idviagem"], "idviagens", start).select(*FACT_COLUMNS, "idviagem")
 
 
 def erp_star(erp: dict[str, DataFrame], as_written: bool = False, s: PortSettings = DEFAULTS) -> Star:
@@ -120,9 +124,9 @@ def star_of(x: ErpExtract, staged: DataFrame) -> Star:
                 empresabarco=x.empresa, tipoviagem=x.tipo_viagem, viagens=facts_from_staged(staged))
 
 
-def erp_append(existing: Star, high: dict[str, int], erp: dict[str, DataFrame],
-               s: PortSettings = DEFAULTS) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """What an ERP load adds to an existing mart, and the dimensions that it changes, by table.
+def erp_changes(existing: Star, high: dict[str, int], erp: dict[str, DataFrame],
+                s: PortSettings = DEFAULTS) -> tuple[dict[str, DataFrame], dict[str, DataFrame], DataFrame]:
+    """Members that an ERP load adds to an existing mart, dimensions that it replaces, by table, and its staged facts.
 
     Dates and voyage types are matched by value; values the mart lacks get
     ids after its highest, in value order.  Of the other dimensions only those
@@ -156,7 +160,6 @@ def erp_append(existing: Star, high: dict[str, int], erp: dict[str, DataFrame],
     append = {name: rows for name, rows in append.items() if not rows.isEmpty()}
     grown = existing.with_tables(**{name: existing.table(name).unionByName(rows) for name, rows in append.items()})
     facts = E.erp_facts(qualifying, erp["barco"], erp["taxas"], erp["contentores"], grown.tempo, grown.tipoviagem, False, s)
-    append["viagens"] = facts_from_staged(facts, high["viagens"] + 1)
 
     replace = {}
     for name, rows in zip(staged, changed, strict=True):
@@ -168,7 +171,7 @@ def erp_append(existing: Star, high: dict[str, int], erp: dict[str, DataFrame],
                                              insert_only=insert_only.get(name, ()))
         else:
             append[name] = rows.drop("known")
-    return append, replace
+    return append, replace, facts
 
 
 def feed_star(erp: dict[str, DataFrame], lines: DataFrame, as_written: bool = False,
@@ -192,7 +195,7 @@ def extra_facts(extra: DataFrame, high: int) -> DataFrame:
 def append_extra(star: Star, extra: DataFrame) -> Star:
     """The mart with the extra facts added, whether or not their keys match members."""
     added = extra_facts(extra, high_water(star.viagens, "idviagens"))
-    return star.with_tables(viagens=star.viagens.unionByName(added))
+    return star.with_tables(viagens=star.viagens.unionByName(added, allowMissingColumns=True))
 
 
 # ------------------------------------------------------------- publishing
@@ -212,14 +215,15 @@ def load_erp(store: MartStore, erp: dict[str, DataFrame], full_reload: bool = Tr
                       note="erp full reload")
     else:
         def attempt(base: Version) -> None:
-            append, replace = erp_append(store.read(base), base.high, erp, s)
+            append, replace, staged = erp_changes(store.read(base), base.high, erp, s)
+            append["viagens"] = facts_from_staged(staged, base.high["viagens"] + 1)
             store.publish(append=append, replace=replace, note="erp append", base=base)
 
-        _until_published(store, attempt)
+        until_published(store, attempt)
     return store.read()
 
 
-def _until_published(store: MartStore, attempt: Callable[[Version], T], base: Version | None = None) -> T:
+def until_published(store: MartStore, attempt: Callable[[Version], T], base: Version | None = None) -> T:
     """Run ``attempt`` on ``base`` (default: the current version); if another load publishes first, again on its version.
 
     Ids are minted anew each time, after the other load's, and members that it brought are found.
@@ -255,7 +259,7 @@ def load_feed(store: MartStore, lines: DataFrame, s: PortSettings = DEFAULTS, or
             store.publish(append=fold.added, files=fold.files, report=fold.report, note="feed load", base=base)
         return fold
 
-    return _until_published(store, attempt, base)
+    return until_published(store, attempt, base)
 
 
 def quarantine_rejects(store: MartStore, lines: DataFrame, s: PortSettings = DEFAULTS,
@@ -270,7 +274,7 @@ def load_extra(store: MartStore, extra: DataFrame) -> DataFrame:
         high = base.high["viagens"]
         return store.publish(append={"viagens": extra_facts(extra, high)}, orphans_above=high, note="extra facts", base=base)
 
-    version = _until_published(store, attempt)
+    version = until_published(store, attempt)
     star, (first, last) = store.read(version), version.orphans[-1]
     return checks.orphan_flag(star.viagens.where(F.col("idviagens").between(first, last)), star)
 

@@ -207,11 +207,17 @@ def write_quarantine(rejects: DataFrame, root: str) -> None:
     rejects.withColumn("load", F.lit(load)).write.parquet(f"{root}/{load}-{uuid.uuid4().hex[:8]}")
 
 
+def release_from_quarantine(files: DataFrame, root: str) -> None:
+    """Record that ``files`` (ficheiro) have since been accepted; their reject rows no longer count."""
+    write_quarantine(files.select("ficheiro", F.lit(None).cast("long").alias("linha"),
+                                  *[F.lit(None).cast("string").alias(c) for c in ("reason", "value")]), root)
+
+
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Reject rows of every refused file, from the load that refused it last."""
+    """Reject rows of every file whose last load refused it."""
     rows = spark.read.schema(_REJECTS).parquet(f"{root}/*")
     latest = rows.groupBy("ficheiro").agg(F.max("load").alias("load"))
-    return rows.join(latest, ["ficheiro", "load"], "left_semi").drop("load")
+    return rows.join(latest, ["ficheiro", "load"], "left_semi").where("reason IS NOT NULL").drop("load")
 
 
 def quarantine_report(rejects: DataFrame) -> DataFrame:
@@ -314,9 +320,9 @@ def fold_feed(star: Star, lines: DataFrame, s: PortSettings = DEFAULTS, origins_
         F.lit(type_id).cast("long").alias("tipoviagem_idtipoviagem"),
         F.lit(company_id).cast("long").alias("empresabarco_idempresabarco"),
         "condutor_idcondutor", "barco_idbarco")
-    numbered = sequence_keys(facts, ORDER, "idviagens", start=highs["viagens"] + 1).select(FACT_COLUMNS)
+    numbered = sequence_keys(facts, ORDER, "idviagens", start=highs["viagens"] + 1).select(*FACT_COLUMNS, *ORDER)
     added["viagens"] = numbered
-    new_star = new_star.with_tables(viagens=star.viagens.unionByName(numbered))
+    new_star = new_star.with_tables(viagens=star.viagens.unionByName(numbered, allowMissingColumns=True))
     return FeedFold(new_star, added, rejects, load_report(verdicts, minted))
 
 

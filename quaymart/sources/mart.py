@@ -8,28 +8,33 @@ the new one, never a mixture, and a run that fails leaves no record behind.
 Appends (feed files, extra facts) reuse the folders of the previous version and
 add one folder per table they grow, so a commit costs the size of its new rows.
 Facts are stored by arrival year, and every version keeps totals of its facts,
-which an append extends by what its new facts add up to.
+which an append extends by what its new facts add up to.  A correction rewrites
+only the years of the facts it changes.  Facts that carry the columns of
+``FACT_SOURCES`` have them kept in a table of their own, so that a later load can
+find the facts of a voyage or of a file again.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quaymart.model import (
-    ARRIVAL_YEAR, DECIMAL_LIMITS, MART_SCHEMAS, MART_TABLES, PRIMARY_KEYS, STAGING_SCHEMAS, TOTALS, Star,
+    ARRIVAL_YEAR, DECIMAL_LIMITS, FACT_SOURCES, MART_SCHEMAS, MART_TABLES, PRIMARY_KEYS, STAGING_SCHEMAS, TOTALS,
+    Star,
 )
 from quaymart.operators import checks
 from quaymart.operators.cube import fact_totals, measure_columns
 from quaymart.session import run_concurrently
 from quaymart.sources.commits import CommitLog
-from quaymart.sources.folders import list_folders, new_folder, remove
+from quaymart.sources.folders import list_folders, matching_paths, new_folder, remove
 
 _COUNTS = T.MapType(T.StringType(), T.LongType())
 _TEXTS = T.ArrayType(T.StringType())
@@ -37,14 +42,14 @@ _RECORD = (T.StructType().add("number", "long").add("published_at", "long").add(
            .add("tables", T.MapType(T.StringType(), _TEXTS)).add("high", _COUNTS).add("rows", _COUNTS)
            .add("files", _TEXTS).add("own_files", "string").add("report", "string")
            .add("orphans", T.ArrayType(T.ArrayType(T.LongType())))
-           .add("totals", T.MapType(T.StringType(), _TEXTS)))
+           .add("totals", T.MapType(T.StringType(), _TEXTS)).add("sources", _TEXTS))
 _KEPT = T.StructType().add("number", "long").add("first_kept", "long")
 
 _TOO_WIDE = "value too large for its declared column"
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
-    """Select a mart table's declared columns with their declared types.
+def conform(df: DataFrame, name: str, *keep: str) -> DataFrame:
+    """Select a mart table's declared columns with their declared types, after the columns in ``keep``.
 
     A decimal too large for its column stops the write with an error naming
     the column; it is never truncated or turned into NULL.
@@ -57,7 +62,12 @@ def conform(df: DataFrame, name: str) -> DataFrame:
             c = F.when(F.abs(c) >= F.lit(bound),
                        F.raise_error(F.lit(f"{_TOO_WIDE}: {name}.{f.name}"))).otherwise(c)
         cols.append(c.cast(f.dataType).alias(f.name))
-    return df.select(cols)
+    return df.select(*keep, *cols)
+
+
+def in_years(column: str, years: Sequence[int | None]) -> Column:
+    """Whether a year is one of ``years``, of which None is the missing year."""
+    return reduce(lambda a, b: a | b, [F.col(column).eqNullSafe(F.lit(year)) for year in years])
 
 
 def read_facts(spark: SparkSession, folders: list[str]) -> DataFrame:
@@ -65,7 +75,7 @@ def read_facts(spark: SparkSession, folders: list[str]) -> DataFrame:
     schema = T.StructType([*MART_SCHEMAS["viagens"].fields, T.StructField(ARRIVAL_YEAR, T.IntegerType())])
     by_base: dict[str, list[str]] = {}
     for folder in folders:
-        by_base.setdefault(folder.rsplit("/", 1)[0], []).append(folder)
+        by_base.setdefault(folder.rsplit("/load=", 1)[0], []).append(folder)
     return reduce(lambda a, b: a.unionByName(b), [
         spark.read.schema(schema).option("basePath", base).parquet(*paths).select(schema.names)
         for base, paths in by_base.items()])
@@ -86,6 +96,7 @@ class Version:
     report: str | None = None        # folder of the load's own report
     orphans: list[list[int]] = field(default_factory=list)  # fact id ranges that may hold orphans
     totals: dict[str, list[str]] = field(default_factory=dict)  # folders of each totals table
+    sources: list[str] | None = None  # folders saying where facts came from
 
 
 class MartStore:
@@ -134,6 +145,12 @@ class MartStore:
             return self.spark.createDataFrame([], "ficheiro string")
         return self.spark.read.parquet(*version.files).select("ficheiro").distinct()
 
+    def sources(self, version: Version | None = None) -> DataFrame:
+        """Where the facts of a version came from: ``idviagens`` with the columns of ``FACT_SOURCES``."""
+        schema = T.StructType([T.StructField("idviagens", T.LongType()), *FACT_SOURCES.fields])
+        folders = (version or self._published()).sources
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
     def report(self) -> DataFrame | None:
         """What the load of the current version reported."""
         version = self._published()
@@ -151,7 +168,7 @@ class MartStore:
     def publish(self, replace: dict[str, DataFrame] | None = None, append: dict[str, DataFrame] | None = None,
                 files: DataFrame | None = None, report: DataFrame | None = None,
                 orphans_above: int | None = None, same_facts: bool = False, note: str = "",
-                base: Version | None = None) -> Version:
+                base: Version | None = None, rewritten_years: Sequence[int | None] = ()) -> Version:
         """Write a new version, check it and make it current.
 
         ``replace`` tables are written whole; ``append`` tables are written as
@@ -163,6 +180,8 @@ class MartStore:
         the earlier ones rewritten, so what is known of them stays.  ``base`` is
         the version that the rows were made for; if another one has been
         published since, :class:`quaymart.sources.commits.NumberTaken` is raised.
+        The appended facts stand in for all earlier ones of the ``rewritten_years``
+        (None: facts without a date).
         Raises :class:`quaymart.operators.checks.CheckFailed` and leaves the current
         version in place when a check fails.
         """
@@ -172,6 +191,9 @@ class MartStore:
         number = base.number + 1 if base else 1
         label = f"v{number:010d}-{uuid.uuid4().hex[:8]}"
         tables = {name: list(base.tables[name]) if base and name not in replace else [] for name in MART_TABLES}
+        outdated: list[str] = []
+        if rewritten_years:
+            tables["viagens"], outdated = self._split_by_year(tables["viagens"], rewritten_years)
         for name in MART_TABLES:
             if name in writes:
                 folder = f"facts/load={label}" if name == "viagens" else f"versions/{label}/{name}"
@@ -196,7 +218,13 @@ class MartStore:
             return seen.get
 
         steps = [lambda name=name: write(name) for name in writes]
-        own_files = report_folder = None
+        own_files = report_folder = source_folder = None
+        known_sources = [c for c in FACT_SOURCES.names if "viagens" in writes and c in writes["viagens"].columns]
+        if known_sources:
+            source_folder = new_folder(f"{self.root}/sources/{label}")
+            traced = writes["viagens"].select("idviagens", *[
+                (F.col(f.name) if f.name in known_sources else F.lit(None)).cast(f.dataType).alias(f.name) for f in FACT_SOURCES])
+            steps.append(lambda: traced.where(F.coalesce("idviagem", "linha").isNotNull()).write.parquet(source_folder))
         if files is not None:
             own_files = new_folder(f"{self.root}/feed_files/{label}")
             named = files.select(F.lit(number).cast("long").alias("number"), "ficheiro")
@@ -217,6 +245,8 @@ class MartStore:
             if base and name not in replace:
                 high[name] = max(high[name], base.high[name])
                 rows[name] += base.rows[name]
+        if outdated:
+            rows["viagens"] -= read_facts(self.spark, outdated).count()
         # Newly loaded facts do not hold the files that were folded into the replaced ones.
         known = base if base and ("viagens" not in replace or same_facts) else None
         orphans = list(known.orphans) if known else []
@@ -225,13 +255,14 @@ class MartStore:
         version = Version(
             number, max(time.time_ns() // 1000, base.published_at if base else 0), note, tables, high, rows,
             (known.files if known else []) + ([own_files] if own_files else []), own_files, report_folder, orphans,
-            {name: list(base.totals[name]) if base and "viagens" not in replace else [] for name in TOTALS})
+            {name: list(base.totals[name]) if base and "viagens" not in replace and not outdated else [] for name in TOTALS},
+            ((known.sources or []) if known else []) + ([source_folder] if source_folder else []))
         star = self.read(Version(**(asdict(version) | {"totals": {}})))
         added = {name: self._rows(name, tables[name][-1:]) for name in writes}
         suspects = {name: added[name] for name in writes if seen[name]["null_keys"] or seen[name]["too_wide"]}
 
         def check() -> None:
-            if base and not replace:
+            if base and not replace and not outdated:
                 # Only rows were added: checking the added rows is enough, so a
                 # commit costs the size of its delta, not the size of the mart.
                 checks.enforce_appended(star, added, base.high, orphans_above is None, suspects)
@@ -240,7 +271,10 @@ class MartStore:
 
         def add_totals() -> None:
             folders = {name: new_folder(f"{self.root}/totals/{name}/{label}") for name in TOTALS}
-            fact_totals(added["viagens"], star.tempo).write.parquet(folders["members"])
+            totals = fact_totals(added["viagens"], star.tempo)
+            if outdated:
+                totals = totals.unionByName(self.read(base).totals["members"].where(~in_years("ano", rewritten_years)))
+            totals.write.parquet(folders["members"])
             self.spark.read.parquet(folders["members"]).groupBy(*TOTALS["months"]).agg(
                 *measure_columns(of_totals=True)).write.parquet(folders["months"])
             for name, folder in folders.items():
@@ -251,6 +285,18 @@ class MartStore:
         self.log.add(number, asdict(version))
         return version
 
+    def _split_by_year(self, folders: list[str], years: Sequence[int | None]) -> tuple[list[str], list[str]]:
+        """Folders of the facts of other years, and of those of ``years``."""
+        named = {f"{ARRIVAL_YEAR}={'__HIVE_DEFAULT_PARTITION__' if year is None else year}" for year in years}
+        others, found = [], []
+        for folder in folders:
+            parts = [folder] if f"/{ARRIVAL_YEAR}=" in folder else [
+                f"{folder}/{path.rsplit('/', 1)[1]}" for path in matching_paths(self.spark, f"{folder}/{ARRIVAL_YEAR}=*")]
+            hit = [part for part in parts if part.rsplit("/", 1)[1] in named]
+            found += hit
+            others += [part for part in parts if part not in hit] if hit else [folder]
+        return others, found
+
     def compact(self, note: str = "compaction") -> Version:
         """Rewrite the current version's tables into one folder each, as a new checked version.
 
@@ -282,6 +328,8 @@ class MartStore:
         versions = [Version(**{k: v for k, v in r.asDict().items() if k != "recorded_at"})
                     for r in self.log.records().orderBy(F.desc("number")).limit(keep).collect()]
         needed = {f for v in versions for group in (v.tables, v.totals) for folders in group.values() for f in folders}
+        # Of a load whose facts were partly rewritten, the other years are still read.
+        needed = {f.split(f"/{ARRIVAL_YEAR}=")[0] for f in needed} | {f for v in versions for f in v.sources or []}
         needed |= {v.report for v in versions}
         log, before = CommitLog(self.spark, f"{self.root}/kept", _KEPT), time.time() - grace_seconds
         last, first = log.latest(), min((v.number for v in versions), default=0)
@@ -289,7 +337,7 @@ class MartStore:
             number = last["number"] + 1 if last else 1
             log.add(number, {"number": number, "first_kept": first})
         out = []
-        for pattern in ("versions/*/*", "facts/*", "totals/*/*", "reports/*", "staging/[0-9a-f]*[0-9a-f]"):
+        for pattern in ("versions/*/*", "facts/*", "totals/*/*", "reports/*", "sources/*", "staging/[0-9a-f]*[0-9a-f]"):
             for folder in list_folders(self.spark, self.root, pattern):
                 if folder.path not in needed and folder.changed_at <= before and not folder.path.endswith("/current"):
                     out.append((folder.path, folder.files, folder.bytes, remove(self.spark, folder.path)))
