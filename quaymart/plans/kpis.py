@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaymart.model import Star
+from quaymart.model import FOREIGN_KEYS, PRIMARY_KEYS, Star
 from quaymart.operators.cube import cube_by, star_join
 
 
@@ -97,14 +97,27 @@ def double_counted_voyages(star: Star, last_erp_fact: int) -> DataFrame:
 
     Facts up to id ``last_erp_fact`` came from the operational tables, the others
     from feed files.  ``surplus`` is the revenue beyond the highest single fact.
+
+    Nearly every fact is a voyage of its own, so facts are grouped by numbers: the
+    least id of the members that share a name.  Only repeated voyages get their names.
     """
-    voyage = ["datacompleta", "nomeporto", "nomebarco", "nomecondutor"]
-    from_erp = F.col("idviagens") <= last_erp_fact
-    return (star_join(star, voyage).dropna(subset=voyage).groupBy(*voyage).agg(
-        F.count(F.lit(1)).alias("facts"), F.count_if(from_erp).alias("erp_facts"),
-        F.count_if(~from_erp).alias("feed_facts"), F.sum("receitataxas").cast("decimal(20,2)").alias("revenue"),
-        (F.sum("receitataxas") - F.max("receitataxas")).cast("decimal(20,2)").alias("surplus"))
-        .where("facts > 1"))
+    voyage = {"datacompleta": "tempo_idtempo", "nomeporto": "localizacaoorigem_idorigem", "nomebarco": "barco_idbarco",
+              "nomecondutor": "condutor_idcondutor"}
+    facts = star.viagens.select(*voyage.values(), "receitataxas", (F.col("idviagens") <= last_erp_fact).alias("from_erp"))
+    names = {}
+    for attribute, fk in voyage.items():
+        dim = FOREIGN_KEYS[fk]
+        members = star.table(dim).select(F.col(PRIMARY_KEYS[dim]).alias(fk), attribute).dropna()
+        names[attribute] = members.groupBy(attribute).agg(F.min(fk).alias(f"_{attribute}"))
+        facts = facts.join(members.join(names[attribute], attribute).drop(attribute), fk).drop(fk)
+    repeated = facts.groupBy(*[f"_{attribute}" for attribute in voyage]).agg(
+        F.count(F.lit(1)).alias("facts"), F.count_if("from_erp").alias("erp_facts"),
+        F.sum("receitataxas").cast("decimal(20,2)").alias("revenue"),
+        F.max("receitataxas").alias("highest")).where("facts > 1")
+    for attribute in voyage:
+        repeated = repeated.join(names[attribute], f"_{attribute}")
+    return repeated.select(*voyage, "facts", "erp_facts", (F.col("facts") - F.col("erp_facts")).alias("feed_facts"),
+                           "revenue", (F.col("revenue") - F.col("highest")).cast("decimal(20,2)").alias("surplus"))
 
 
 def fleet_utilisation(star: Star) -> DataFrame:

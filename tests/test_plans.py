@@ -1,7 +1,12 @@
 """Physical plans: pushed-down scans, no Python UDFs, no cartesian products, no single-task windows."""
 
+import re
+from decimal import Decimal
+from types import SimpleNamespace
+
 from quaymart import jobs
 from quaymart.plans import erp as E
+from quaymart.plans.kpis import double_counted_voyages
 from quaymart.sources.erp import read_table
 
 
@@ -52,3 +57,25 @@ def test_numbering_moves_only_the_partition_counts_to_one_task(spark):
     for i in single:
         below = "\n".join(lines[i:i + 4])
         assert "_seq_part" in below and "HashAggregate" in below
+
+
+def test_repeated_voyages_are_grouped_by_numbers_not_names(spark):
+    def members(rows, schema):
+        return spark.createDataFrame(rows, schema)
+
+    tables = {
+        "tempo": members([(1, "2020-01-01")], "idtempo long, datacompleta string"),
+        "localizacaoorigem": members([(1, "Porto - A - B"), (2, None)], "idorigem long, nomeporto string"),
+        "barco": members([(1, "Vega"), (2, "Vega"), (3, "vega")], "idbarco long, nomebarco string"),
+        "condutor": members([(7, "Rui"), (8, "Rui"), (9, "Ana")], "idcondutor long, nomecondutor string")}
+    facts = spark.createDataFrame(
+        [(1, Decimal(5), 1, 1, 1, 7), (2, Decimal(3), 1, 1, 2, 8), (3, Decimal(1), 1, 1, 2, 7), (4, Decimal(1), 1, 1, 3, 7),
+         (5, Decimal(1), 1, 1, 1, 9), (6, Decimal(1), 1, 2, 1, 9), (7, Decimal(1), 1, 2, 1, 9)],
+        "idviagens long, receitataxas decimal(10,2), tempo_idtempo long, localizacaoorigem_idorigem long, "
+        "barco_idbarco long, condutor_idcondutor long")
+    star = SimpleNamespace(viagens=facts, facts_by_year=None, table=tables.__getitem__, **tables)
+    found = double_counted_voyages(star, 2)
+    assert [tuple(r) for r in found.collect()] == [
+        ("2020-01-01", "Porto - A - B", "Vega", "Rui", 3, 2, 1, Decimal(9), Decimal(4))]
+    sums = [line for line in plan(found).splitlines() if "Aggregate(" in line and "sum(receitataxas" in line]
+    assert sums and not any(re.search(r"\bnome", line) for line in sums)
