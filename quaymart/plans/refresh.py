@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymart.model import ARRIVAL_YEAR, DEFAULTS, FACT_COLUMNS, PortSettings
-from quaymart.operators.keys import sequence_keys
+from quaymart.operators.keys import likely_related, sequence_keys
 from quaymart.plans.build import erp_changes, quarantine_rejects, unnumbered_facts, until_published
 from quaymart.plans.feed import ORDER, fold_feed, release_from_quarantine
 from quaymart.session import materialize
@@ -32,7 +32,9 @@ def compare_facts(store: MartStore, base: Version, wanted: DataFrame, key: list[
     sources = store.sources(base).where(F.col(key[0]).isNotNull()).select("idviagens", *key)
     if files is not None:
         sources = sources.join(files, "ficheiro", "left_semi")
-    old = store.read(base).facts_by_year.join(sources, "idviagens").select(
+    # Facts of other sources are dropped where they are read.
+    facts = likely_related(store.read(base).facts_by_year, "idviagens", sources, "idviagens")
+    old = facts.join(sources, "idviagens").select(
         *key, "idviagens", ARRIVAL_YEAR, F.struct(*_VALUES).alias("old"))
     new = conform(wanted.withColumn("idviagens", F.lit(None)), "viagens", *key).select(*key, F.struct(*_VALUES).alias("new"))
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from quaymart.operators.keys import match_natural_key, mint_keys, natural_key_index, sequence_keys
+from quaymart.operators.keys import match_natural_key, mint_keys, natural_key_index, sequence_keys, unrelated
 
 
 def test_sequence_keys_are_consecutive_and_follow_the_order(spark):
@@ -50,3 +50,17 @@ def test_null_key_parts_never_match_but_group_together(spark):
     index = natural_key_index(spark.createDataFrame([("a", None, 5), ("a", None, 8)], "n string, c int, id long"),
                               ["n", "c"], "id")
     assert [(r["id"], r["members"]) for r in index.collect()] == [(8, 2)]
+
+
+def test_unrelated_rows_are_those_of_an_anti_join_and_are_filtered_before_it(spark):
+    rows = spark.range(0, 3000).select(
+        F.when(F.col("id") % 10 != 0, F.col("id") % 700).alias("k"), F.col("id").alias("v"))
+    keys = spark.range(0, 700, 7).select(F.col("id").alias("key")).unionByName(
+        spark.createDataFrame([(7,), (None,), (5000,)], "key long"))
+    found = unrelated(rows, "k", keys, "key")
+    wanted = rows.join(keys, F.col("k") == F.col("key"), "left_anti")
+    assert found.columns == rows.columns
+    assert sorted(r["v"] for r in found.collect()) == sorted(r["v"] for r in wanted.collect())
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    anti = plan[plan.index("LeftAnti"):]
+    assert "_bits" in anti[:anti.index("Range (0, 3000")]
